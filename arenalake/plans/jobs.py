@@ -15,10 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.functions.calendar import calendar_columns
+from arenalake.operators import calendars as cl
+from arenalake.operators import components as cc
+from arenalake.operators import enrich as en
 from arenalake.operators import flatten as fl
 from arenalake.operators import quality as qc
 from arenalake.operators import reshape as rs
 from arenalake.plans import analytics as an
+from arenalake.plans import checks as chk
+from arenalake.plans import discovery as dc
+from arenalake.plans import outcomes as oc
+from arenalake.plans import runs
+from arenalake.sources import landing
+from arenalake.sources.storage import new_folder
 from arenalake.plans.warehouse import Warehouse
 from arenalake.sources.raw import read_table
 
@@ -416,3 +425,156 @@ def _landing_days(spark: SparkSession, root: str) -> DataFrame:
 def calendar_attributes(spark: SparkSession, root: str) -> DataFrame:
     days = _landing_days(spark, root)
     return days.select("date_day", *[c.alias(n) for n, c in calendar_columns("date_day").items()])
+
+
+def relative_periods(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Landing days relative to ``as_of`` (by default the latest landing day), n = 1."""
+    days = _landing_days(spark, root)
+    if as_of is not None:
+        return cl.relative_periods(days, "date_day", F.lit(as_of), 1)
+    latest = days.agg(F.max("date_day").alias("__as_of"))
+    one = F.lit(1).alias("__one")
+    joined = days.select("*", one).join(F.broadcast(latest.select("*", one)), "__one").drop("__one")
+    return cl.relative_periods(joined, "date_day", F.col("__as_of"), 1).drop("__as_of")
+
+
+def fiscal_year_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Retail fiscal year (closing in December, weeks from Monday) of every landing day."""
+    return cl.fiscal_year_dates(_landing_days(spark, root), "date_day", 12, 1, 1)
+
+
+def fiscal_periods(spark: SparkSession, root: str) -> DataFrame:
+    """4-5-4 fiscal periods of every landing day."""
+    return cl.fiscal_periods(_landing_days(spark, root), "date_day", 12, 1, 1)
+
+
+# Enrichment ----------------------------------------------------------------
+
+def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    b = _wh(spark, root).stg_battle_info.where(F.col("battle_time").isNotNull())
+    out = en.normalize_timestamps(b.select("battle_id", "player_tag", "battle_time"), "battle_time")
+    return out
+
+
+def url_parts(spark: SparkSession, root: str) -> DataFrame:
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return en.url_parts(pages, "url", ["utm_source"])
+
+
+def null_safe_measures(spark: SparkSession, root: str) -> DataFrame:
+    p = _wh(spark, root).stg_players.select("player_tag", "snapshot_date", "player_wins", "player_losses")
+    out = en.null_safe_measures(
+        p,
+        sums={"games": ["player_wins", "player_losses"]},
+        differences={"net_wins": ["player_wins", "player_losses"]},
+        ratios={"win_ratio": ("player_wins", ["player_wins", "player_losses"])},
+    )
+    return out.select("player_tag", "snapshot_date", "games", "net_wins", "win_ratio")
+
+
+def bucket_values(spark: SparkSession, root: str) -> DataFrame:
+    p = _wh(spark, root).stg_players.select("player_tag", "snapshot_date", "player_trophies")
+    return en.bucket_values(p, "player_trophies", 0, 12000, 12)
+
+
+# Discovery, landing and runs ------------------------------------------------
+
+def _latest_landing_day(spark: SparkSession, root: str) -> dt.date:
+    """The latest landing day of the player documents (one scalar aggregate)."""
+    row = _players(spark, root).agg(F.max(F.make_date("year", "month", "day")).alias("d")).first()
+    return row["d"]
+
+
+def _watch_list(spark, root):
+    return read_table(spark, root, "watch_list")
+
+
+def tracked_entities(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Players and clans to fetch on ``as_of`` (by default the latest landing day), top 1 clan."""
+    day = as_of or _latest_landing_day(spark, root)
+    return dc.tracked_entities(
+        read_table(spark, root, "clan_rankings"), _clans(spark, root), _watch_list(spark, root), day, 1
+    )
+
+
+def fetch_manifest(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    day = as_of or _latest_landing_day(spark, root)
+    return dc.fetch_manifest(tracked_entities(spark, root, day), day)
+
+
+def _payloads(spark, root) -> dict:
+    return {
+        "players": _players(spark, root),
+        "clans": _clans(spark, root),
+        "battle_logs": _logs(spark, root),
+        "catalog": _catalog(spark, root),
+    }
+
+
+def land_raw_documents(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Land every payload of every day into a warehouse's raw zone; list the documents written."""
+    lake = lake or new_folder(spark, "warehouse")
+    docs = runs.declared_documents(_payloads(spark, root))
+    landing.land_raw_documents(
+        spark,
+        lake,
+        {"player": docs["players"], "battle_log": docs["battle_logs"], "clan": docs["clans"]},
+        catalog=docs["catalog"],
+    )
+    return landing.landed_documents(spark, lake)
+
+
+def load_landing_tables(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Load every landing day of the payload tables into the ten landing tables."""
+    lake = lake or new_folder(spark, "warehouse")
+    return runs.load_landing_tables(spark, lake, runs.declared_documents(_payloads(spark, root)))
+
+
+def build_marts(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Load all landing days, then rebuild and publish the marts; row counts per mart table."""
+    lake = lake or new_folder(spark, "warehouse")
+    runs.load_landing_tables(spark, lake, runs.declared_documents(_payloads(spark, root)))
+    return runs.build_marts(spark, lake)
+
+
+def backfill_days(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Backfill every landing day, listed newest first with repeats, then rebuild the marts once."""
+    lake = lake or new_folder(spark, "warehouse")
+    days = [
+        r["d"]
+        for r in _players(spark, root).select(F.make_date("year", "month", "day").alias("d")).distinct().collect()
+    ]
+    listed = sorted(days, reverse=True) + sorted(days)[:2]
+    return runs.backfill_days(spark, lake, runs.declared_documents(_payloads(spark, root)), listed)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 29 declared checks over marts built from all landing days."""
+    return chk.quality_report(_wh(spark, root))
+
+
+def daily_run(spark: SparkSession, root: str, as_of: dt.date | None = None, lake: str | None = None) -> DataFrame:
+    """Run the latest landing day (or ``as_of``) on a warehouse holding all earlier days."""
+    lake = lake or new_folder(spark, "warehouse")
+    day = as_of or _latest_landing_day(spark, root)
+    payloads = _payloads(spark, root)
+    docs = runs.declared_documents(payloads)
+    earlier = {
+        k: (v.where(F.make_date("year", "month", "day") < F.lit(day)) if k != "catalog" else v)
+        for k, v in docs.items()
+    }
+    runs.load_landing_tables(spark, lake, earlier)
+    return runs.daily_run(
+        spark, lake, day, payloads, read_table(spark, root, "clan_rankings"), _watch_list(spark, root)
+    )
+
+
+def clan_mobility_components(spark: SparkSession, root: str) -> DataFrame:
+    """Clans grouped into components linked by players seen on more than one roster."""
+    return cc.clan_components(_wh(spark, root).stg_clan_members)
+
+
+def battle_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Win probabilities of the latest fifth of battles from a model trained on the earlier ones."""
+    w = _wh(spark, root)
+    return oc.battle_outcome_model(w.fct_cards_usage, w.fct_battles)
