@@ -205,3 +205,116 @@ def flatten_team_cards(logs: DataFrame) -> DataFrame:
 def flatten_opponent_cards(logs: DataFrame) -> DataFrame:
     """One row per card of every player on the opposing side."""
     return _side_cards(logs, "opponent", "opp_tag")
+
+
+# Reference SQL (DuckDB dialect) stating what the flattening jobs return. -------
+
+def _sql_whole(expr: str, type_name: str = "INTEGER") -> str:
+    """SQL text: ``expr`` as a whole number, null when it is not one."""
+    return (
+        f"CASE WHEN regexp_full_match(trim({expr}), '[+-]?[0-9]+') "
+        f"THEN try_cast(trim({expr}) AS {type_name}) END"
+    )
+
+
+FLATTEN_CARDS_SQL = """
+SELECT c.id AS card_id, c.name AS card_name, c.rarity AS rarity, c.maxLevel AS max_level,
+       c.elixirCost AS elixir_cost, c.maxEvolutionLevel AS max_evolution_level
+FROM (SELECT unnest(items) AS c FROM card_catalog)
+"""
+
+FLATTEN_SUPPORT_CARDS_SQL = FLATTEN_CARDS_SQL.replace("unnest(items)", "unnest(supportItems)")
+
+FLATTEN_PLAYERS_SQL = """
+SELECT tag, name, expLevel, trophies, bestTrophies, wins, losses, battleCount, threeCrownWins,
+       warDayWins, to_json(currentFavouriteCard)::VARCHAR AS currentFavouriteCard,
+       to_json(clan)::VARCHAR AS clan, year, month, day, make_date(year, month, day) AS snapshot_date
+FROM player_profiles
+"""
+
+FLATTEN_CLANS_SQL = """
+SELECT tag, name, type, to_json(location)::VARCHAR AS location, clanScore, clanWarTrophies,
+       requiredTrophies, members, year, month, day, make_date(year, month, day) AS snapshot_date
+FROM clan_profiles
+"""
+
+FLATTEN_DECKS_SQL = f"""
+SELECT tag AS player_tag,
+       {_sql_whole("m['id']", "BIGINT")} AS card_id,
+       m['name'] AS card_name,
+       {_sql_whole("m['level']")} AS card_level,
+       m['rarity'] AS card_rarity,
+       {_sql_whole("m['elixirCost']")} AS card_elixir_cost,
+       {_sql_whole("m['evolutionLevel']")} AS card_evolution_level,
+       year, month, day, make_date(year, month, day) AS snapshot_date
+FROM (SELECT tag, year, month, day, unnest(currentDeck) AS m FROM player_profiles)
+"""
+
+FLATTEN_DECK_SUPPORT_SQL = f"""
+SELECT tag AS player_tag, m['name'] AS spp_name,
+       {_sql_whole("m['id']", "BIGINT")} AS spp_id,
+       {_sql_whole("m['level']")} AS spp_level,
+       year, month, day, make_date(year, month, day) AS snapshot_date
+FROM (SELECT tag, year, month, day, unnest(currentDeckSupportCards) AS m FROM player_profiles)
+"""
+
+FLATTEN_MEMBERS_SQL = f"""
+SELECT tag AS clan_tag, m['tag'] AS member_tag, m['name'] AS member_name, m['role'] AS member_role,
+       {_sql_whole("m['clanRank']")} AS member_clan_rank,
+       {_sql_whole("m['expLevel']")} AS member_exp_level,
+       {_sql_whole("m['donations']")} AS member_donations,
+       {_sql_whole("m['donationsReceived']")} AS donations_received,
+       year, month, day, make_date(year, month, day) AS snapshot_date
+FROM (SELECT tag, year, month, day, unnest(memberList) AS m FROM clan_profiles)
+"""
+
+_BATTLE_ID_SQL = (
+    "sha256(concat_ws('_', battleTime, least(team[1].tag, opponent[1].tag), "
+    "greatest(team[1].tag, opponent[1].tag)))"
+)
+
+IDENTIFY_BATTLES_SQL = f"""
+SELECT file_tag, make_date(year, month, day) AS snapshot_date, {_BATTLE_ID_SQL} AS battle_id
+FROM battle_logs
+"""
+
+
+def _side_sql(side: str, prefix: str) -> str:
+    return ",\n       ".join(
+        f"{side}[1].{src} AS {prefix}_{dst}"
+        for src, dst in [
+            ("tag", "tag"),
+            ("elixirLeaked", "elixir_leaked"),
+            ("kingTowerHitPoints", "king_tower_hit_points"),
+            ("princessTowersHitPoints", "princess_tower_hit_points"),
+            ("trophyChange", "trophy_change"),
+            ("crowns", "crowns"),
+        ]
+    )
+
+
+FLATTEN_BATTLES_SQL = f"""
+SELECT {_BATTLE_ID_SQL} AS battle_id, battleTime AS battle_time,
+       gameMode.id AS game_mode_id, gameMode.name AS game_mode_name,
+       isLadderTournament AS is_ladder_tournament, isHostedMatch AS is_hosted_match,
+       {_side_sql("team", "player")},
+       {_side_sql("opponent", "opp")},
+       make_date(year, month, day) AS snapshot_date
+FROM battle_logs
+"""
+
+FLATTEN_TEAM_CARDS_SQL = f"""
+SELECT battle_id, player_tag, c.id AS card_id, c.name AS card_name, c.level AS card_level, snapshot_date
+FROM (
+    SELECT battle_id, snapshot_date, p.tag AS player_tag, unnest(p.cards) AS c
+    FROM (
+        SELECT {_BATTLE_ID_SQL} AS battle_id, make_date(year, month, day) AS snapshot_date,
+               unnest(team) AS p
+        FROM battle_logs
+    )
+)
+"""
+
+FLATTEN_OPPONENT_CARDS_SQL = (
+    FLATTEN_TEAM_CARDS_SQL.replace("unnest(team)", "unnest(opponent)").replace("player_tag", "opp_tag")
+)

@@ -196,3 +196,177 @@ def stg_opp_cards_battle_log(landing_opp_cards: DataFrame) -> DataFrame:
         [F.col("snapshot_date").asc_nulls_last(), F.col("battle_opp_card_level").asc_nulls_last()],
         rest_nulls_last=False,
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the staging views return. --------
+# Each reads the landing step of the same name (see arenalake.operators.flatten).
+
+
+def _first_row_sql(select: str, keys: str, order: str) -> str:
+    """Keep the first row per key under ``order`` (a window with row_number = 1)."""
+    return f"""
+SELECT * EXCLUDE (__rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS __rn
+    FROM ({select})
+) WHERE __rn = 1
+"""
+
+
+def _rest_order(columns: list[str]) -> str:
+    return ", ".join(f"{c} ASC NULLS LAST" for c in columns)
+
+
+_STG_PLAYERS_COLUMNS = [
+    "clan_tag", "fav_card_id", "player_name", "player_exp_level", "player_trophies", "player_wins",
+    "player_losses", "player_battle_count", "player_three_crown_wins", "player_war_day_wins",
+]
+
+STG_PLAYERS_SQL = _first_row_sql(
+    """
+    SELECT tag AS player_tag, json_extract_string(clan, '$.tag') AS clan_tag,
+           json_extract_string(currentFavouriteCard, '$.id') AS fav_card_id, name AS player_name,
+           expLevel AS player_exp_level, trophies AS player_trophies, wins AS player_wins,
+           losses AS player_losses, battleCount AS player_battle_count,
+           threeCrownWins AS player_three_crown_wins, warDayWins AS player_war_day_wins, snapshot_date
+    FROM flatten_players
+    """,
+    "player_tag, snapshot_date",
+    _rest_order(_STG_PLAYERS_COLUMNS),
+)
+
+STG_CLANS_SQL = _first_row_sql(
+    """
+    SELECT tag AS clan_tag, name AS clan_name, type AS clan_type, clanScore AS clan_score,
+           clanWarTrophies AS clan_war_trophies, requiredTrophies AS clan_required_trophies,
+           members AS clan_members,
+           CASE WHEN regexp_full_match(trim(json_extract_string(location, '$.id')), '[+-]?[0-9]+')
+                THEN try_cast(trim(json_extract_string(location, '$.id')) AS INTEGER) END AS location_id,
+           json_extract_string(location, '$.name') AS location_name, snapshot_date
+    FROM flatten_clans
+    """,
+    "clan_tag, snapshot_date",
+    _rest_order(
+        ["clan_name", "clan_type", "clan_score", "clan_war_trophies", "clan_required_trophies",
+         "clan_members", "location_id", "location_name"]
+    ),
+)
+
+STG_CLAN_MEMBERS_SQL = _first_row_sql(
+    """
+    SELECT clan_tag, member_tag, member_role, member_clan_rank AS member_rank, member_exp_level,
+           member_donations, donations_received AS member_donations_received, year, month, day,
+           snapshot_date
+    FROM flatten_members
+    """,
+    "clan_tag, member_tag, snapshot_date",
+    _rest_order(
+        ["member_role", "member_rank", "member_exp_level", "member_donations",
+         "member_donations_received", "year", "month", "day"]
+    ),
+)
+
+STG_CARDS_SQL = """
+SELECT card_id, card_name, rarity AS card_rarity, max_level AS card_max_level,
+       coalesce(elixir_cost, 0) AS card_elixir_cost,
+       coalesce(max_evolution_level, 0) AS card_max_evolution_level
+FROM flatten_cards
+"""
+
+STG_SUPPORT_CARDS_SQL = _first_row_sql(
+    """
+    SELECT card_id AS support_id, card_name AS support_name, rarity AS support_rarity,
+           max_level AS support_max_level, coalesce(elixir_cost, 0) AS support_elixir_cost,
+           coalesce(max_evolution_level, 0) AS support_max_evolution_level
+    FROM flatten_support_cards
+    """,
+    "support_id",
+    _rest_order(
+        ["support_name", "support_rarity", "support_max_level", "support_elixir_cost",
+         "support_max_evolution_level"]
+    ),
+)
+
+STG_PLAYER_CARDS_SQL = _first_row_sql(
+    """
+    SELECT player_tag, try_cast(card_id AS INTEGER) AS player_card_id, card_level AS player_card_level,
+           coalesce(card_evolution_level, 0) AS player_card_evolution_level, year, month, day, snapshot_date
+    FROM flatten_decks
+    """,
+    "player_tag, player_card_id, snapshot_date",
+    _rest_order(["player_card_level", "player_card_evolution_level", "year", "month", "day"]),
+)
+
+STG_PLAYER_SUPPORT_CARD_SQL = _first_row_sql(
+    """
+    SELECT player_tag, try_cast(spp_id AS INTEGER) AS player_support_id, spp_level AS player_support_level,
+           year, month, day, snapshot_date
+    FROM flatten_deck_support
+    """,
+    "player_tag, player_support_id, snapshot_date",
+    _rest_order(["player_support_level", "year", "month", "day"]),
+)
+
+
+def _parse_time_sql(s: str) -> str:
+    compact = r"'([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})(\.[0-9]{1,6})?Z'"
+    extended = r"'([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?Z'"
+
+    def build(pattern: str) -> str:
+        g = [f"regexp_extract({s}, {pattern}, {i})" for i in range(1, 8)]
+        return (
+            f"try(make_timestamp(CAST({g[0]} AS BIGINT), CAST({g[1]} AS BIGINT), CAST({g[2]} AS BIGINT), "
+            f"CAST({g[3]} AS BIGINT), CAST({g[4]} AS BIGINT), CAST({g[5]} || {g[6]} AS DOUBLE)))"
+        )
+
+    return (
+        f"CASE WHEN regexp_full_match({s}, {compact}) THEN {build(compact)} "
+        f"WHEN regexp_full_match({s}, {extended}) THEN {build(extended)} END"
+    )
+
+
+def _battle_side_sql(p: str) -> str:
+    return f"""
+           {p}_tag, CAST(round_even(CAST({p}_elixir_leaked AS DOUBLE), 0) AS INTEGER) AS {p}_elixir_leaked,
+           {p}_king_tower_hit_points AS {p}_king_tower_hp,
+           coalesce({p}_princess_tower_hit_points[1], 0) AS {p}_left_tower_hp,
+           coalesce({p}_princess_tower_hit_points[2], 0) AS {p}_right_tower_hp,
+           coalesce({p}_trophy_change, 0) AS {p}_trophy_change, {p}_crowns"""
+
+
+_BATTLE_REST = [
+    "battle_time", "game_mode_id", "game_mode_name", "is_ladder_tournament", "is_hosted_match",
+    "player_elixir_leaked", "player_king_tower_hp", "player_left_tower_hp", "player_right_tower_hp",
+    "player_trophy_change", "player_crowns", "opp_tag", "opp_elixir_leaked", "opp_king_tower_hp",
+    "opp_left_tower_hp", "opp_right_tower_hp", "opp_trophy_change", "opp_crowns",
+]
+
+STG_BATTLE_INFO_SQL = _first_row_sql(
+    f"""
+    SELECT battle_id, {_parse_time_sql("battle_time")} AS battle_time, game_mode_id, game_mode_name,
+           is_ladder_tournament, is_hosted_match, {_battle_side_sql("player")}, {_battle_side_sql("opp")},
+           snapshot_date
+    FROM flatten_battles
+    """,
+    "battle_id, player_tag",
+    "snapshot_date ASC NULLS LAST, " + _rest_order(_BATTLE_REST),
+)
+
+STG_PLAYER_CARDS_BATTLE_LOG_SQL = _first_row_sql(
+    """
+    SELECT battle_id, player_tag AS battle_player_tag, card_id AS battle_player_card_id,
+           card_level AS battle_player_card_level, snapshot_date
+    FROM flatten_team_cards
+    """,
+    "battle_id, battle_player_tag, battle_player_card_id",
+    "snapshot_date ASC NULLS LAST, battle_player_card_level ASC NULLS LAST",
+)
+
+STG_OPP_CARDS_BATTLE_LOG_SQL = _first_row_sql(
+    """
+    SELECT battle_id, opp_tag AS battle_opp_tag, card_id AS battle_opp_card_id,
+           card_level AS battle_opp_card_level, snapshot_date
+    FROM flatten_opponent_cards
+    """,
+    "battle_id, battle_opp_tag, battle_opp_card_id",
+    "snapshot_date ASC NULLS LAST, battle_opp_card_level ASC NULLS LAST",
+)

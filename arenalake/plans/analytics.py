@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.functions import calendar as cal
-from arenalake.operators.dedup import deduplicate
 from arenalake.operators.joins import broadcast_if_small
 
 
@@ -280,6 +279,99 @@ def approx_trophy_quantiles(stg_players: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def latest_per_player(df: DataFrame) -> DataFrame:
-    """Last snapshot row of each player (used by reports that need one row per player)."""
-    return deduplicate(df, ["player_tag"], [F.col("snapshot_date").desc()])
+# Reference SQL (DuckDB dialect) stating what the analytic queries return. --------
+# Each reads the mart steps of the same names.
+
+CARD_WIN_RATE_SQL = """
+SELECT c.card_name, c.card_elixir_cost, count(*) AS total_games,
+       CAST(round(CAST(sum(b.is_victory) AS DECIMAL(38, 6)) * 100 / count(*), 1) AS DECIMAL(4, 1)) AS win_rate_pct
+FROM fct_cards_usage u
+JOIN fct_battles b ON u.battle_id = b.battle_id
+JOIN dim_cards c ON u.card_id = c.card_id
+WHERE u.played_by = 'Player'
+GROUP BY 1, 2
+HAVING count(*) > 5
+"""
+
+CARD_WIN_RATE_PER_SIDE_SQL = CARD_WIN_RATE_SQL.replace(
+    "ON u.battle_id = b.battle_id", "ON u.battle_id = b.battle_id AND u.player_tag = b.player_tag"
+)
+
+CARD_WIN_RATE_BY_MODE_SQL = """
+SELECT b.game_mode_id, u.card_id, count(*) AS games, CAST(sum(b.is_victory) AS BIGINT) AS wins,
+       sum(b.is_victory) / count(*) AS win_rate
+FROM fct_cards_usage u
+JOIN fct_battles b ON u.battle_id = b.battle_id AND u.player_tag = b.player_tag
+WHERE u.played_by = 'Player'
+GROUP BY 1, 2
+"""
+
+DECK_WIN_RATES_SQL = """
+WITH decks AS (
+    SELECT battle_id, player_tag, list_sort(list(DISTINCT card_id)) AS cards
+    FROM fct_cards_usage
+    WHERE played_by = 'Player' AND card_id IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT array_to_string(d.cards, '-') AS deck, count(*) AS games, CAST(sum(b.is_victory) AS BIGINT) AS wins,
+       sum(b.is_victory) / count(*) AS win_rate
+FROM fct_battles b JOIN decks d ON b.battle_id = d.battle_id AND b.player_tag = d.player_tag
+WHERE len(d.cards) = 8
+GROUP BY 1
+HAVING count(*) >= 20
+"""
+
+CARD_MATCHUPS_SQL = """
+SELECT a.card_id AS card_a, o.card_id AS card_b, count(*) AS games, CAST(sum(b.is_victory) AS BIGINT) AS wins,
+       sum(b.is_victory) / count(*) AS win_rate
+FROM fct_battles b
+JOIN fct_cards_usage a ON a.battle_id = b.battle_id AND a.player_tag = b.player_tag
+JOIN fct_cards_usage o ON o.battle_id = b.battle_id AND o.player_tag = b.opp_tag
+WHERE b.opp_tag IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) >= 50
+"""
+
+DAILY_LEADERBOARD_SQL = """
+SELECT p.player_name, f.total_trophies, f.daily_wins, f.daily_trophy_change
+FROM fct_player_daily_stats f
+JOIN dim_players p ON f.player_tag = p.player_tag
+WHERE f.snapshot_date = (SELECT max(snapshot_date) FROM fct_player_daily_stats)
+"""
+
+CLAN_WEEKLY_DONATIONS_SQL = """
+WITH m AS (
+    SELECT clan_tag, member_tag, snapshot_date,
+           snapshot_date - CAST(isodow(snapshot_date) - 1 AS INTEGER) AS week_start,
+           coalesce(member_donations, 0) AS d, coalesce(member_donations_received, 0) AS r
+    FROM stg_clan_members
+    WHERE clan_tag IS NOT NULL AND member_tag IS NOT NULL
+), latest AS (
+    SELECT clan_tag, week_start, member_tag, arg_max(d, snapshot_date) AS d, arg_max(r, snapshot_date) AS r
+    FROM m GROUP BY 1, 2, 3
+)
+SELECT clan_tag, week_start, count(*) AS members, CAST(sum(d) AS BIGINT) AS total_donations,
+       CAST(sum(r) AS BIGINT) AS total_received
+FROM latest GROUP BY 1, 2
+"""
+
+PLAYER_WEEKLY_SUMMARY_SQL = """
+SELECT player_tag, snapshot_date - CAST(isodow(snapshot_date) - 1 AS INTEGER) AS week_start,
+       count(*) AS days, CAST(sum(daily_battles_played) AS BIGINT) AS battles,
+       CAST(sum(daily_wins) AS BIGINT) AS wins, CAST(sum(daily_trophy_change) AS BIGINT) AS trophy_change,
+       arg_max_null(total_trophies, snapshot_date) AS closing_trophies
+FROM fct_player_daily_stats
+WHERE player_tag IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CARD_UPGRADES_SQL = """
+SELECT player_tag, card_id, snapshot_date, from_level, to_level FROM (
+    SELECT player_tag, card_id, snapshot_date,
+           lag(card_level) OVER (PARTITION BY player_tag, card_id ORDER BY snapshot_date) AS from_level,
+           card_level AS to_level
+    FROM fct_player_card_holdings
+    WHERE card_type_category = 'Standard' AND player_tag IS NOT NULL AND card_id IS NOT NULL
+      AND card_level IS NOT NULL
+) WHERE to_level > from_level
+"""

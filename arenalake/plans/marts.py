@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.functions import calendar as cal
-from arenalake.functions.columns import surrogate_key
+from arenalake.functions.columns import NULL_KEY_SENTINEL, surrogate_key
 from arenalake.operators.dedup import deduplicate, resetting_counter_deltas, snapshot_deltas
 from arenalake.operators.reshape import date_spine
 
@@ -312,3 +312,127 @@ def fct_player_daily_stats(stg_players: DataFrame, stg_clan_members: DataFrame)
         "daily_wins",
         "daily_battles_played",
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the marts return. ------------------
+# Each reads the staging or mart steps of the same names.
+
+
+def _sk(*cols: str) -> str:
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '{NULL_KEY_SENTINEL}')" for c in cols)
+    return f"md5(concat_ws('-', {parts}))"
+
+
+DIM_CARDS_SQL = """
+SELECT * EXCLUDE (__rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY card_id ORDER BY card_type, card_name NULLS LAST, card_rarity NULLS LAST,
+        card_max_level NULLS LAST, card_elixir_cost NULLS LAST, card_max_evolution_level NULLS LAST) AS __rn
+    FROM (
+        SELECT card_id, card_name, card_rarity, card_max_level, card_elixir_cost,
+               card_max_evolution_level, 'Standard' AS card_type
+        FROM stg_cards
+        UNION ALL
+        SELECT support_id, support_name, support_rarity, support_max_level, support_elixir_cost,
+               support_max_evolution_level, 'Support'
+        FROM stg_support_cards
+    )
+) WHERE __rn = 1
+"""
+
+DIM_PLAYERS_SQL = f"""
+SELECT {", ".join(PLAYER_DIM_COLUMNS)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_tag ORDER BY snapshot_date DESC) AS __rn
+    FROM stg_players
+) WHERE __rn = 1
+"""
+
+DIM_CLANS_SQL = f"""
+SELECT {", ".join(CLAN_DIM_COLUMNS)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY clan_tag ORDER BY snapshot_date DESC) AS __rn
+    FROM stg_clans
+) WHERE __rn = 1
+"""
+
+DIM_GAME_MODES_SQL = "SELECT DISTINCT game_mode_id, game_mode_name FROM stg_battle_info"
+
+FCT_BATTLES_SQL = f"""
+SELECT {_sk("battle_id", "player_tag")} AS battle_key, battle_id, player_tag, opp_tag, game_mode_id,
+       snapshot_date, battle_time,
+       CASE WHEN player_crowns > 3 THEN 3 ELSE coalesce(player_crowns, 0) END AS player_crowns,
+       CASE WHEN opp_crowns > 3 THEN 3 ELSE coalesce(opp_crowns, 0) END AS opp_crowns,
+       player_trophy_change, player_elixir_leaked, player_king_tower_hp, player_left_tower_hp,
+       player_right_tower_hp, opp_king_tower_hp, opp_left_tower_hp, opp_right_tower_hp,
+       CASE WHEN player_crowns > opp_crowns THEN 1 ELSE 0 END AS is_victory,
+       CASE WHEN player_crowns = 3 THEN 1 ELSE 0 END AS is_three_crown_win,
+       CASE WHEN opp_left_tower_hp = 0 THEN 1 ELSE 0 END AS destroyed_left_tower,
+       CASE WHEN opp_right_tower_hp = 0 THEN 1 ELSE 0 END AS destroyed_right_tower,
+       (CASE WHEN opp_left_tower_hp = 0 THEN 1 ELSE 0 END) + (CASE WHEN opp_right_tower_hp = 0 THEN 1 ELSE 0 END)
+         + (CASE WHEN opp_king_tower_hp = 0 THEN 1 ELSE 0 END) AS total_towers_destroyed,
+       player_king_tower_hp + player_left_tower_hp + player_right_tower_hp AS player_total_remaining_hp,
+       opp_king_tower_hp + opp_left_tower_hp + opp_right_tower_hp AS opp_total_remaining_hp
+FROM stg_battle_info
+"""
+
+FCT_CARDS_USAGE_SQL = f"""
+SELECT {_sk("battle_id", "player_tag", "card_id")} AS usage_key, battle_id, player_tag, card_id,
+       card_level, played_by, snapshot_date
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY battle_id, player_tag, card_id
+        ORDER BY CASE WHEN played_by = 'Player' THEN 0 ELSE 1 END, snapshot_date NULLS LAST,
+                 card_level NULLS LAST) AS __rn
+    FROM (
+        SELECT battle_id, battle_player_tag AS player_tag, battle_player_card_id AS card_id,
+               battle_player_card_level AS card_level, 'Player' AS played_by, snapshot_date
+        FROM stg_player_cards_battle_log
+        UNION ALL
+        SELECT battle_id, battle_opp_tag, battle_opp_card_id, battle_opp_card_level, 'Opponent', snapshot_date
+        FROM stg_opp_cards_battle_log
+    )
+) WHERE __rn = 1
+"""
+
+FCT_PLAYER_CARD_HOLDINGS_SQL = f"""
+SELECT {_sk("player_tag", "card_id", "snapshot_date")} AS holding_key, player_tag, card_id, snapshot_date,
+       card_level, card_type_category
+FROM (
+    SELECT player_tag, player_card_id AS card_id, snapshot_date, player_card_level AS card_level,
+           'Standard' AS card_type_category
+    FROM stg_player_cards
+    UNION ALL
+    SELECT player_tag, player_support_id, snapshot_date, player_support_level, 'Support'
+    FROM stg_player_support_card
+)
+"""
+
+FCT_PLAYER_DAILY_STATS_SQL = f"""
+WITH joined AS (
+    SELECT * EXCLUDE (__rn) FROM (
+        SELECT p.*, c.clan_tag AS m_clan, c.member_donations AS m_donations,
+               c.member_donations_received AS m_received,
+               row_number() OVER (
+                   PARTITION BY p.player_tag, p.snapshot_date
+                   ORDER BY CASE WHEN c.clan_tag = p.clan_tag THEN 0 ELSE 1 END, c.clan_tag NULLS LAST
+               ) AS __rn
+        FROM stg_players p
+        LEFT JOIN stg_clan_members c ON p.player_tag = c.member_tag AND p.snapshot_date = c.snapshot_date
+    ) WHERE __rn = 1
+)
+SELECT {_sk("player_tag", "snapshot_date")} AS daily_stats_key, player_tag, clan_tag, snapshot_date,
+       player_trophies AS total_trophies, player_wins AS total_wins,
+       m_donations AS week_total_donations, m_received AS week_total_donations_received,
+       CAST(CASE WHEN coalesce(m_donations, 0)
+                      < lag(coalesce(m_donations, 0), 1, 0) OVER (PARTITION BY player_tag ORDER BY snapshot_date)
+            THEN coalesce(m_donations, 0)
+            ELSE coalesce(m_donations, 0)
+                 - lag(coalesce(m_donations, 0), 1, 0) OVER (PARTITION BY player_tag ORDER BY snapshot_date)
+       END AS INTEGER) AS estimated_daily_donations,
+       CAST(player_trophies - lag(player_trophies, 1, player_trophies)
+            OVER (PARTITION BY player_tag ORDER BY snapshot_date) AS INTEGER) AS daily_trophy_change,
+       CAST(player_wins - lag(player_wins, 1, player_wins)
+            OVER (PARTITION BY player_tag ORDER BY snapshot_date) AS INTEGER) AS daily_wins,
+       CAST(player_battle_count - lag(player_battle_count, 1, player_battle_count)
+            OVER (PARTITION BY player_tag ORDER BY snapshot_date) AS INTEGER) AS daily_battles_played
+FROM joined
+"""

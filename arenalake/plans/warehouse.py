@@ -188,3 +188,80 @@ class StoredMarts:
         if name in paths:
             return self.spark.read.parquet(paths[name])
         raise AttributeError(name)
+
+
+def _reference_steps() -> dict[str, tuple[str, list[str]]]:
+    """Each step with reference SQL: its SELECT and the steps it reads."""
+    from arenalake.operators import flatten as f
+    from arenalake.operators import staging as s
+    from arenalake.plans import analytics as a
+    from arenalake.plans import marts as m
+
+    return {
+        "flatten_cards": (f.FLATTEN_CARDS_SQL, []),
+        "flatten_support_cards": (f.FLATTEN_SUPPORT_CARDS_SQL, []),
+        "flatten_players": (f.FLATTEN_PLAYERS_SQL, []),
+        "flatten_clans": (f.FLATTEN_CLANS_SQL, []),
+        "flatten_decks": (f.FLATTEN_DECKS_SQL, []),
+        "flatten_deck_support": (f.FLATTEN_DECK_SUPPORT_SQL, []),
+        "flatten_members": (f.FLATTEN_MEMBERS_SQL, []),
+        "identify_battles": (f.IDENTIFY_BATTLES_SQL, []),
+        "flatten_battles": (f.FLATTEN_BATTLES_SQL, []),
+        "flatten_team_cards": (f.FLATTEN_TEAM_CARDS_SQL, []),
+        "flatten_opponent_cards": (f.FLATTEN_OPPONENT_CARDS_SQL, []),
+        "stg_players": (s.STG_PLAYERS_SQL, ["flatten_players"]),
+        "stg_clans": (s.STG_CLANS_SQL, ["flatten_clans"]),
+        "stg_clan_members": (s.STG_CLAN_MEMBERS_SQL, ["flatten_members"]),
+        "stg_cards": (s.STG_CARDS_SQL, ["flatten_cards"]),
+        "stg_support_cards": (s.STG_SUPPORT_CARDS_SQL, ["flatten_support_cards"]),
+        "stg_player_cards": (s.STG_PLAYER_CARDS_SQL, ["flatten_decks"]),
+        "stg_player_support_card": (s.STG_PLAYER_SUPPORT_CARD_SQL, ["flatten_deck_support"]),
+        "stg_battle_info": (s.STG_BATTLE_INFO_SQL, ["flatten_battles"]),
+        "stg_player_cards_battle_log": (s.STG_PLAYER_CARDS_BATTLE_LOG_SQL, ["flatten_team_cards"]),
+        "stg_opp_cards_battle_log": (s.STG_OPP_CARDS_BATTLE_LOG_SQL, ["flatten_opponent_cards"]),
+        "dim_cards": (m.DIM_CARDS_SQL, ["stg_cards", "stg_support_cards"]),
+        "dim_players": (m.DIM_PLAYERS_SQL, ["stg_players"]),
+        "dim_clans": (m.DIM_CLANS_SQL, ["stg_clans"]),
+        "dim_game_modes": (m.DIM_GAME_MODES_SQL, ["stg_battle_info"]),
+        "fct_battles": (m.FCT_BATTLES_SQL, ["stg_battle_info"]),
+        "fct_cards_usage": (
+            m.FCT_CARDS_USAGE_SQL, ["stg_player_cards_battle_log", "stg_opp_cards_battle_log"]
+        ),
+        "fct_player_card_holdings": (
+            m.FCT_PLAYER_CARD_HOLDINGS_SQL, ["stg_player_cards", "stg_player_support_card"]
+        ),
+        "fct_player_daily_stats": (m.FCT_PLAYER_DAILY_STATS_SQL, ["stg_players", "stg_clan_members"]),
+        "card_win_rate": (a.CARD_WIN_RATE_SQL, ["fct_cards_usage", "fct_battles", "dim_cards"]),
+        "card_win_rate_per_side": (
+            a.CARD_WIN_RATE_PER_SIDE_SQL, ["fct_cards_usage", "fct_battles", "dim_cards"]
+        ),
+        "card_win_rate_by_mode": (a.CARD_WIN_RATE_BY_MODE_SQL, ["fct_cards_usage", "fct_battles"]),
+        "deck_win_rates": (a.DECK_WIN_RATES_SQL, ["fct_cards_usage", "fct_battles"]),
+        "card_matchups": (a.CARD_MATCHUPS_SQL, ["fct_cards_usage", "fct_battles"]),
+        "daily_leaderboard": (a.DAILY_LEADERBOARD_SQL, ["fct_player_daily_stats", "dim_players"]),
+        "clan_weekly_donations": (a.CLAN_WEEKLY_DONATIONS_SQL, ["stg_clan_members"]),
+        "player_weekly_summary": (a.PLAYER_WEEKLY_SUMMARY_SQL, ["fct_player_daily_stats"]),
+        "card_upgrades": (a.CARD_UPGRADES_SQL, ["fct_player_card_holdings"]),
+    }
+
+
+def reference_sql(name: str) -> str:
+    """Self-contained reference SQL of a step: its upstream steps become CTEs, payload tables stay views."""
+    steps = _reference_steps()
+    order: list[str] = []
+
+    def visit(step: str) -> None:
+        for dep in steps[step][1]:
+            visit(dep)
+        if step not in order:
+            order.append(step)
+
+    visit(name)
+    upstream = [(s, steps[s][0]) for s in order if s != name]
+    from arenalake.functions.sqltext import with_steps
+
+    return with_steps(steps[name][0], *upstream)
+
+
+def reference_sql_names() -> list[str]:
+    return list(_reference_steps())
