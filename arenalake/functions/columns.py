@@ -56,25 +56,26 @@ def battle_id(battle_time: Column | str, tag_a: Column | str, tag_b: Column | st
     return F.sha2(F.concat_ws("_", col_of(battle_time), F.least(a, b), F.greatest(a, b)), 256)
 
 
-_COMPACT_TIME = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})(\.\d{1,6})?Z$"
-_EXTENDED_TIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?Z$"
-
-
-def _parse_with(text: Column, pattern: str) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    seconds = F.concat(part(6), part(7))
-    return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            seconds.cast("decimal(16,6)"),
-        ),
+_COMPACT_TIME = r"^[0-9]{8}T[0-9]{6}(\.[0-9]{1,6})?Z$"
+_EXTENDED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+# 1-based start of year, month, day, hour, minute, second in each accepted form.
+_COMPACT_AT = (1, 5, 7, 10, 12, 14)
+_EXTENDED_AT = (1, 6, 9, 12, 15, 18)
+
+
+def _parse_at(text: Column, positions: tuple[int, ...]) -> Column:
+    y, mo, d, h, mi, s = positions
+    seconds = F.concat(
+        F.substring(text, s, 2),
+        F.regexp_replace(F.substring(text, s + 2, 8), "Z$", ""),
+    )
+    return F.try_make_timestamp_ntz(
+        F.substring(text, y, 4).cast("int"),
+        F.substring(text, mo, 2).cast("int"),
+        F.substring(text, d, 2).cast("int"),
+        F.substring(text, h, 2).cast("int"),
+        F.substring(text, mi, 2).cast("int"),
+        seconds.cast("decimal(16,6)"),
     )
 
 
@@ -82,11 +83,15 @@ def parse_battle_time(c: Column | str) -> Column:
     """UTC wall time of a battle as ``timestamp_ntz``.
 
     Accepts the compact form ``yyyyMMdd'T'HHmmss.SSS'Z'`` and extended ISO 8601
-    (``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'``); anything else, or an impossible date, is null.
-    Built from the digits, so the session time zone never enters.
+    (``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'``); anything else, or an impossible date, is
+    null. The shape is checked once with a pattern and the fields are cut by
+    position, so the session time zone never enters.
     """
     text = col_of(c)
-    return F.coalesce(_parse_with(text, _COMPACT_TIME), _parse_with(text, _EXTENDED_TIME))
+    return (
+        F.when(text.rlike(_COMPACT_TIME), _parse_at(text, _COMPACT_AT))
+        .when(text.rlike(_EXTENDED_TIME), _parse_at(text, _EXTENDED_AT))
+    )
 
 
 def round_half_even_int(c: Column | str) -> Column:

@@ -179,22 +179,22 @@ def fct_player_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def card_win_rate(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return an.card_win_rate(w.fct_cards_usage, w.fct_battles, w.dim_cards, more_than=5)
+    return an.card_win_rate(w.player_card_usage, w.fct_battles, w.dim_cards, more_than=5)
 
 
 def card_win_rate_per_side(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return an.card_win_rate_per_side(w.fct_cards_usage, w.fct_battles, w.dim_cards, more_than=5)
+    return an.card_win_rate_per_side(w.player_card_usage, w.fct_battles, w.dim_cards, more_than=5)
 
 
 def card_win_rate_by_mode(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return an.card_win_rate_by_mode(w.fct_cards_usage, w.fct_battles)
+    return an.card_win_rate_by_mode(w.player_card_usage, w.fct_battles)
 
 
 def deck_win_rates(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return an.deck_win_rates(w.fct_cards_usage, w.fct_battles, min_games=20)
+    return an.deck_win_rates(w.player_card_usage, w.fct_battles, min_games=20)
 
 
 def card_matchups(spark: SparkSession, root: str) -> DataFrame:

@@ -208,15 +208,37 @@ def fct_cards_usage(
         F.lit("Opponent").alias("played_by"),
         "snapshot_date",
     )
+    return _usage_from_union(player.unionByName(opponent))
+
+
+def fct_cards_usage_from_landing(
+    landing_team_cards: DataFrame, landing_opp_cards: DataFrame
+) -> DataFrame:
+    """The rows of :func:`fct_cards_usage`, built from the two landing tables with one shuffle.
+
+    Staging keeps the earliest, lowest-level row per side and key, and the fact
+    then prefers the Player side; ordering the raw union by (Player first,
+    earliest day, lowest level) picks the same row, so the two per-side
+    deduplications and their shuffles are skipped on the largest table.
+    """
+    player = landing_team_cards.select(
+        "battle_id", "player_tag", "card_id", "card_level",
+        F.lit("Player").alias("played_by"), "snapshot_date",
+    )
+    opponent = landing_opp_cards.select(
+        "battle_id", F.col("opp_tag").alias("player_tag"), "card_id", "card_level",
+        F.lit("Opponent").alias("played_by"), "snapshot_date",
+    )
+    return _usage_from_union(player.unionByName(opponent))
+
+
+def _usage_from_union(union: DataFrame) -> DataFrame:
     order = [
         F.when(F.col("played_by") == "Player", F.lit(0)).otherwise(F.lit(1)),
         F.col("snapshot_date").asc_nulls_last(),
         F.col("card_level").asc_nulls_last(),
     ]
-    kept = deduplicate(
-        player.unionByName(opponent), ["battle_id", "player_tag", "card_id"], order,
-        rest_nulls_last=False,
-    )
+    kept = deduplicate(union, ["battle_id", "player_tag", "card_id"], order, rest_nulls_last=False)
     return kept.select(
         surrogate_key("battle_id", "player_tag", "card_id").alias("usage_key"),
         "battle_id",
@@ -228,6 +250,23 @@ def fct_cards_usage(
     )
 
 
+def player_card_usage(stg_player_cards_battle_log: DataFrame) -> DataFrame:
+    """The 'Player' rows of the card usage fact, read straight from the team-side staging table.
+
+    A key present on the team side always keeps its Player row in the fact, so
+    queries about the log owner's side skip the two-sided deduplication.
+    """
+    return stg_player_cards_battle_log.select(
+        surrogate_key("battle_id", "battle_player_tag", "battle_player_card_id").alias("usage_key"),
+        "battle_id",
+        F.col("battle_player_tag").alias("player_tag"),
+        F.col("battle_player_card_id").alias("card_id"),
+        F.col("battle_player_card_level").alias("card_level"),
+        F.lit("Player").alias("played_by"),
+        "snapshot_date",
+    )
+
+
 def fct_player_card_holdings(
     stg_player_cards: DataFrame, stg_player_support_card: DataFrame
 ) -> DataFrame:

@@ -159,7 +159,15 @@ class Warehouse:
 
     @cached_property
     def fct_cards_usage(self) -> DataFrame:
-        return mt.fct_cards_usage(self.stg_player_cards_battle_log, self.stg_opp_cards_battle_log)
+        return mt.fct_cards_usage_from_landing(
+            self.landing["landing_player_cards_battle_log"],
+            self.landing["landing_opp_cards_battle_log"],
+        )
+
+    @cached_property
+    def player_card_usage(self) -> DataFrame:
+        """The log owner's side of the usage fact (its 'Player' rows)."""
+        return mt.player_card_usage(self.stg_player_cards_battle_log)
 
     @cached_property
     def fct_player_card_holdings(self) -> DataFrame:
