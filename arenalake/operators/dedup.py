@@ -82,3 +82,53 @@ def resetting_counter_deltas(
     cur = F.coalesce(F.col(col), F.lit(0))
     prev = F.coalesce(F.lag(F.coalesce(F.col(col), F.lit(0)), 1).over(w), F.lit(0))
     return df.withColumn(out, F.when(cur < prev, cur).otherwise(cur - prev).cast("int"))
+
+
+# Ordered fields that fit in one 63-bit key: (bits, encode, decode).
+_DATE_OFFSET = 1 << 21
+_INT_OFFSET = 1 << 31
+_PACKED_KINDS = {
+    # Days since 1970 shifted to be non-negative; nulls sort last.
+    "date": (
+        23,
+        lambda c: F.coalesce(F.datediff(c, F.lit("1970-01-01")).cast("long") + _DATE_OFFSET, F.lit((1 << 22) + 0)),
+        lambda v: F.when(v < (1 << 22), F.date_add(F.lit("1970-01-01").cast("date"), (v - _DATE_OFFSET).cast("int"))),
+    ),
+    # A 32-bit integer shifted to be non-negative; nulls sort last.
+    "int": (
+        33,
+        lambda c: F.coalesce(c.cast("long") + _INT_OFFSET, F.lit(1 << 32)),
+        lambda v: F.when(v < (1 << 32), (v - _INT_OFFSET).cast("int")),
+    ),
+    # A 0/1 priority.
+    "flag": (1, lambda c: c.cast("long"), lambda v: v.cast("int")),
+}
+
+
+def first_by_packed_order(
+    df: DataFrame, keys: Sequence[str], ordered: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """One row per key holding the smallest (ascending, nulls last) values of a few small fields.
+
+    ``ordered`` lists (column, kind) with kind 'date', 'int' or 'flag', most
+    significant first, and must be every column besides the keys. The fields
+    are packed into one long and reduced with ``min`` in a hash aggregate,
+    which combines map-side before the shuffle: far cheaper than sorting every
+    row for a window, and a hot key costs one row per partition.
+    """
+    total = sum(_PACKED_KINDS[k][0] for _, k in ordered)
+    if total > 63:
+        raise ValueError("ordered fields do not fit in 63 bits")
+    packed = F.lit(0).cast("long")
+    for name, kind in ordered:
+        bits, encode, _ = _PACKED_KINDS[kind]
+        packed = packed * F.lit(1 << bits) + encode(F.col(name))
+    reduced = df.groupBy(*keys).agg(F.min(packed).alias("__packed"))
+    out = {}
+    shift = 0
+    for name, kind in reversed(ordered):
+        bits, _, decode = _PACKED_KINDS[kind]
+        part = F.shiftright(F.col("__packed"), shift).bitwiseAND(F.lit((1 << bits) - 1))
+        out[name] = decode(part)
+        shift += bits
+    return reduced.select(*keys, *[out[name].alias(name) for name, _ in ordered])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.functions.columns import parse_battle_time, round_half_even_int, whole_number
-from arenalake.operators.dedup import deduplicate
+from arenalake.operators.dedup import deduplicate, first_by_packed_order
 
 
 def stg_players(landing_players: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def stg_battle_info(landing_battle_info: DataFrame) -> DataFrame:
 
 
 def stg_player_cards_battle_log(landing_team_cards: DataFrame) -> DataFrame:
-    """Cards of each team-side player per battle, earliest landing day kept."""
+    """Cards of each team-side player per battle, earliest landing day kept, then the lowest level."""
     typed = landing_team_cards.select(
         "battle_id",
         F.col("player_tag").alias("battle_player_tag"),
@@ -173,16 +173,16 @@ def stg_player_cards_battle_log(landing_team_cards: DataFrame) -> DataFrame:
         F.col("card_level").alias("battle_player_card_level"),
         "snapshot_date",
     )
-    return deduplicate(
+    kept = first_by_packed_order(
         typed,
         ["battle_id", "battle_player_tag", "battle_player_card_id"],
-        [F.col("snapshot_date").asc_nulls_last(), F.col("battle_player_card_level").asc_nulls_last()],
-        rest_nulls_last=False,
+        [("snapshot_date", "date"), ("battle_player_card_level", "int")],
     )
+    return kept.select(*typed.columns)
 
 
 def stg_opp_cards_battle_log(landing_opp_cards: DataFrame) -> DataFrame:
-    """Cards of each opposing player per battle, earliest landing day kept."""
+    """Cards of each opposing player per battle, earliest landing day kept, then the lowest level."""
     typed = landing_opp_cards.select(
         "battle_id",
         F.col("opp_tag").alias("battle_opp_tag"),
@@ -190,12 +190,12 @@ def stg_opp_cards_battle_log(landing_opp_cards: DataFrame) -> DataFrame:
         F.col("card_level").alias("battle_opp_card_level"),
         "snapshot_date",
     )
-    return deduplicate(
+    kept = first_by_packed_order(
         typed,
         ["battle_id", "battle_opp_tag", "battle_opp_card_id"],
-        [F.col("snapshot_date").asc_nulls_last(), F.col("battle_opp_card_level").asc_nulls_last()],
-        rest_nulls_last=False,
+        [("snapshot_date", "date"), ("battle_opp_card_level", "int")],
     )
+    return kept.select(*typed.columns)
 
 
 # Reference SQL (DuckDB dialect) stating what the staging views return. --------

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from arenalake.functions import calendar as cal
 from arenalake.functions.columns import NULL_KEY_SENTINEL, surrogate_key
-from arenalake.operators.dedup import deduplicate, resetting_counter_deltas, snapshot_deltas
+from arenalake.operators.dedup import (
+    deduplicate,
+    first_by_packed_order,
+    resetting_counter_deltas,
+    snapshot_deltas,
+)
 from arenalake.operators.reshape import date_spine
 
 CARD_COLUMNS = [
@@ -233,19 +238,22 @@ def fct_cards_usage_from_landing(
 
 
 def _usage_from_union(union: DataFrame) -> DataFrame:
-    order = [
-        F.when(F.col("played_by") == "Player", F.lit(0)).otherwise(F.lit(1)),
-        F.col("snapshot_date").asc_nulls_last(),
-        F.col("card_level").asc_nulls_last(),
-    ]
-    kept = deduplicate(union, ["battle_id", "player_tag", "card_id"], order, rest_nulls_last=False)
+    """One row per (battle, player, card): Player before Opponent, then earliest day, then lowest level."""
+    ranked = union.withColumn(
+        "__side", F.when(F.col("played_by") == "Player", F.lit(0)).otherwise(F.lit(1))
+    ).drop("played_by")
+    kept = first_by_packed_order(
+        ranked,
+        ["battle_id", "player_tag", "card_id"],
+        [("__side", "flag"), ("snapshot_date", "date"), ("card_level", "int")],
+    )
     return kept.select(
         surrogate_key("battle_id", "player_tag", "card_id").alias("usage_key"),
         "battle_id",
         "player_tag",
         "card_id",
         "card_level",
-        "played_by",
+        F.when(F.col("__side") == 0, F.lit("Player")).otherwise(F.lit("Opponent")).alias("played_by"),
         "snapshot_date",
     )
 
