@@ -26,9 +26,7 @@ def test_unique_not_null_accepted_values(spark):
 def test_relationships_and_where(spark):
     child = spark.createDataFrame([(1, "P"), (2, "P"), (None, "P"), (3, "O")], "k int, side string")
     parent = spark.createDataFrame([(1,), (None,)], "k int")
-    assert [r.k for r in qc.check_relationships(child, "k", parent, "k").collect()] == [2, 3] or sorted(
-        r.k for r in qc.check_relationships(child, "k", parent, "k").collect()
-    ) == [2, 3]
+    assert sorted(r.k for r in qc.check_relationships(child, "k", parent, "k").collect()) == [2, 3]
     only_p = qc.check_relationships_where(child, "k", parent, "k", F.col("side") == "P")
     assert [r.k for r in only_p.collect()] == [2]
 
