@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenalake.operators.ordered import with_global_neighbour
+
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-null values seen more than once, with ``n_records``."""
@@ -185,19 +187,24 @@ def check_sequential_values(
     """Rows whose value is not the previous row's value plus one step.
 
     The previous row is taken per group in value order; first rows pass. With
-    ``datepart`` ('day', 'hour', ...) the step is a calendar interval.
-    Without a grouping the window would gather every row in one task, so a
-    caller on large data should pass ``group_by``.
+    ``datepart`` ('day', 'hour', ...) the step is a calendar interval. Without
+    a grouping the previous row comes from a range-partitioned global order
+    (:func:`arenalake.operators.ordered.with_global_neighbour`), never from a
+    single-task window.
     """
-    w = Window.partitionBy(*group_by).orderBy(F.col(column)) if group_by else Window.orderBy(F.col(column))
-    prev = F.lag(F.col(column), 1).over(w)
+    if group_by:
+        w = Window.partitionBy(*group_by).orderBy(F.col(column))
+        out = df.withColumn("previous_" + column, F.lag(F.col(column), 1).over(w))
+    else:
+        out = with_global_neighbour(df, [column], column, "previous_" + column)
+    prev = F.col("previous_" + column)
     if datepart is None:
         expected = prev + F.lit(interval)
     elif datepart == "day":
         expected = F.date_add(prev, interval)
     else:
         expected = F.timestamp_add(datepart.upper(), F.lit(interval), prev)
-    out = df.withColumn("previous_" + column, prev).withColumn("__expected", expected)
+    out = out.withColumn("__expected", expected)
     return out.where(F.col("__expected").isNotNull() & (F.col(column) != F.col("__expected"))).drop(
         "__expected"
     )
@@ -333,10 +340,14 @@ def check_exclusive_ranges(
     next lower). ``reason`` names the first failure of 'null_bound',
     'inverted', 'overlap' (or 'gap' when gaps are not allowed).
     """
-    w = (
-        Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-    ).orderBy(F.col(lower).asc_nulls_last(), F.col(upper).asc_nulls_last())
-    nxt = F.lead(F.col(lower), 1).over(w)
+    if partition_by:
+        w = Window.partitionBy(*partition_by).orderBy(
+            F.col(lower).asc_nulls_last(), F.col(upper).asc_nulls_last()
+        )
+        df = df.withColumn("__next_lower", F.lead(F.col(lower), 1).over(w))
+    else:
+        df = with_global_neighbour(df, [lower, upper], lower, "__next_lower", following=True)
+    nxt = F.col("__next_lower")
     lo, hi = F.col(lower), F.col(upper)
     inverted = (lo > hi) if zero_length_range_allowed else (lo >= hi)
     if gaps == "allowed":
@@ -356,4 +367,4 @@ def check_exclusive_ranges(
         .when(F.coalesce(overlap, F.lit(False)), F.lit("overlap"))
         .when(F.coalesce(gap, F.lit(False)), F.lit("gap"))
     )
-    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return df.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("__next_lower")

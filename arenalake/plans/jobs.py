@@ -303,8 +303,7 @@ def check_equality(spark: SparkSession, root: str) -> DataFrame:
 
 def clan_membership_spans(stg_clan_members: DataFrame) -> DataFrame:
     """Per member and clan: first day seen, and the day after the last day seen."""
-    m = stg_clan_members.where(F.col("member_tag").isNotNull() & F.col("clan_tag").isNotNull())
-    return m.groupBy("member_tag", "clan_tag").agg(
+    return stg_clan_members.groupBy("member_tag", "clan_tag").agg(
         F.min("snapshot_date").alias("lower_bound"),
         F.date_add(F.max("snapshot_date"), 1).alias("upper_bound"),
     )
@@ -578,3 +577,226 @@ def battle_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     """Win probabilities of the latest fifth of battles from a model trained on the earlier ones."""
     w = _wh(spark, root)
     return oc.battle_outcome_model(w.fct_cards_usage, w.fct_battles)
+
+
+# Reference SQL (DuckDB dialect) of the check, reshaping, calendar and enrichment jobs. --
+# Each reads the payload tables or the warehouse steps of the same names.
+
+CHECK_UNIQUE_SQL = """
+SELECT card_id AS value, count(*) AS n_records FROM stg_cards
+WHERE card_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = """
+SELECT tag, name, expLevel, trophies, year, month, day, snapshot_date FROM flatten_players WHERE tag IS NULL
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT card_rarity AS value_field, count(*) AS n_records FROM dim_cards
+WHERE card_rarity IS NOT NULL AND card_rarity NOT IN ('common', 'rare', 'epic', 'legendary', 'champion')
+GROUP BY 1
+"""
+
+CHECK_RELATIONSHIPS_SQL = """
+SELECT u.usage_key, u.battle_id, u.player_tag, u.card_id FROM fct_cards_usage u
+WHERE u.card_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_cards c WHERE c.card_id = u.card_id)
+"""
+
+CHECK_RELATIONSHIPS_WHERE_SQL = """
+SELECT u.usage_key, u.battle_id, u.player_tag FROM fct_cards_usage u
+WHERE u.played_by = 'Player' AND u.player_tag IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_players p WHERE p.player_tag = u.player_tag)
+"""
+
+CHECK_EXPRESSION_SQL = """
+SELECT daily_stats_key, player_tag, snapshot_date, daily_battles_played FROM fct_player_daily_stats
+WHERE NOT coalesce(daily_battles_played >= 0, true)
+"""
+
+CHECK_ACCEPTED_RANGE_SQL = """
+SELECT battle_id, player_tag, player_crowns FROM stg_battle_info WHERE player_crowns < 0 OR player_crowns > 3
+"""
+
+CHECK_AT_LEAST_ONE_SQL = """
+SELECT snapshot_date, count(player_trophies) AS n_non_null FROM stg_players
+GROUP BY 1 HAVING count(player_trophies) = 0
+"""
+
+CHECK_CARDINALITY_EQUALITY_SQL = """
+WITH a AS (SELECT battle_id AS value, count(*) AS n FROM fct_battles GROUP BY 1),
+     b AS (SELECT battle_id AS value, count(*) AS n FROM fct_cards_usage GROUP BY 1)
+SELECT 'a' AS side, value, n AS n_records FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT 'b', value, n FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""
+
+CHECK_EQUAL_ROWCOUNT_SQL = """
+WITH a AS (SELECT snapshot_date, count(*) AS count_a FROM stg_battle_info GROUP BY 1),
+     b AS (SELECT snapshot_date, count(*) AS count_b FROM fct_battles GROUP BY 1)
+SELECT a.snapshot_date, count_a, count_b, abs(count_a - count_b) AS difference
+FROM a JOIN b ON a.snapshot_date IS NOT DISTINCT FROM b.snapshot_date
+WHERE count_a <> count_b
+"""
+
+CHECK_FEWER_ROWS_THAN_SQL = """
+WITH a AS (SELECT snapshot_date, count(*) AS count_a FROM fct_battles GROUP BY 1),
+     b AS (SELECT snapshot_date, count(*) AS count_b FROM fct_cards_usage GROUP BY 1)
+SELECT a.snapshot_date, count_a, count_b,
+       CASE WHEN count_a = count_b THEN 1 ELSE count_a - count_b END AS failures
+FROM a JOIN b ON a.snapshot_date IS NOT DISTINCT FROM b.snapshot_date
+WHERE count_a >= count_b
+"""
+
+CHECK_EQUALITY_SQL = """
+SELECT 'a_minus_b' AS which, battle_id FROM (SELECT battle_id FROM fct_battles EXCEPT SELECT battle_id FROM fct_cards_usage)
+UNION ALL
+SELECT 'b_minus_a', battle_id FROM (SELECT battle_id FROM fct_cards_usage EXCEPT SELECT battle_id FROM fct_battles)
+"""
+
+CHECK_EXCLUSIVE_RANGES_SQL = """
+WITH spans AS (
+    SELECT member_tag, clan_tag, min(snapshot_date) AS lower_bound,
+           CAST(max(snapshot_date) + INTERVAL 1 DAY AS DATE) AS upper_bound
+    FROM stg_clan_members GROUP BY 1, 2
+), ordered AS (
+    SELECT *, lead(lower_bound) OVER (
+        PARTITION BY member_tag ORDER BY lower_bound NULLS LAST, upper_bound NULLS LAST) AS next_lower
+    FROM spans
+)
+SELECT member_tag, clan_tag, lower_bound, upper_bound,
+       CASE WHEN lower_bound IS NULL OR upper_bound IS NULL THEN 'null_bound'
+            WHEN lower_bound > upper_bound THEN 'inverted'
+            WHEN upper_bound > next_lower THEN 'overlap' END AS reason
+FROM ordered
+WHERE lower_bound IS NULL OR upper_bound IS NULL OR lower_bound > upper_bound OR upper_bound > next_lower
+"""
+
+CHECK_NOT_ACCEPTED_VALUES_SQL = """
+SELECT game_mode_name AS value_field, count(*) AS n_records FROM stg_battle_info
+WHERE game_mode_name IN ('Training Match') GROUP BY 1
+"""
+
+CHECK_NOT_CONSTANT_SQL = """
+SELECT player_tag, min(player_battle_count) AS player_battle_count FROM stg_players
+GROUP BY 1 HAVING count(DISTINCT player_battle_count) = 1
+"""
+
+CHECK_NOT_EMPTY_STRING_SQL = """
+SELECT clan_tag, member_tag, snapshot_date, member_role FROM stg_clan_members WHERE trim(member_role) = ''
+"""
+
+CHECK_NOT_NULL_PROPORTION_SQL = """
+SELECT snapshot_date, count(member_donations) / count(*) AS not_null_proportion FROM stg_clan_members
+GROUP BY 1 HAVING count(member_donations) / count(*) < 0.995 OR count(member_donations) / count(*) > 1
+"""
+
+CHECK_RECENCY_SQL = """
+SELECT player_tag, max(battle_time) AS most_recent FROM stg_battle_info GROUP BY 1
+HAVING max(battle_time) IS NULL
+    OR max(battle_time) < (SELECT CAST(max(snapshot_date) + INTERVAL 1 DAY AS TIMESTAMP) FROM stg_battle_info)
+                          - INTERVAL 3 DAY
+"""
+
+CHECK_SEQUENTIAL_VALUES_SQL = """
+SELECT player_tag, snapshot_date, previous_snapshot_date FROM (
+    SELECT player_tag, snapshot_date,
+           lag(snapshot_date) OVER (PARTITION BY player_tag ORDER BY snapshot_date) AS previous_snapshot_date
+    FROM stg_players
+) WHERE previous_snapshot_date IS NOT NULL AND snapshot_date <> previous_snapshot_date + 1
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+SELECT member_tag, snapshot_date, count(*) AS n_records FROM stg_clan_members GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+PIVOT_MODE_COUNTS_SQL = """
+SELECT snapshot_date,
+       CAST(sum(CASE WHEN game_mode_name = 'Ladder' THEN 1 ELSE 0 END) AS BIGINT) AS n_ladder,
+       CAST(sum(CASE WHEN game_mode_name = 'Ranked Ascent' THEN 1 ELSE 0 END) AS BIGINT) AS n_ranked_ascent,
+       CAST(sum(CASE WHEN game_mode_name = 'Training Match' THEN 1 ELSE 0 END) AS BIGINT) AS n_training_match
+FROM stg_battle_info GROUP BY 1
+"""
+
+UNPIVOT_PLAYER_COUNTERS_SQL = """
+SELECT player_tag, snapshot_date, field_name, value FROM (
+    SELECT player_tag, snapshot_date, 'player_trophies' AS field_name, CAST(player_trophies AS VARCHAR) AS value FROM stg_players
+    UNION ALL SELECT player_tag, snapshot_date, 'player_wins', CAST(player_wins AS VARCHAR) FROM stg_players
+    UNION ALL SELECT player_tag, snapshot_date, 'player_losses', CAST(player_losses AS VARCHAR) FROM stg_players
+    UNION ALL SELECT player_tag, snapshot_date, 'player_battle_count', CAST(player_battle_count AS VARCHAR) FROM stg_players
+)
+"""
+
+TOP_COLUMN_VALUES_SQL = """
+SELECT game_mode_name AS value, count(*) AS n_records FROM stg_battle_info
+WHERE game_mode_name IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5
+"""
+
+SELECT_EXCEPT_SQL = """
+SELECT player_tag AS latest_player_tag, clan_tag AS latest_clan_tag, player_name AS latest_player_name,
+       player_exp_level AS latest_player_exp_level, player_trophies AS latest_player_trophies,
+       player_battle_count AS latest_player_battle_count,
+       player_three_crown_wins AS latest_player_three_crown_wins,
+       player_war_day_wins AS latest_player_war_day_wins
+FROM dim_players
+"""
+
+BLANK_TO_NULL_SQL = """
+SELECT nullif(player_tag, '') AS player_tag, card_id, nullif(card_name, '') AS card_name, card_level,
+       nullif(card_rarity, '') AS card_rarity, card_elixir_cost, card_evolution_level, year, month, day, snapshot_date
+FROM flatten_decks
+"""
+
+NULL_SAFE_MEASURES_SQL = """
+SELECT player_tag, snapshot_date,
+       CAST(coalesce(player_wins, 0) + coalesce(player_losses, 0) AS BIGINT) AS games,
+       CAST(coalesce(player_wins, 0) - coalesce(player_losses, 0) AS BIGINT) AS net_wins,
+       CASE WHEN player_wins + player_losses = 0 THEN NULL
+            ELSE CAST(player_wins AS DOUBLE) / (player_wins + player_losses) END AS win_ratio
+FROM stg_players
+"""
+
+BUCKET_VALUES_SQL = """
+SELECT player_tag, snapshot_date, player_trophies,
+       CAST(CASE WHEN player_trophies IS NULL THEN NULL
+                 WHEN player_trophies < 0 THEN 0
+                 WHEN player_trophies >= 12000 THEN 13
+                 ELSE floor(player_trophies / 1000) + 1 END AS BIGINT) AS bucket
+FROM stg_players
+"""
+
+CALENDAR_ATTRIBUTES_SQL = """
+SELECT date_day, CAST(dayofweek(date_day) + 1 AS INTEGER) AS day_of_week,
+       CAST(isodow(date_day) AS INTEGER) AS iso_day_of_week, CAST(day(date_day) AS INTEGER) AS day_of_month,
+       CAST(dayofyear(date_day) AS INTEGER) AS day_of_year, dayname(date_day) AS day_of_week_name,
+       left(dayname(date_day), 3) AS day_of_week_name_short, CAST(month(date_day) AS INTEGER) AS month_of_year,
+       monthname(date_day) AS month_name, left(monthname(date_day), 3) AS month_name_short,
+       CAST(year(date_day) AS INTEGER) AS year_number,
+       CAST(date_day - CAST(dayofweek(date_day) AS INTEGER) AS DATE) AS week_start_date,
+       CAST(date_day - CAST(dayofweek(date_day) AS INTEGER) + 6 AS DATE) AS week_end_date,
+       CAST((dayofyear(date_day) - 1) // 7 + 1 AS INTEGER) AS week_of_year,
+       CAST(date_day - CAST(isodow(date_day) - 1 AS INTEGER) AS DATE) AS iso_week_start_date,
+       CAST(date_day - CAST(isodow(date_day) - 1 AS INTEGER) + 6 AS DATE) AS iso_week_end_date,
+       CAST(weekofyear(date_day) AS INTEGER) AS iso_week_of_year
+FROM (SELECT DISTINCT snapshot_date AS date_day FROM stg_players)
+"""
+
+URL_PARTS_SQL = """
+SELECT page_id, url,
+       split_part(split_part(replace(replace(replace(url, 'android-app://', ''), 'http://', ''), 'https://', ''), '/', 1), '?', 1) AS host,
+       split_part(
+           CASE WHEN length(s) - p >= length(s) THEN s WHEN length(s) - p <= 0 THEN '' ELSE right(s, length(s) - p) END,
+           '?', 1) AS path,
+       nullif(split_part(split_part(url, 'utm_source=', 2), '&', 1), '') AS utm_source
+FROM (
+    SELECT *, CASE WHEN strpos(s, '/') > 0 THEN strpos(s, '/') ELSE strpos(s, '?') - 1 END AS p
+    FROM (SELECT page_id, url, replace(replace(url, 'http://', ''), 'https://', '') AS s FROM pages)
+)
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = """
+SELECT battle_id, player_tag, battle_time,
+       CAST(timezone('America/Los_Angeles', timezone('UTC', battle_time)) AS TIMESTAMP) AS local_time,
+       CAST(epoch(battle_time) AS BIGINT) AS epoch_seconds,
+       CAST(battle_time + INTERVAL 12 HOUR AS DATE) AS rounded_date
+FROM stg_battle_info WHERE battle_time IS NOT NULL
+"""

@@ -203,6 +203,7 @@ def _reference_steps() -> dict[str, tuple[str, list[str]]]:
     from arenalake.operators import flatten as f
     from arenalake.operators import staging as s
     from arenalake.plans import analytics as a
+    from arenalake.plans import jobs as j
     from arenalake.plans import marts as m
 
     return {
@@ -250,6 +251,36 @@ def _reference_steps() -> dict[str, tuple[str, list[str]]]:
         "clan_weekly_donations": (a.CLAN_WEEKLY_DONATIONS_SQL, ["stg_clan_members"]),
         "player_weekly_summary": (a.PLAYER_WEEKLY_SUMMARY_SQL, ["fct_player_daily_stats"]),
         "card_upgrades": (a.CARD_UPGRADES_SQL, ["fct_player_card_holdings"]),
+        "check_unique": (j.CHECK_UNIQUE_SQL, ["stg_cards"]),
+        "check_not_null": (j.CHECK_NOT_NULL_SQL, ["flatten_players"]),
+        "check_accepted_values": (j.CHECK_ACCEPTED_VALUES_SQL, ["dim_cards"]),
+        "check_relationships": (j.CHECK_RELATIONSHIPS_SQL, ["fct_cards_usage", "dim_cards"]),
+        "check_relationships_where": (j.CHECK_RELATIONSHIPS_WHERE_SQL, ["fct_cards_usage", "dim_players"]),
+        "check_expression": (j.CHECK_EXPRESSION_SQL, ["fct_player_daily_stats"]),
+        "check_accepted_range": (j.CHECK_ACCEPTED_RANGE_SQL, ["stg_battle_info"]),
+        "check_at_least_one": (j.CHECK_AT_LEAST_ONE_SQL, ["stg_players"]),
+        "check_cardinality_equality": (j.CHECK_CARDINALITY_EQUALITY_SQL, ["fct_battles", "fct_cards_usage"]),
+        "check_equal_rowcount": (j.CHECK_EQUAL_ROWCOUNT_SQL, ["stg_battle_info", "fct_battles"]),
+        "check_fewer_rows_than": (j.CHECK_FEWER_ROWS_THAN_SQL, ["fct_battles", "fct_cards_usage"]),
+        "check_equality": (j.CHECK_EQUALITY_SQL, ["fct_battles", "fct_cards_usage"]),
+        "check_exclusive_ranges": (j.CHECK_EXCLUSIVE_RANGES_SQL, ["stg_clan_members"]),
+        "check_not_accepted_values": (j.CHECK_NOT_ACCEPTED_VALUES_SQL, ["stg_battle_info"]),
+        "check_not_constant": (j.CHECK_NOT_CONSTANT_SQL, ["stg_players"]),
+        "check_not_empty_string": (j.CHECK_NOT_EMPTY_STRING_SQL, ["stg_clan_members"]),
+        "check_not_null_proportion": (j.CHECK_NOT_NULL_PROPORTION_SQL, ["stg_clan_members"]),
+        "check_recency": (j.CHECK_RECENCY_SQL, ["stg_battle_info"]),
+        "check_sequential_values": (j.CHECK_SEQUENTIAL_VALUES_SQL, ["stg_players"]),
+        "check_unique_combination": (j.CHECK_UNIQUE_COMBINATION_SQL, ["stg_clan_members"]),
+        "pivot_mode_counts": (j.PIVOT_MODE_COUNTS_SQL, ["stg_battle_info"]),
+        "unpivot_player_counters": (j.UNPIVOT_PLAYER_COUNTERS_SQL, ["stg_players"]),
+        "top_column_values": (j.TOP_COLUMN_VALUES_SQL, ["stg_battle_info"]),
+        "select_except": (j.SELECT_EXCEPT_SQL, ["dim_players"]),
+        "blank_to_null": (j.BLANK_TO_NULL_SQL, ["flatten_decks"]),
+        "null_safe_measures": (j.NULL_SAFE_MEASURES_SQL, ["stg_players"]),
+        "bucket_values": (j.BUCKET_VALUES_SQL, ["stg_players"]),
+        "calendar_attributes": (j.CALENDAR_ATTRIBUTES_SQL, ["stg_players"]),
+        "url_parts": (j.URL_PARTS_SQL, []),
+        "normalize_timestamps": (j.NORMALIZE_TIMESTAMPS_SQL, ["stg_battle_info"]),
     }
 
 

@@ -125,3 +125,24 @@ def test_quality_report_has_29_checks_and_reports_planted_faults(spark, data_dir
     assert faulty["unique:dim_cards.card_id"] == (1, "fail")
     assert faulty["accepted_values:dim_cards.card_rarity"][1] == "warn"
     assert faulty["accepted_values:dim_cards.card_rarity"][0] == report["accepted_values:dim_cards.card_rarity"][0] + 1
+
+
+def test_ungrouped_ordered_checks_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    values = [rnd.randrange(0, 400) for _ in range(3000)] + [None, None]
+    df = spark.createDataFrame([(v,) for v in values], "v int").repartition(13)
+    got = sorted((r.v, r.previous_v) for r in qc.check_sequential_values(df, "v", 1).collect())
+    ordered = sorted(v for v in values if v is not None)
+    expected = sorted((cur, prev) for prev, cur in zip(ordered, ordered[1:]) if cur != prev + 1)
+    assert got == expected
+
+    spans = []
+    for i, lo in enumerate(rnd.sample(range(2000), 500)):
+        spans.append((i, D(2020, 1, 1) + dt.timedelta(days=lo), D(2020, 1, 1) + dt.timedelta(days=lo + rnd.randrange(1, 9))))
+    ranges = spark.createDataFrame(spans, "id int, lo date, hi date").repartition(7)
+    got = {r.id for r in qc.check_exclusive_ranges(ranges, "lo", "hi").collect()}
+    by_order = sorted(spans, key=lambda s: (s[1], s[2]))
+    expected = {a[0] for a, b in zip(by_order, by_order[1:]) if a[2] > b[1]}
+    assert got == expected
