@@ -23,6 +23,7 @@ import time
 import uuid
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,17 +88,27 @@ def load_landing_tables(
     """Flatten the documents of ``days`` (all when None) and store the ten landing tables.
 
     The eight dated tables replace only the loaded days; the two catalog tables
-    are replaced whole. Returns the stored row counts per table and day.
+    are replaced whole. The documents of the loaded days are persisted while
+    they fan out into the ten tables, so each is scanned and parsed once (a
+    lost block is recomputed from its lineage). Returns the stored row counts
+    per table and day.
     """
     days = sorted(set(days)) if days is not None else None
-    dated = {k: v.where(day_filter(days)) if k != "catalog" else v for k, v in documents.items()}
-    flat = Warehouse.from_documents(spark, dated).landing
-    for name, df in flat.items():
-        path = f"{root}/landing/{name}"
-        if name in CATALOG_LANDING:
-            write_whole_landing(df, path)
-        else:
-            write_dated_landing(df, path)
+    dated = {
+        k: (v.where(day_filter(days)) if k != "catalog" else v).persist(StorageLevel.MEMORY_AND_DISK)
+        for k, v in documents.items()
+    }
+    try:
+        flat = Warehouse.from_documents(spark, dated).landing
+        for name, df in flat.items():
+            path = f"{root}/landing/{name}"
+            if name in CATALOG_LANDING:
+                write_whole_landing(df, path)
+            else:
+                write_dated_landing(df, path)
+    finally:
+        for df in dated.values():
+            df.unpersist()
     return landing_row_counts(spark, root)
 
 

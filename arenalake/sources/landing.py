@@ -106,6 +106,7 @@ def land_raw_documents(
     payloads: dict[str, DataFrame],
     catalog: DataFrame | None = None,
     days=None,
+    files_per_day: int = 4,
 ) -> None:
     """Write raw payloads into the landing zone under ``root``.
 
@@ -116,7 +117,9 @@ def land_raw_documents(
     entities stay: the day's previous lines of untouched entities are kept with
     a ``left_anti`` join. The new day is written to a fresh staging folder
     first, then swapped in with a dynamic partition overwrite, so the day is
-    never read and overwritten by the same job.
+    never read and overwritten by the same job. Each day is spread over
+    ``files_per_day`` files by a hash of the document text, so the number of
+    files follows the days, not the number of tasks.
     """
     from arenalake.sources.raw import day_filter
 
@@ -136,6 +139,7 @@ def land_raw_documents(
         new.select("value", *DATE_PARTS).write.parquet(staging)
         (
             spark.read.parquet(staging)
+            .repartition(*DATE_PARTS, F.pmod(F.xxhash64("value"), F.lit(files_per_day)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*DATE_PARTS)
@@ -183,10 +187,16 @@ def landed_documents(spark: SparkSession, root: str) -> DataFrame | None:
 # Landing tables --------------------------------------------------------------
 
 
-def write_dated_landing(df: DataFrame, path: str) -> None:
-    """Replace the landing days present in ``df``; other days stay (dynamic partition overwrite)."""
+def write_dated_landing(df: DataFrame, path: str, files_per_day: int = 4) -> None:
+    """Replace the landing days present in ``df``; other days stay (dynamic partition overwrite).
+
+    Rows are spread over ``files_per_day`` files per day by a hash of all
+    columns, so a day never lands in one task and small files do not pile up.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
     (
-        df.write.mode("overwrite")
+        df.repartition(F.col("snapshot_date"), spread)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
         .parquet(path)
