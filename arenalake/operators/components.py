@@ -28,8 +28,7 @@ def clan_components(memberships: DataFrame, clan_col: str = "clan_tag", member_c
         .distinct()
         .checkpoint()
     )
-    clans = memberships.where(F.col(clan_col).isNotNull()).select(F.col(clan_col).alias("clan")).distinct()
-    labels = clans.select("clan", F.col("clan").alias("label")).checkpoint()
+    labels = edges.select("clan").distinct().select("clan", F.col("clan").alias("label")).checkpoint()
     while True:
         member_labels = (
             edges.join(labels, "clan").groupBy("member").agg(F.min("label").alias("label"))

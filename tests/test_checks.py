@@ -146,3 +146,15 @@ def test_ungrouped_ordered_checks_match_brute_force(spark):
     by_order = sorted(spans, key=lambda s: (s[1], s[2]))
     expected = {a[0] for a, b in zip(by_order, by_order[1:]) if a[2] > b[1]}
     assert got == expected
+
+
+def test_clan_components_match_brute_force(spark):
+    from arenalake.operators.components import clan_components
+
+    # clans A-B share m1, B-C share m2, D alone, E-F share m3; a null member links nothing
+    rows = [("A", "m1"), ("B", "m1"), ("B", "m2"), ("C", "m2"), ("D", "m4"), ("E", "m3"), ("F", "m3"), ("G", None)]
+    df = spark.createDataFrame(rows, "clan_tag string, member_tag string")
+    got = {r.clan_tag: (r.component, r.component_size) for r in clan_components(df).collect()}
+    assert got == {
+        "A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1), "E": ("E", 2), "F": ("E", 2),
+    }
