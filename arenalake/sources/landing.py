@@ -214,3 +214,50 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     if "snapshot_date" in df.columns:
         df = df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
     return df
+
+
+# Landing tables in a database -----------------------------------------------------
+# The same tables can live in any database with a JDBC driver on the classpath;
+# ``target`` is then a ``jdbc:`` URL and ``properties`` carries the credentials.
+
+
+def append_table(df: DataFrame, target: str, table: str, properties: dict | None = None) -> None:
+    """Append rows to a history table: a dated Parquet landing table, or a database table."""
+    if target.startswith("jdbc:"):
+        df.write.mode("append").jdbc(target, table, properties=properties or {})
+    else:
+        write_dated_landing(df, f"{target}/{table}")
+
+
+def replace_table(df: DataFrame, target: str, table: str, properties: dict | None = None) -> None:
+    """Replace a lookup table whole; in a database the table is truncated, keeping its definition."""
+    if target.startswith("jdbc:"):
+        df.write.mode("overwrite").option("truncate", True).jdbc(target, table, properties=properties or {})
+    else:
+        write_whole_landing(df, f"{target}/{table}")
+
+
+def scan_landing(
+    spark: SparkSession,
+    target: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a landing table by name; a database table is read in parallel slices of a numeric column."""
+    if not target.startswith("jdbc:"):
+        return read_landing(spark, f"{target}/{table}")
+    if partition_column is None:
+        return spark.read.jdbc(target, table, properties=properties or {})
+    return spark.read.jdbc(
+        target,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
