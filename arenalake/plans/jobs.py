@@ -234,10 +234,12 @@ CARD_RARITIES = ["common", "rare", "epic", "legendary", "champion"]
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Card ids listed more than once in the standard card catalog."""
     return qc.check_unique(_wh(spark, root).stg_cards, "card_id")
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Player documents landed without a tag (unreadable documents)."""
     landed = fl.flatten_players(_players(spark, root))
     return qc.check_not_null(landed, "tag").select(
         "tag", "name", "expLevel", "trophies", "year", "month", "day", "snapshot_date"
@@ -245,16 +247,19 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Card rarities outside the five known ones (case and spaces matter)."""
     return qc.check_accepted_values(_wh(spark, root).dim_cards, "card_rarity", CARD_RARITIES)
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Card usages whose card is missing from the card dimension."""
     w = _wh(spark, root)
     bad = qc.check_relationships(w.fct_cards_usage, "card_id", w.dim_cards, "card_id")
     return bad.select("usage_key", "battle_id", "player_tag", "card_id")
 
 
 def check_relationships_where(spark: SparkSession, root: str) -> DataFrame:
+    """Log-owner-side usages by players with no player profile (untracked teammates)."""
     w = _wh(spark, root)
     bad = qc.check_relationships_where(
         w.fct_cards_usage, "player_tag", w.dim_players, "player_tag",
@@ -264,37 +269,44 @@ def check_relationships_where(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stats whose battle count went down."""
     stats = _wh(spark, root).fct_player_daily_stats
     bad = qc.check_expression(stats, ">= 0", column="daily_battles_played")
     return bad.select("daily_stats_key", "player_tag", "snapshot_date", "daily_battles_played")
 
 
 def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
+    """Battles whose owner's crowns are outside 0 to 3."""
     b = _wh(spark, root).stg_battle_info
     bad = qc.check_accepted_range(b, "player_crowns", 0, 3, inclusive=True)
     return bad.select("battle_id", "player_tag", "player_crowns")
 
 
 def check_at_least_one(spark: SparkSession, root: str) -> DataFrame:
+    """Landing days on which no player has a trophy count."""
     return qc.check_at_least_one(_wh(spark, root).stg_players, "player_trophies", ["snapshot_date"])
 
 
 def check_cardinality_equality(spark: SparkSession, root: str) -> DataFrame:
+    """Battle ids whose row counts differ between the battle and usage facts."""
     w = _wh(spark, root)
     return qc.check_cardinality_equality(w.fct_battles, "battle_id", w.fct_cards_usage, "battle_id")
 
 
 def check_equal_rowcount(spark: SparkSession, root: str) -> DataFrame:
+    """Landing days whose battle staging and battle fact row counts differ."""
     w = _wh(spark, root)
     return qc.check_equal_rowcount(w.stg_battle_info, w.fct_battles, ["snapshot_date"])
 
 
 def check_fewer_rows_than(spark: SparkSession, root: str) -> DataFrame:
+    """Landing days where the battle fact is not smaller than the usage fact."""
     w = _wh(spark, root)
     return qc.check_fewer_rows_than(w.fct_battles, w.fct_cards_usage, ["snapshot_date"])
 
 
 def check_equality(spark: SparkSession, root: str) -> DataFrame:
+    """Battle ids present in one of the battle and usage facts but not the other."""
     w = _wh(spark, root)
     return qc.check_equality(
         w.fct_battles.select("battle_id"), w.fct_cards_usage.select("battle_id"), ["battle_id"]
@@ -310,6 +322,7 @@ def clan_membership_spans(stg_clan_members: DataFrame) -> DataFrame:
 
 
 def check_exclusive_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Clan membership spans of one player that overlap, are inverted or lack a bound."""
     spans = clan_membership_spans(_wh(spark, root).stg_clan_members)
     bad = qc.check_exclusive_ranges(
         spans, "lower_bound", "upper_bound", ["member_tag"], gaps="allowed",
@@ -319,21 +332,25 @@ def check_exclusive_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Training matches among the battles (a deny-listed mode name)."""
     b = _wh(spark, root).stg_battle_info
     return qc.check_not_accepted_values(b, "game_mode_name", ["Training Match"])
 
 
 def check_not_constant(spark: SparkSession, root: str) -> DataFrame:
+    """Players whose battle count never changed over the period."""
     return qc.check_not_constant(_wh(spark, root).stg_players, "player_battle_count", ["player_tag"])
 
 
 def check_not_empty_string(spark: SparkSession, root: str) -> DataFrame:
+    """Roster entries with an empty role after trimming spaces."""
     m = _wh(spark, root).stg_clan_members
     bad = qc.check_not_empty_string(m, "member_role", trim_whitespace=True)
     return bad.select("clan_tag", "member_tag", "snapshot_date", "member_role")
 
 
 def check_not_null_proportion(spark: SparkSession, root: str) -> DataFrame:
+    """Landing days on which more than 0.5% of roster entries lack donations."""
     m = _wh(spark, root).stg_clan_members
     return qc.check_not_null_proportion(m, "member_donations", 0.995, 1.0, ["snapshot_date"])
 
@@ -354,6 +371,7 @@ def check_recency(spark: SparkSession, root: str, as_of: str | None = None) -> D
 
 
 def check_sequential_values(spark: SparkSession, root: str) -> DataFrame:
+    """Player snapshots that do not follow the previous one by exactly one day."""
     p = _wh(spark, root).stg_players.select("player_tag", "snapshot_date")
     return qc.check_sequential_values(p, "snapshot_date", 1, "day", ["player_tag"]).select(
         "player_tag", "snapshot_date", "previous_snapshot_date"
@@ -361,6 +379,7 @@ def check_sequential_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """Players listed on more than one roster on the same day."""
     m = _wh(spark, root).stg_clan_members
     return qc.check_unique_combination(m, ["member_tag", "snapshot_date"])
 
@@ -368,6 +387,7 @@ def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
 # Reshaping ---------------------------------------------------------------
 
 def pivot_mode_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Battles per landing day in three chosen game modes, one column each."""
     b = _wh(spark, root).stg_battle_info
     out = rs.pivot(
         b, ["snapshot_date"], "game_mode_name", ["Ladder", "Ranked Ascent", "Training Match"],
@@ -377,6 +397,7 @@ def pivot_mode_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpivot_player_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Player counters as (name, text value) rows, nulls kept."""
     p = _wh(spark, root).stg_players
     return rs.unpivot(
         p,
@@ -386,6 +407,7 @@ def unpivot_player_counters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_card_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Both sides' battle card tables over the superset of their columns."""
     w = _wh(spark, root)
     return rs.union_relations(
         [w.stg_player_cards_battle_log, w.stg_opp_cards_battle_log],
@@ -403,15 +425,18 @@ def union_by_pattern(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_except(spark: SparkSession, root: str) -> DataFrame:
+    """Latest player state without win and loss counters, columns prefixed 'latest_'."""
     d = _wh(spark, root).dim_players
     return rs.select_except(d, ["PLAYER_WINS", "Player_Losses", "fav_card_id"], prefix="latest_")
 
 
 def blank_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """Deck cards with empty strings turned into nulls."""
     return rs.blank_to_null(fl.flatten_decks(_players(spark, root)))
 
 
 def top_column_values(spark: SparkSession, root: str) -> DataFrame:
+    """The five most played game modes."""
     return rs.top_column_values(_wh(spark, root).stg_battle_info, "game_mode_name", limit=5)
 
 
@@ -422,6 +447,7 @@ def _landing_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar attributes of every landing day."""
     days = _landing_days(spark, root)
     return days.select("date_day", *[c.alias(n) for n, c in calendar_columns("date_day").items()])
 
@@ -450,17 +476,20 @@ def fiscal_periods(spark: SparkSession, root: str) -> DataFrame:
 # Enrichment ----------------------------------------------------------------
 
 def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Battle times in Los Angeles time, as epoch seconds, and rounded to a day."""
     b = _wh(spark, root).stg_battle_info.where(F.col("battle_time").isNotNull())
     out = en.normalize_timestamps(b.select("battle_id", "player_tag", "battle_time"), "battle_time")
     return out
 
 
 def url_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path and utm_source of every page URL."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return en.url_parts(pages, "url", ["utm_source"])
 
 
 def null_safe_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Games, net wins and win ratio per player snapshot, treating null counters as 0."""
     p = _wh(spark, root).stg_players.select("player_tag", "snapshot_date", "player_wins", "player_losses")
     out = en.null_safe_measures(
         p,
@@ -472,6 +501,7 @@ def null_safe_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bucket_values(spark: SparkSession, root: str) -> DataFrame:
+    """Trophy buckets of width 1000 over 0 to 12000 per player snapshot."""
     p = _wh(spark, root).stg_players.select("player_tag", "snapshot_date", "player_trophies")
     return en.bucket_values(p, "player_trophies", 0, 12000, 12)
 
@@ -497,6 +527,7 @@ def tracked_entities(spark: SparkSession, root: str, as_of: dt.date | None = Non
 
 
 def fetch_manifest(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Documents due on ``as_of`` (by default the latest landing day) with request paths and storage keys."""
     day = as_of or _latest_landing_day(spark, root)
     return dc.fetch_manifest(tracked_entities(spark, root, day), day)
 
