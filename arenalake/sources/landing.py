@@ -106,7 +106,7 @@ def land_raw_documents(
     payloads: dict[str, DataFrame],
     catalog: DataFrame | None = None,
     days=None,
-    files_per_day: int = 4,
+    files_per_day: int | None = None,
 ) -> None:
     """Write raw payloads into the landing zone under ``root``.
 
@@ -117,12 +117,15 @@ def land_raw_documents(
     entities stay: the day's previous lines of untouched entities are kept with
     a ``left_anti`` join. The new day is written to a fresh staging folder
     first, then swapped in with a dynamic partition overwrite, so the day is
-    never read and overwritten by the same job. Each day is spread over
-    ``files_per_day`` files by a hash of the document text, so the number of
-    files follows the days, not the number of tasks.
+    never read and overwritten by the same job. Each day is spread over at
+    most ``files_per_day`` files (default: the session's shuffle partitions) by
+    a hash of the document text, so a day is written by many tasks and the
+    number of files follows the days, not the number of input splits.
     """
     from arenalake.sources.raw import day_filter
 
+    spread_over = files_per_day or _shuffle_partitions(spark)
+
     for kind, df in payloads.items():
         folder = f"{root}/{RAW_KINDS[kind][0]}"
         new = _document_lines(kind, df.where(day_filter(days)))
@@ -139,7 +142,7 @@ def land_raw_documents(
         new.select("value", *DATE_PARTS).write.parquet(staging)
         (
             spark.read.parquet(staging)
-            .repartition(*DATE_PARTS, F.pmod(F.xxhash64("value"), F.lit(files_per_day)))
+            .repartition(*DATE_PARTS, F.pmod(F.xxhash64("value"), F.lit(spread_over)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*DATE_PARTS)
@@ -187,13 +190,19 @@ def landed_documents(spark: SparkSession, root: str) -> DataFrame | None:
 # Landing tables --------------------------------------------------------------
 
 
-def write_dated_landing(df: DataFrame, path: str, files_per_day: int = 4) -> None:
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def write_dated_landing(df: DataFrame, path: str, files_per_day: int | None = None) -> None:
     """Replace the landing days present in ``df``; other days stay (dynamic partition overwrite).
 
-    Rows are spread over ``files_per_day`` files per day by a hash of all
-    columns, so a day never lands in one task and small files do not pile up.
+    Rows are spread over at most ``files_per_day`` files per day (default: the
+    session's shuffle partitions) by a hash of all columns, so a day never
+    lands in one task and the file count does not grow with input splits.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
+    spread_over = files_per_day or _shuffle_partitions(df.sparkSession)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread_over))
     (
         df.repartition(F.col("snapshot_date"), spread)
         .write.mode("overwrite")
