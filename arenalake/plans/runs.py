@@ -128,17 +128,13 @@ def landing_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _stored_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: read_landing(spark, f"{root}/landing/{name}") for name in LANDING_TABLES}
-
-
 def build_marts(spark: SparkSession, root: str, register_views: bool = True) -> DataFrame:
     """Rebuild staging views, five dimensions and four facts from the stored landing tables.
 
     Each table is written to a fresh build folder; the build is published only
     after all nine are written. Returns (table_name, row_count) of the build.
     """
-    wh = Warehouse(spark, _stored_landing(spark, root))
+    wh = Warehouse.from_landing(spark, f"{root}/landing")
     if register_views:
         for view in STAGING_VIEWS:
             wh.table(view).createOrReplaceTempView(view)

@@ -86,9 +86,9 @@ class Warehouse:
     @classmethod
     def from_landing(cls, spark: SparkSession, landing_root: str) -> "Warehouse":
         """Read the ten stored landing tables under ``landing_root``."""
-        landing = {
-            name: spark.read.parquet(f"{landing_root}/{name}") for name in LANDING_TABLES
-        }
+        from arenalake.sources.landing import read_landing
+
+        landing = {name: read_landing(spark, f"{landing_root}/{name}") for name in LANDING_TABLES}
         return cls(spark, landing)
 
     # Staging -------------------------------------------------------------
