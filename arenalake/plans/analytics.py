@@ -179,6 +179,55 @@ def daily_leaderboard(
     )
 
 
+def card_meta_trend(player_card_usage: DataFrame, fct_battles: DataFrame) -> DataFrame:
+    """Week-over-week play rate and win rate of each card within each game mode.
+
+    Per game mode, ISO week (Monday start, from the battle time) and card: games
+    on the log owner's side, wins, the mode's battle rows that week, play rate
+    (games per battle row), win rate, and both rates' change from the card's
+    previous week in that mode (whatever the gap). Battles without a time are
+    left out; battles without a mode form their own group. Every step is a partial aggregate or a window bounded by weeks.
+    """
+    from pyspark.sql import Window
+
+    battles = fct_battles.where(F.col("battle_time").isNotNull()).select(
+        "battle_id",
+        "player_tag",
+        "game_mode_id",
+        "is_victory",
+        cal.iso_week_start(F.to_date("battle_time")).alias("week_start"),
+    )
+    per_mode = battles.groupBy("game_mode_id", "week_start").agg(F.count(F.lit(1)).alias("battles"))
+    usage = player_card_usage.select("battle_id", "player_tag", "card_id")
+    per_card = (
+        usage.join(battles, ["battle_id", "player_tag"])
+        .groupBy("game_mode_id", "week_start", "card_id")
+        .agg(F.count(F.lit(1)).alias("games"), F.sum("is_victory").cast("bigint").alias("wins"))
+    )
+    mode = per_mode.select(F.col("game_mode_id").alias("__mode"), F.col("week_start").alias("__week"), "battles")
+    joined = per_card.join(
+        mode,
+        F.col("game_mode_id").eqNullSafe(F.col("__mode")) & (F.col("week_start") == F.col("__week")),
+    )
+    rates = joined.select(
+        "game_mode_id",
+        "week_start",
+        "card_id",
+        "games",
+        "wins",
+        "battles",
+        (F.col("games") / F.col("battles")).alias("play_rate"),
+        (F.col("wins") / F.col("games")).alias("win_rate"),
+    )
+    w = Window.partitionBy("game_mode_id", "card_id").orderBy("week_start")
+    return rates.withColumns(
+        {
+            "play_rate_change": F.col("play_rate") - F.lag("play_rate", 1).over(w),
+            "win_rate_change": F.col("win_rate") - F.lag("win_rate", 1).over(w),
+        }
+    )
+
+
 def clan_weekly_donations(stg_clan_members: DataFrame) -> DataFrame:
     """Weekly donation totals per clan from each member's running weekly counter.
 
@@ -377,3 +426,26 @@ SELECT player_tag, card_id, snapshot_date, from_level, to_level FROM (
       AND card_level IS NOT NULL
 ) WHERE to_level > from_level
 """
+
+CARD_META_TREND_SQL = """
+WITH b AS (
+    SELECT battle_id, player_tag, game_mode_id, is_victory,
+           CAST(battle_time AS DATE) - CAST(isodow(CAST(battle_time AS DATE)) - 1 AS INTEGER) AS week_start
+    FROM fct_battles WHERE battle_time IS NOT NULL
+), per_mode AS (
+    SELECT game_mode_id, week_start, count(*) AS battles FROM b GROUP BY 1, 2
+), per_card AS (
+    SELECT b.game_mode_id, b.week_start, u.card_id, count(*) AS games, CAST(sum(b.is_victory) AS BIGINT) AS wins
+    FROM fct_cards_usage u JOIN b ON u.battle_id = b.battle_id AND u.player_tag = b.player_tag
+    WHERE u.played_by = 'Player'
+    GROUP BY 1, 2, 3
+), rates AS (
+    SELECT c.game_mode_id, c.week_start, c.card_id, c.games, c.wins, m.battles,
+           c.games / m.battles AS play_rate, c.wins / c.games AS win_rate
+    FROM per_card c JOIN per_mode m
+      ON c.game_mode_id IS NOT DISTINCT FROM m.game_mode_id AND c.week_start = m.week_start
+)
+SELECT *, play_rate - lag(play_rate) OVER (PARTITION BY game_mode_id, card_id ORDER BY week_start) AS play_rate_change,
+       win_rate - lag(win_rate) OVER (PARTITION BY game_mode_id, card_id ORDER BY week_start) AS win_rate_change
+FROM rates
+"""

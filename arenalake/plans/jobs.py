@@ -208,6 +208,12 @@ def daily_leaderboard(spark: SparkSession, root: str, as_of: dt.date | None = No
     return an.daily_leaderboard(w.fct_player_daily_stats, w.dim_players, as_of)
 
 
+def card_meta_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Week-over-week play and win rates of each card per game mode."""
+    w = _wh(spark, root)
+    return an.card_meta_trend(w.player_card_usage, w.fct_battles)
+
+
 def clan_weekly_donations(spark: SparkSession, root: str) -> DataFrame:
     return an.clan_weekly_donations(_wh(spark, root).stg_clan_members)
 
