@@ -65,9 +65,11 @@ FACTS = ["fct_battles", "fct_cards_usage", "fct_player_card_holdings", "fct_play
 class Warehouse:
     """Landing, staging and mart DataFrames of one game-data warehouse."""
 
-    def __init__(self, spark: SparkSession, landing: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, landing: dict[str, DataFrame], truncate: bool = False):
+        """``truncate`` cuts staging text to the warehouse column widths (strings are kept whole by default)."""
         self.spark = spark
         self.landing = landing
+        self.truncate = truncate
 
     @classmethod
     def from_documents(cls, spark: SparkSession, documents: dict[str, DataFrame]) -> "Warehouse":
@@ -94,43 +96,43 @@ class Warehouse:
     # Staging -------------------------------------------------------------
     @cached_property
     def stg_players(self) -> DataFrame:
-        return st.stg_players(self.landing["landing_players"])
+        return st.stg_players(self.landing["landing_players"], self.truncate)
 
     @cached_property
     def stg_clans(self) -> DataFrame:
-        return st.stg_clans(self.landing["landing_clans"])
+        return st.stg_clans(self.landing["landing_clans"], self.truncate)
 
     @cached_property
     def stg_clan_members(self) -> DataFrame:
-        return st.stg_clan_members(self.landing["landing_members"])
+        return st.stg_clan_members(self.landing["landing_members"], self.truncate)
 
     @cached_property
     def stg_cards(self) -> DataFrame:
-        return st.stg_cards(self.landing["landing_cards"])
+        return st.stg_cards(self.landing["landing_cards"], self.truncate)
 
     @cached_property
     def stg_support_cards(self) -> DataFrame:
-        return st.stg_support_cards(self.landing["landing_support_cards"])
+        return st.stg_support_cards(self.landing["landing_support_cards"], self.truncate)
 
     @cached_property
     def stg_player_cards(self) -> DataFrame:
-        return st.stg_player_cards(self.landing["landing_player_cards"])
+        return st.stg_player_cards(self.landing["landing_player_cards"], self.truncate)
 
     @cached_property
     def stg_player_support_card(self) -> DataFrame:
-        return st.stg_player_support_card(self.landing["landing_player_support_card"])
+        return st.stg_player_support_card(self.landing["landing_player_support_card"], self.truncate)
 
     @cached_property
     def stg_battle_info(self) -> DataFrame:
-        return st.stg_battle_info(self.landing["landing_battle_info"])
+        return st.stg_battle_info(self.landing["landing_battle_info"], self.truncate)
 
     @cached_property
     def stg_player_cards_battle_log(self) -> DataFrame:
-        return st.stg_player_cards_battle_log(self.landing["landing_player_cards_battle_log"])
+        return st.stg_player_cards_battle_log(self.landing["landing_player_cards_battle_log"], self.truncate)
 
     @cached_property
     def stg_opp_cards_battle_log(self) -> DataFrame:
-        return st.stg_opp_cards_battle_log(self.landing["landing_opp_cards_battle_log"])
+        return st.stg_opp_cards_battle_log(self.landing["landing_opp_cards_battle_log"], self.truncate)
 
     # Marts ---------------------------------------------------------------
     @cached_property
@@ -159,6 +161,8 @@ class Warehouse:
 
     @cached_property
     def fct_cards_usage(self) -> DataFrame:
+        if self.truncate:
+            return mt.fct_cards_usage(self.stg_player_cards_battle_log, self.stg_opp_cards_battle_log)
         return mt.fct_cards_usage_from_landing(
             self.landing["landing_player_cards_battle_log"],
             self.landing["landing_opp_cards_battle_log"],
