@@ -248,6 +248,27 @@ def clan_weekly_donations(stg_clan_members: DataFrame) -> DataFrame:
     )
 
 
+def clan_activity_report(stg_clan_members: DataFrame, fct_player_daily_stats: DataFrame) -> DataFrame:
+    """Per clan and ISO week: roster members seen, members who battled, and their battles.
+
+    Roster rows (non-null clan and member) are joined to the member's daily
+    stats of the same day; a player on two rosters that day counts for both
+    clans. ``battles`` sums the members' daily battle counts (nulls ignored).
+    """
+    roster = stg_clan_members.where(F.col("clan_tag").isNotNull() & F.col("member_tag").isNotNull()).select(
+        "clan_tag", "member_tag", "snapshot_date"
+    )
+    stats = fct_player_daily_stats.select(
+        F.col("player_tag").alias("member_tag"), "snapshot_date", "daily_battles_played"
+    )
+    joined = roster.join(stats, ["member_tag", "snapshot_date"], "left")
+    return joined.groupBy("clan_tag", cal.iso_week_start("snapshot_date").alias("week_start")).agg(
+        F.count_distinct("member_tag").alias("members"),
+        F.count_distinct(F.when(F.col("daily_battles_played") > 0, F.col("member_tag"))).alias("active_members"),
+        F.sum("daily_battles_played").cast("bigint").alias("battles"),
+    )
+
+
 def player_weekly_summary(fct_player_daily_stats: DataFrame) -> DataFrame:
     """Per player and ISO week: days observed, battles, wins, trophy change and closing trophies."""
     s = fct_player_daily_stats.where(F.col("player_tag").isNotNull())
@@ -449,3 +470,14 @@ SELECT *, play_rate - lag(play_rate) OVER (PARTITION BY game_mode_id, card_id OR
        win_rate - lag(win_rate) OVER (PARTITION BY game_mode_id, card_id ORDER BY week_start) AS win_rate_change
 FROM rates
 """
+
+CLAN_ACTIVITY_REPORT_SQL = """
+SELECT r.clan_tag, r.snapshot_date - CAST(isodow(r.snapshot_date) - 1 AS INTEGER) AS week_start,
+       count(DISTINCT r.member_tag) AS members,
+       count(DISTINCT CASE WHEN s.daily_battles_played > 0 THEN r.member_tag END) AS active_members,
+       CAST(sum(s.daily_battles_played) AS BIGINT) AS battles
+FROM stg_clan_members r
+LEFT JOIN fct_player_daily_stats s ON s.player_tag = r.member_tag AND s.snapshot_date = r.snapshot_date
+WHERE r.clan_tag IS NOT NULL AND r.member_tag IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -214,6 +214,12 @@ def card_meta_trend(spark: SparkSession, root: str) -> DataFrame:
     return an.card_meta_trend(w.player_card_usage, w.fct_battles)
 
 
+def clan_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly roster size, active members and battles per clan."""
+    w = _wh(spark, root)
+    return an.clan_activity_report(w.stg_clan_members, w.fct_player_daily_stats)
+
+
 def clan_weekly_donations(spark: SparkSession, root: str) -> DataFrame:
     return an.clan_weekly_donations(_wh(spark, root).stg_clan_members)
 

@@ -256,6 +256,7 @@ def _reference_steps() -> dict[str, tuple[str, list[str]]]:
         "player_weekly_summary": (a.PLAYER_WEEKLY_SUMMARY_SQL, ["fct_player_daily_stats"]),
         "card_upgrades": (a.CARD_UPGRADES_SQL, ["fct_player_card_holdings"]),
         "card_meta_trend": (a.CARD_META_TREND_SQL, ["fct_cards_usage", "fct_battles"]),
+        "clan_activity_report": (a.CLAN_ACTIVITY_REPORT_SQL, ["stg_clan_members", "fct_player_daily_stats"]),
         "check_unique": (j.CHECK_UNIQUE_SQL, ["stg_cards"]),
         "check_not_null": (j.CHECK_NOT_NULL_SQL, ["flatten_players"]),
         "check_accepted_values": (j.CHECK_ACCEPTED_VALUES_SQL, ["dim_cards"]),
