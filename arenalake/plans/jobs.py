@@ -843,3 +843,10 @@ SELECT battle_id, player_tag, battle_time,
        CAST(battle_time + INTERVAL 12 HOUR AS DATE) AS rounded_date
 FROM stg_battle_info WHERE battle_time IS NOT NULL
 """
+
+
+def player_rating_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Player ratings fitted to every decisive battle at once (Bradley-Terry, 20 rounds)."""
+    from arenalake.operators.ratings import player_rating_fit as fit
+
+    return fit(_wh(spark, root).fct_battles, rounds=20)

@@ -54,3 +54,24 @@ def test_outcome_model_scores_every_later_battle(spark, data_dir):
     assert out
     assert all(0.0 <= r.win_probability <= 1.0 for r in out)
     assert all(r.predicted_victory == (1 if r.win_probability > 0.5 else 0) for r in out)
+
+
+def test_rating_fit_matches_a_direct_computation(spark):
+    from arenalake.operators.ratings import fit_ratings
+
+    # made-up results: A beats B twice, B beats C, C beats A once, A beats C
+    games = [("A", "B"), ("A", "B"), ("B", "C"), ("C", "A"), ("A", "C")]
+    df = spark.createDataFrame(games, "winner string, loser string")
+    got = {r.player_tag: r.strength for r in fit_ratings(df, rounds=15).collect()}
+    r = {p: 1.0 for p in "ABC"}
+    wins = {p: sum(1 for w, _ in games if w == p) for p in "ABC"}
+    for _ in range(15):
+        den = {p: 0.0 for p in "ABC"}
+        for w, lo in games:
+            s = 1.0 / (r[w] + r[lo])
+            den[w] += s
+            den[lo] += s
+        r = {p: (wins[p] + 1) / (den[p] + 2.0 / (r[p] + 1)) for p in "ABC"}
+    assert got.keys() == r.keys()
+    assert all(abs(got[p] - r[p]) < 1e-9 for p in r)
+    assert got["A"] > got["B"] and got["A"] > got["C"]
