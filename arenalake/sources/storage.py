@@ -4,11 +4,13 @@ Jobs that write (landing, marts, run markers, streaming state) take a root
 folder. When a caller has none, :func:`new_folder` makes a fresh one under the
 shared folder the session names in ``spark.checkpoint.dir``, never a
 machine-local temporary folder, so every executor and a restarted driver see
-the same files.
+the same files. Only a session that runs on this machine alone may leave the
+setting out; it gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -18,6 +20,9 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="arenalake-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder every executor can reach"
