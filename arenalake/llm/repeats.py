@@ -32,7 +32,7 @@ LENGTH = 200
 _GRAM = 8
 _PREFIX = 8  # bytes of the surroundings' hash before each suffix, by which suffixes are dealt out in ranges
 # Suffixes that a task gathers before it sends them as sorted runs.
-_RUN_SUFFIXES = 200_000
+_RUN_SUFFIXES = 100_000
 
 _ENTRY = np.dtype([("shared", "<u2"), ("rest", "<u2"), ("left", "<u2"), ("again", "u1"), ("key", "<u8")])
 
