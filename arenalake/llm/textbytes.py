@@ -8,6 +8,7 @@ hashing all words, lines or windows of a chunk takes a few array operations.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,9 @@ import pyarrow as pa
 
 # Texts per chunk are added up to this many bytes; the arrays of a chunk take
 # about 40 times as much. A longer text is a chunk of its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
+# Texts of a batch that are copied out of it at once.
+_SLICE_ROWS = 512
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -126,7 +129,8 @@ class Chunk:
 def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Cut a column of texts into chunks; null counts as the empty text."""
     first, held, size = 0, [], 0
-    for value in texts.cast(pa.large_binary()).to_pylist():
+    slices = (texts.slice(at, _SLICE_ROWS).cast(pa.large_binary()) for at in range(0, len(texts), _SLICE_ROWS))
+    for value in itertools.chain.from_iterable(part.to_pylist() for part in slices):
         value = value or b""
         if held and size + len(value) > limit:
             yield Chunk(first, held)
