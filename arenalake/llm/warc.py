@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 # Equal payloads shorter than this are stored each time.
 MIN_SHARED_BYTES = 100
 RANGE_BYTES = 16 << 20
+# Beyond this many ranges, tasks read several.
+MAX_READ_TASKS = 50_000
 
 _READ_BYTES = 1 << 18
 _MAGIC = b"\x1f\x8b\x08"
@@ -209,4 +211,6 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES)
         if held:
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*held, strict=True), kinds, strict=True)], names=names)
 
-    return ranges.repartition("name", "start").mapInArrow(read, RECORDS)
+    # Spark would merge these few small rows into one task if their number of partitions were left to it.
+    tasks = min(max(ranges.count(), 1), MAX_READ_TASKS)
+    return ranges.repartition(tasks, "name", "start").mapInArrow(read, RECORDS)
