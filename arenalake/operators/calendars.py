@@ -1,10 +1,7 @@
 """Calendar jobs: date attributes, relative periods and 52/53-week retail fiscal years.
 
-All of them enrich a table of dates with built-in expressions. The fiscal
-calendar works from the dates' own years: each year's closing month is
-generated with ``sequence`` (at most 31 rows per year), the year end is the
-week ending nearest the month end, and years are chained by an equi-join on
-the previous year's number, so no step needs a global sort.
+All of them enrich a table of dates with built-in expressions alone: no joins,
+windows or sorts.
 """
 
 from __future__ import annotations
@@ -13,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalake.functions import calendar as cal
-from arenalake.operators.joins import broadcast_if_small
 
 
 def calendar_attributes(df: DataFrame, date_col: str = "date_day") -> DataFrame:
@@ -59,48 +55,14 @@ def _week_start_on(d: Column, week_start_day: int) -> Column:
     return F.date_sub(d, F.pmod(cal.iso_day_of_week(d) - F.lit(week_start_day), F.lit(7)))
 
 
-def fiscal_year_ranges(
-    dates: DataFrame,
-    date_col: str = "date_day",
-    year_end_month: int = 12,
-    week_start_day: int = 1,
-    shift_year: int = 1,
-) -> DataFrame:
-    """Start and end of each 52/53-week fiscal year around the given dates.
+def _fiscal_year_end(year: Column, year_end_month: int, week_start_day: int) -> Column:
+    """Last day of the fiscal year that closes in a calendar year.
 
-    A fiscal year ends on the last day of the week (weeks start on ISO weekday
-    ``week_start_day``) that starts in the closing month and ends nearest that
-    month's last day. It starts the day after the previous year's end, so the
-    earliest year, which has no predecessor, is left out. The year number is
-    the calendar year of its closing month minus ``shift_year``.
+    The week that ends nearest the closing month's last day is the one that
+    holds the day three days before it.
     """
-    years = (
-        dates.select(F.year(F.col(date_col)).alias("y"))
-        .distinct()
-        .select(F.explode(F.array(F.col("y") - 1, F.col("y"), F.col("y") + 1)).alias("y"))
-        .distinct()
-    )
-    month_first = F.make_date(F.col("y"), F.lit(year_end_month), F.lit(1))
-    closing_days = years.select(
-        "y",
-        F.last_day(month_first).alias("month_end"),
-        F.explode(F.sequence(month_first, F.last_day(month_first))).alias("d"),
-    )
-    week_ends = closing_days.where(cal.iso_day_of_week("d") == week_start_day).select(
-        (F.col("y") - shift_year).alias("fiscal_year_number"),
-        F.date_add("d", 6).alias("week_end"),
-        F.abs(F.datediff(F.date_add("d", 6), "month_end")).alias("distance"),
-    )
-    ends = week_ends.groupBy("fiscal_year_number").agg(
-        F.min_by("week_end", "distance").alias("fiscal_year_end_date")
-    )
-    prev = ends.select(
-        (F.col("fiscal_year_number") + 1).alias("fiscal_year_number"),
-        F.date_add("fiscal_year_end_date", 1).alias("fiscal_year_start_date"),
-    )
-    return ends.join(prev, "fiscal_year_number").select(
-        "fiscal_year_number", "fiscal_year_start_date", "fiscal_year_end_date"
-    )
+    month_end = F.last_day(F.make_date(year, F.lit(year_end_month), F.lit(1)))
+    return F.date_add(_week_start_on(F.date_sub(month_end, 3), week_start_day), 6)
 
 
 def fiscal_year_dates(
@@ -112,28 +74,28 @@ def fiscal_year_dates(
 ) -> DataFrame:
     """Each date with its fiscal year, the year's bounds, its week and the week number in the year.
 
-    The year table has one row per fiscal year; it is joined by range behind a
-    size check. Week numbers are arithmetic on the week start (the year starts
-    on a week start), so no window is needed.
+    A year ends with the week that ends nearest the closing month's last day
+    and is numbered by the calendar year of that month minus ``shift_year``.
+    Every date that is not null comes back once.
     """
-    ranges = broadcast_if_small(
-        fiscal_year_ranges(dates, date_col, year_end_month, week_start_day, shift_year)
-    )
-    d = F.col(date_col)
+    d = F.col("date_day")
+
+    def end(year: Column) -> Column:
+        return _fiscal_year_end(year, year_end_month, week_start_day)
+
+    closing = F.year(d) + F.when(d > end(F.year(d)), 1).when(d <= end(F.year(d) - 1), -1).otherwise(0)
     week_start = _week_start_on(d, week_start_day)
-    joined = dates.join(
-        ranges, (d >= F.col("fiscal_year_start_date")) & (d <= F.col("fiscal_year_end_date"))
-    )
-    return joined.select(
-        d.alias("date_day"),
-        "fiscal_year_number",
-        "fiscal_year_start_date",
-        "fiscal_year_end_date",
+    placed = dates.select(F.col(date_col).alias("date_day")).where(d.isNotNull()).withColumn("closing", closing)
+    return placed.select(
+        "date_day",
+        (F.col("closing") - shift_year).alias("fiscal_year_number"),
+        F.date_add(end(F.col("closing") - 1), 1).alias("fiscal_year_start_date"),
+        end(F.col("closing")).alias("fiscal_year_end_date"),
         week_start.alias("week_start_date"),
         F.date_add(week_start, 6).alias("week_end_date"),
-        (F.floor(F.datediff(week_start, F.col("fiscal_year_start_date")) / 7) + 1)
-        .cast("int")
-        .alias("fiscal_week_of_year"),
+    ).withColumn(
+        "fiscal_week_of_year",
+        (F.datediff("week_start_date", "fiscal_year_start_date") / 7 + 1).cast("int"),
     )
 
 
@@ -144,28 +106,21 @@ def fiscal_periods(
     week_start_day: int = 1,
     shift_year: int = 1,
 ) -> DataFrame:
-    """4-5-4 fiscal periods and quarters; week 53 joins period 12."""
-    fy = fiscal_year_dates(dates, date_col, year_end_month, week_start_day, shift_year)
+    """Fiscal quarters of 13 weeks in periods of 4, 5 and 4 weeks; week 53 is the last period's fifth."""
+    years = fiscal_year_dates(dates, date_col, year_end_month, week_start_day, shift_year)
     week = F.col("fiscal_week_of_year")
-    w13 = F.pmod(week - 1, F.lit(13))
-    quarter = F.least(F.floor((week - 1) / 13), F.lit(3)).cast("int")
-    period_of_quarter = (
-        F.when(week == 53, F.lit(3))
-        .when(w13 <= 3, F.lit(1))
-        .when(w13 <= 8, F.lit(2))
-        .otherwise(F.lit(3))
-    )
-    first_week_of_period = quarter * 13 + F.when(period_of_quarter == 1, F.lit(1)).when(
-        period_of_quarter == 2, F.lit(5)
-    ).otherwise(F.lit(10))
-    return fy.select(
+    quarters_before = F.least(F.floor((week - 1) / 13), F.lit(3)).cast("int")
+    week_of_quarter = week - 13 * quarters_before
+    period = F.when(week_of_quarter <= 4, 1).when(week_of_quarter <= 4 + 5, 2).otherwise(3)
+    weeks_before = F.when(period == 1, 0).when(period == 2, 4).otherwise(4 + 5)
+    return years.select(
         "date_day",
         "fiscal_year_number",
         "week_start_date",
         "week_end_date",
         "fiscal_week_of_year",
-        (week - first_week_of_period + 1).cast("int").alias("fiscal_week_of_period"),
-        (quarter * 3 + period_of_quarter).cast("int").alias("fiscal_period_number"),
-        (quarter + 1).alias("fiscal_quarter_number"),
-        period_of_quarter.cast("int").alias("fiscal_period_of_quarter"),
+        (week_of_quarter - weeks_before).alias("fiscal_week_of_period"),
+        (3 * quarters_before + period).alias("fiscal_period_number"),
+        (quarters_before + 1).alias("fiscal_quarter_number"),
+        period.alias("fiscal_period_of_quarter"),
     )

@@ -15,32 +15,7 @@ from pyspark.sql import functions as F
 from arenalake.functions.columns import parse_battle_time, round_half_even_int, whole_number
 from arenalake.operators.dedup import deduplicate, first_by_packed_order
 
-# Column widths of the relational warehouse the staging layer was first written
-# for, in characters. With ``truncate=True`` text is cut to them (and keys built
-# from cut text change); by default strings are kept whole.
-TEXT_WIDTHS = {
-    "stg_players": {"player_tag": 10, "clan_tag": 15, "fav_card_id": 50, "player_name": 15},
-    "stg_clans": {"clan_tag": 10, "clan_name": 10, "clan_type": 11, "location_name": 50},
-    "stg_clan_members": {"clan_tag": 10, "member_tag": 10, "member_role": 25},
-    "stg_cards": {"card_name": 50, "card_rarity": 9},
-    "stg_support_cards": {"support_name": 50, "support_rarity": 9},
-    "stg_player_cards": {"player_tag": 10},
-    "stg_player_support_card": {"player_tag": 10},
-    "stg_battle_info": {"battle_id": 64, "game_mode_name": 50, "player_tag": 9, "opp_tag": 9},
-    "stg_player_cards_battle_log": {"battle_id": 64, "battle_player_tag": 10},
-    "stg_opp_cards_battle_log": {"battle_id": 64, "battle_opp_tag": 10},
-}
-
-
-def cut_to_widths(df: DataFrame, table: str, truncate: bool) -> DataFrame:
-    """Cut text columns to the table's widths when ``truncate`` is set; otherwise unchanged."""
-    if not truncate:
-        return df
-    widths = TEXT_WIDTHS[table]
-    return df.withColumns({c: F.substring(F.col(c), 1, n) for c, n in widths.items()})
-
-
-def stg_players(landing_players: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_players(landing_players: DataFrame) -> DataFrame:
     """One typed player snapshot per tag and landing day, clan tag and favourite card pulled out."""
     typed = landing_players.select(
         F.col("tag").alias("player_tag"),
@@ -56,10 +31,10 @@ def stg_players(landing_players: DataFrame, truncate: bool = False) -> DataFrame
         F.col("warDayWins").alias("player_war_day_wins"),
         "snapshot_date",
     )
-    return deduplicate(cut_to_widths(typed, "stg_players", truncate), ["player_tag", "snapshot_date"])
+    return deduplicate(typed, ["player_tag", "snapshot_date"])
 
 
-def stg_clans(landing_clans: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_clans(landing_clans: DataFrame) -> DataFrame:
     """One typed clan snapshot per tag and landing day, location id and name pulled out."""
     typed = landing_clans.select(
         F.col("tag").alias("clan_tag"),
@@ -73,10 +48,10 @@ def stg_clans(landing_clans: DataFrame, truncate: bool = False) -> DataFrame:
         F.get_json_object("location", "$.name").alias("location_name"),
         "snapshot_date",
     )
-    return deduplicate(cut_to_widths(typed, "stg_clans", truncate), ["clan_tag", "snapshot_date"])
+    return deduplicate(typed, ["clan_tag", "snapshot_date"])
 
 
-def stg_clan_members(landing_members: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_clan_members(landing_members: DataFrame) -> DataFrame:
     """Roster entries, one per clan, member and landing day, without member names."""
     typed = landing_members.select(
         "clan_tag",
@@ -92,7 +67,7 @@ def stg_clan_members(landing_members: DataFrame, truncate: bool = False) -> Data
         "snapshot_date",
     )
     return deduplicate(
-        cut_to_widths(typed, "stg_clan_members", truncate), ["clan_tag", "member_tag", "snapshot_date"]
+        typed, ["clan_tag", "member_tag", "snapshot_date"]
     )
 
 
@@ -107,18 +82,18 @@ def _catalog_cards(landing: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def stg_cards(landing_cards: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_cards(landing_cards: DataFrame) -> DataFrame:
     """Typed standard cards; missing cost and evolution level become 0. Not deduplicated."""
-    return cut_to_widths(_catalog_cards(landing_cards, "card"), "stg_cards", truncate)
+    return _catalog_cards(landing_cards, "card")
 
 
-def stg_support_cards(landing_support_cards: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_support_cards(landing_support_cards: DataFrame) -> DataFrame:
     """Typed support cards, one per id; missing cost and evolution level become 0."""
-    typed = cut_to_widths(_catalog_cards(landing_support_cards, "support"), "stg_support_cards", truncate)
+    typed = _catalog_cards(landing_support_cards, "support")
     return deduplicate(typed, ["support_id"])
 
 
-def stg_player_cards(landing_player_cards: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_player_cards(landing_player_cards: DataFrame) -> DataFrame:
     """Deck cards held per player and landing day; missing evolution level becomes 0."""
     typed = landing_player_cards.select(
         "player_tag",
@@ -130,11 +105,10 @@ def stg_player_cards(landing_player_cards: DataFrame, truncate: bool = False) ->
         "day",
         "snapshot_date",
     )
-    typed = cut_to_widths(typed, "stg_player_cards", truncate)
     return deduplicate(typed, ["player_tag", "player_card_id", "snapshot_date"])
 
 
-def stg_player_support_card(landing_player_support: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_player_support_card(landing_player_support: DataFrame) -> DataFrame:
     """The support card equipped per player and landing day."""
     typed = landing_player_support.select(
         "player_tag",
@@ -145,7 +119,6 @@ def stg_player_support_card(landing_player_support: DataFrame, truncate: bool =
         "day",
         "snapshot_date",
     )
-    typed = cut_to_widths(typed, "stg_player_support_card", truncate)
     return deduplicate(typed, ["player_tag", "player_support_id", "snapshot_date"])
 
 
@@ -182,17 +155,17 @@ def battle_info_order():
     return [F.col("snapshot_date").asc_nulls_last()]
 
 
-def stg_battle_info(landing_battle_info: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_battle_info(landing_battle_info: DataFrame) -> DataFrame:
     """One typed row per battle and log owner over all days, from the earliest landing day.
 
     Battles reappear in the logs of following days and in the opponent's log;
     deduplicating over all history (not per day) keeps exactly one.
     """
-    typed = cut_to_widths(battle_info_columns(landing_battle_info), "stg_battle_info", truncate)
+    typed = battle_info_columns(landing_battle_info)
     return deduplicate(typed, ["battle_id", "player_tag"], battle_info_order())
 
 
-def stg_player_cards_battle_log(landing_team_cards: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_player_cards_battle_log(landing_team_cards: DataFrame) -> DataFrame:
     """Cards of each team-side player per battle, earliest landing day kept, then the lowest level."""
     typed = landing_team_cards.select(
         "battle_id",
@@ -201,7 +174,6 @@ def stg_player_cards_battle_log(landing_team_cards: DataFrame, truncate: bool =
         F.col("card_level").alias("battle_player_card_level"),
         "snapshot_date",
     )
-    typed = cut_to_widths(typed, "stg_player_cards_battle_log", truncate)
     kept = first_by_packed_order(
         typed,
         ["battle_id", "battle_player_tag", "battle_player_card_id"],
@@ -210,7 +182,7 @@ def stg_player_cards_battle_log(landing_team_cards: DataFrame, truncate: bool =
     return kept.select(*typed.columns)
 
 
-def stg_opp_cards_battle_log(landing_opp_cards: DataFrame, truncate: bool = False) -> DataFrame:
+def stg_opp_cards_battle_log(landing_opp_cards: DataFrame) -> DataFrame:
     """Cards of each opposing player per battle, earliest landing day kept, then the lowest level."""
     typed = landing_opp_cards.select(
         "battle_id",
@@ -219,7 +191,6 @@ def stg_opp_cards_battle_log(landing_opp_cards: DataFrame, truncate: bool = Fals
         F.col("card_level").alias("battle_opp_card_level"),
         "snapshot_date",
     )
-    typed = cut_to_widths(typed, "stg_opp_cards_battle_log", truncate)
     kept = first_by_packed_order(
         typed,
         ["battle_id", "battle_opp_tag", "battle_opp_card_id"],

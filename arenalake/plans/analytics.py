@@ -17,9 +17,9 @@ from arenalake.operators.joins import broadcast_if_small
 
 
 def _percent_1dp(wins, games):
-    """wins / games * 100 rounded half away from zero to one decimal, in exact decimal."""
-    pct = F.round(wins.cast("decimal(38,0)") * F.lit(100) / games.cast("decimal(38,0)"), 1)
-    return pct.cast("decimal(4,1)")
+    """wins / games * 100 rounded half away from zero to one decimal, in whole numbers until the last step."""
+    tenths = F.call_function("div", wins * 2000 + games, games * 2)
+    return (tenths.cast("decimal(5,0)") / 10).cast("decimal(4,1)")
 
 
 def _win_rate_by_card_name(per_card: DataFrame, dim_cards: DataFrame, more_than: int) -> DataFrame:
@@ -184,12 +184,12 @@ def card_meta_trend(player_card_usage: DataFrame, fct_battles: DataFrame) -> Dat
 
     Per game mode, ISO week (Monday start, from the battle time) and card: games
     on the log owner's side, wins, the mode's battle rows that week, play rate
-    (games per battle row), win rate, and both rates' change from the card's
-    previous week in that mode (whatever the gap). Battles without a time are
-    left out; battles without a mode form their own group. Every step is a partial aggregate or a window bounded by weeks.
+    (games per battle row), win rate, and both rates' change from the week
+    before. A card that was not played in a week has a play rate of 0 and no win
+    rate; it has a row for the first such week, which shows the drop. There is no
+    change from a week in which the mode had no battles. Battles without a time
+    are left out; battles without a mode form their own group.
     """
-    from pyspark.sql import Window
-
     battles = fct_battles.where(F.col("battle_time").isNotNull()).select(
         "battle_id",
         "player_tag",
@@ -198,34 +198,45 @@ def card_meta_trend(player_card_usage: DataFrame, fct_battles: DataFrame) -> Dat
         cal.iso_week_start(F.to_date("battle_time")).alias("week_start"),
     )
     per_mode = battles.groupBy("game_mode_id", "week_start").agg(F.count(F.lit(1)).alias("battles"))
-    usage = player_card_usage.select("battle_id", "player_tag", "card_id")
+    modes = _with_week_before(per_mode, ["game_mode_id"], ["battles"]).where("battles > 0")
     per_card = (
-        usage.join(battles, ["battle_id", "player_tag"])
+        player_card_usage.select("battle_id", "player_tag", "card_id")
+        .join(battles, ["battle_id", "player_tag"])
         .groupBy("game_mode_id", "week_start", "card_id")
         .agg(F.count(F.lit(1)).alias("games"), F.sum("is_victory").cast("bigint").alias("wins"))
     )
-    mode = per_mode.select(F.col("game_mode_id").alias("__mode"), F.col("week_start").alias("__week"), "battles")
-    joined = per_card.join(
-        mode,
-        F.col("game_mode_id").eqNullSafe(F.col("__mode")) & (F.col("week_start") == F.col("__week")),
+    cards = _with_week_before(per_card, ["game_mode_id", "card_id"], ["games", "wins"])
+    modes = modes.withColumnsRenamed({"game_mode_id": "__mode", "week_start": "__week"})
+    joined = cards.join(
+        modes, F.col("game_mode_id").eqNullSafe(F.col("__mode")) & (F.col("week_start") == F.col("__week"))
     )
-    rates = joined.select(
+    play_rate, win_rate = F.col("games") / F.col("battles"), F.try_divide("wins", "games")
+    return joined.select(
         "game_mode_id",
         "week_start",
         "card_id",
         "games",
         "wins",
         "battles",
-        (F.col("games") / F.col("battles")).alias("play_rate"),
-        (F.col("wins") / F.col("games")).alias("win_rate"),
+        play_rate.alias("play_rate"),
+        win_rate.alias("win_rate"),
+        (play_rate - F.try_divide("games_before", "battles_before")).alias("play_rate_change"),
+        (win_rate - F.try_divide("wins_before", "games_before")).alias("win_rate_change"),
     )
-    w = Window.partitionBy("game_mode_id", "card_id").orderBy("week_start")
-    return rates.withColumns(
-        {
-            "play_rate_change": F.col("play_rate") - F.lag("play_rate", 1).over(w),
-            "win_rate_change": F.col("win_rate") - F.lag("win_rate", 1).over(w),
-        }
+
+
+def _with_week_before(weekly: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    """Weekly counts beside those of the week before (``_before``), 0 where there is no row.
+
+    Every row also counts as the week before of the next one, so one aggregate does.
+    """
+    none = [F.lit(0).cast("bigint").alias(c) for c in counts]
+    now = weekly.select(*keys, "week_start", *counts, *(F.lit(0).cast("bigint").alias(f"{c}_before") for c in counts))
+    later = weekly.select(
+        *keys, F.date_add("week_start", 7).alias("week_start"), *none, *(F.col(c).alias(f"{c}_before") for c in counts)
     )
+    sums = [F.sum(c).cast("bigint").alias(c) for c in [*counts, *(f"{c}_before" for c in counts)]]
+    return now.union(later).groupBy(*keys, "week_start").agg(*sums)
 
 
 def clan_weekly_donations(stg_clan_members: DataFrame) -> DataFrame:
@@ -352,22 +363,6 @@ def approx_trophy_quantiles(stg_players: DataFrame, accuracy: int = 10_000) -> D
 # Reference SQL (DuckDB dialect) stating what the analytic queries return. --------
 # Each reads the mart steps of the same names.
 
-CARD_WIN_RATE_SQL = """
-SELECT c.card_name, c.card_elixir_cost, count(*) AS total_games,
-       CAST(round(CAST(sum(b.is_victory) AS DECIMAL(38, 6)) * 100 / count(*), 1) AS DECIMAL(4, 1)) AS win_rate_pct
-FROM fct_cards_usage u
-JOIN fct_battles b ON u.battle_id = b.battle_id
-JOIN dim_cards c ON u.card_id = c.card_id
-WHERE u.played_by = 'Player'
-GROUP BY 1, 2
-HAVING count(*) > 5
-ORDER BY win_rate_pct DESC NULLS LAST, card_name NULLS FIRST, card_elixir_cost NULLS FIRST
-"""
-
-CARD_WIN_RATE_PER_SIDE_SQL = CARD_WIN_RATE_SQL.replace(
-    "ON u.battle_id = b.battle_id", "ON u.battle_id = b.battle_id AND u.player_tag = b.player_tag"
-)
-
 CARD_WIN_RATE_BY_MODE_SQL = """
 SELECT b.game_mode_id, u.card_id, count(*) AS games, CAST(sum(b.is_victory) AS BIGINT) AS wins,
        sum(b.is_victory) / count(*) AS win_rate
@@ -403,14 +398,6 @@ GROUP BY 1, 2
 HAVING count(*) >= 50
 """
 
-DAILY_LEADERBOARD_SQL = """
-SELECT p.player_name, f.total_trophies, f.daily_wins, f.daily_trophy_change
-FROM fct_player_daily_stats f
-JOIN dim_players p ON f.player_tag = p.player_tag
-WHERE f.snapshot_date = (SELECT max(snapshot_date) FROM fct_player_daily_stats)
-ORDER BY f.total_trophies DESC NULLS LAST, p.player_name NULLS FIRST
-"""
-
 CLAN_WEEKLY_DONATIONS_SQL = """
 WITH m AS (
     SELECT clan_tag, member_tag, snapshot_date,
@@ -460,15 +447,23 @@ WITH b AS (
     FROM fct_cards_usage u JOIN b ON u.battle_id = b.battle_id AND u.player_tag = b.player_tag
     WHERE u.played_by = 'Player'
     GROUP BY 1, 2, 3
+), weeks AS (
+    SELECT game_mode_id, week_start, card_id FROM per_card
+    UNION SELECT game_mode_id, week_start + 7, card_id FROM per_card
 ), rates AS (
-    SELECT c.game_mode_id, c.week_start, c.card_id, c.games, c.wins, m.battles,
-           c.games / m.battles AS play_rate, c.wins / c.games AS win_rate
-    FROM per_card c JOIN per_mode m
-      ON c.game_mode_id IS NOT DISTINCT FROM m.game_mode_id AND c.week_start = m.week_start
+    SELECT w.game_mode_id, w.week_start, w.card_id, coalesce(c.games, 0) AS games, coalesce(c.wins, 0) AS wins, m.battles,
+           coalesce(c.games, 0) / m.battles AS play_rate, c.wins / c.games AS win_rate
+    FROM weeks w
+    JOIN per_mode m ON w.game_mode_id IS NOT DISTINCT FROM m.game_mode_id AND w.week_start = m.week_start
+    LEFT JOIN per_card c ON w.game_mode_id IS NOT DISTINCT FROM c.game_mode_id
+      AND w.week_start = c.week_start AND w.card_id = c.card_id
 )
-SELECT *, play_rate - lag(play_rate) OVER (PARTITION BY game_mode_id, card_id ORDER BY week_start) AS play_rate_change,
-       win_rate - lag(win_rate) OVER (PARTITION BY game_mode_id, card_id ORDER BY week_start) AS win_rate_change
-FROM rates
+SELECT r.*, r.play_rate - coalesce(c.games, 0) / m.battles AS play_rate_change,
+       r.win_rate - c.wins / c.games AS win_rate_change
+FROM rates r
+LEFT JOIN per_mode m ON r.game_mode_id IS NOT DISTINCT FROM m.game_mode_id AND r.week_start = m.week_start + 7
+LEFT JOIN per_card c ON r.game_mode_id IS NOT DISTINCT FROM c.game_mode_id
+  AND r.week_start = c.week_start + 7 AND r.card_id = c.card_id
 """
 
 CLAN_ACTIVITY_REPORT_SQL = """

@@ -596,16 +596,15 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, root: str, as_of: dt.date | None = None, lake: str | None = None) -> DataFrame:
-    """Run the latest landing day (or ``as_of``) on a warehouse holding all earlier days."""
+    """Run the latest landing day (or ``as_of``) on a warehouse; earlier days that it lacks are loaded first."""
     lake = lake or new_folder(spark, "warehouse")
     day = as_of or _latest_landing_day(spark, root)
     payloads = _payloads(spark, root)
     docs = runs.declared_documents(payloads)
-    earlier = {
-        k: (v.where(F.make_date("year", "month", "day") < F.lit(day)) if k != "catalog" else v)
-        for k, v in docs.items()
-    }
-    runs.load_landing_tables(spark, lake, earlier)
+    before = docs["players"].select(F.make_date("year", "month", "day").alias("d")).where(F.col("d") < F.lit(day))
+    missing = {r.d for r in before.distinct().collect()} - runs.landed_days(spark, lake)
+    if missing:
+        runs.load_landing_tables(spark, lake, docs, missing)
     return runs.daily_run(
         spark, lake, day, payloads, read_table(spark, root, "clan_rankings"), _watch_list(spark, root)
     )
@@ -846,7 +845,7 @@ FROM stg_battle_info WHERE battle_time IS NOT NULL
 
 
 def player_rating_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Player ratings fitted to every decisive battle at once (Bradley-Terry, 20 rounds)."""
+    """Player ratings fitted to every decisive battle at once (Bradley-Terry)."""
     from arenalake.operators.ratings import player_rating_fit as fit
 
-    return fit(_wh(spark, root).fct_battles, rounds=20)
+    return fit(_wh(spark, root).stg_battle_info)

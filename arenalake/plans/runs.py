@@ -23,7 +23,6 @@ import time
 import uuid
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,28 +86,19 @@ def load_landing_tables(
 ) -> DataFrame:
     """Flatten the documents of ``days`` (all when None) and store the ten landing tables.
 
-    The eight dated tables replace only the loaded days; the two catalog tables
-    are replaced whole. The documents of the loaded days are persisted while
-    they fan out into the ten tables, so each is scanned and parsed once (a
-    lost block is recomputed from its lineage). Returns the stored row counts
-    per table and day.
+    The eight dated tables replace only the loaded days, which are emptied where
+    they have no rows any more; the two catalog tables are replaced whole. Each
+    table scans only the fields it needs. Returns the stored row counts per table
+    and day.
     """
     days = sorted(set(days)) if days is not None else None
-    dated = {
-        k: (v.where(day_filter(days)) if k != "catalog" else v).persist(StorageLevel.MEMORY_AND_DISK)
-        for k, v in documents.items()
-    }
-    try:
-        flat = Warehouse.from_documents(spark, dated).landing
-        for name, df in flat.items():
-            path = f"{root}/landing/{name}"
-            if name in CATALOG_LANDING:
-                write_whole_landing(df, path)
-            else:
-                write_dated_landing(df, path)
-    finally:
-        for df in dated.values():
-            df.unpersist()
+    dated = {k: (v.where(day_filter(days)) if k != "catalog" else v) for k, v in documents.items()}
+    for name, df in Warehouse.from_documents(spark, dated).landing.items():
+        path = f"{root}/landing/{name}"
+        if name in CATALOG_LANDING:
+            write_whole_landing(df, path)
+        else:
+            write_dated_landing(df, path, days)
     return landing_row_counts(spark, root)
 
 
@@ -200,15 +190,14 @@ def _mark_done(spark: SparkSession, root: str, as_of: dt.date, stage: str) -> No
     ).parquet(_marker_path(root, as_of, stage))
 
 
-def _api_tag(c):
-    """The tag as the API resolves it: leading '#' removed, upper case."""
-    return F.upper(F.regexp_replace(c, r"^#+", ""))
-
-
-def _fetched(docs: DataFrame, tag_col: str, manifest: DataFrame, kind: str) -> DataFrame:
-    """The documents the manifest asks for, matched on the tag as the API resolves it."""
-    wanted = manifest.where(F.col("kind") == kind).select(_api_tag(F.col("tag")).alias("__api_tag"))
-    return docs.join(wanted.distinct(), _api_tag(F.col(tag_col)) == F.col("__api_tag"), "left_semi")
+def landed_days(spark: SparkSession, root: str) -> set[dt.date]:
+    """The landing days that any stored landing table has rows of."""
+    found: set[dt.date] = set()
+    for name in LANDING_TABLES:
+        stored = None if name in CATALOG_LANDING else read_parquet_or_none(spark, f"{root}/landing/{name}")
+        if stored is not None:
+            found |= {r[0] for r in stored.select(F.col("snapshot_date").cast("date")).distinct().collect()}
+    return found
 
 
 def daily_run(
@@ -225,7 +214,8 @@ def daily_run(
 
     ``payloads`` are the documents fetched for the day, keyed 'players',
     'clans', 'battle_logs', 'catalog'. Stages run in order (discover, land,
-    load, build, check); each writes its output and then a marker, and a stage
+    load, build, check); every payload of the day is landed, whether the manifest
+    asks for it or not. Each stage writes its output and then a marker, and a stage
     with a marker is skipped, so a run stopped anywhere and started again
     finishes the remaining stages, and a finished day runs as a no-op.
     ``stop_after`` ends the run after the named stage (used to resume in parts).
@@ -240,15 +230,14 @@ def daily_run(
             manifest = fetch_manifest(entities, as_of)
             manifest.write.mode("overwrite").parquet(f"{root}/runs/{as_of.isoformat()}/manifest")
         elif stage == "land":
-            due = spark.read.parquet(f"{root}/runs/{as_of.isoformat()}/manifest")
             docs = declared_documents(payloads)
             land_raw_documents(
                 spark,
                 root,
                 {
-                    "player": _fetched(docs["players"], "tag", due, "player"),
-                    "battle_log": _fetched(docs["battle_logs"], "file_tag", due, "player"),
-                    "clan": _fetched(docs["clans"], "tag", due, "clan"),
+                    "player": docs["players"],
+                    "battle_log": docs["battle_logs"],
+                    "clan": docs["clans"],
                 },
                 catalog=docs["catalog"],
                 days=[as_of],

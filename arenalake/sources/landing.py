@@ -30,7 +30,7 @@ from arenalake.sources.raw import (
     CLAN_SCHEMA,
     PLAYER_SCHEMA,
 )
-from arenalake.sources.storage import new_folder
+from arenalake.sources.storage import read_parquet_or_none, new_folder
 
 # Kind -> (folder under the root, column holding the document's tag, payload schema).
 RAW_KINDS = {
@@ -194,17 +194,25 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def write_dated_landing(df: DataFrame, path: str, files_per_day: int | None = None) -> None:
-    """Replace the landing days present in ``df``; other days stay (dynamic partition overwrite).
+def write_dated_landing(df: DataFrame, path: str, days=None) -> None:
+    """Replace the loaded landing days; other days stay (dynamic partition overwrite).
 
-    Rows are spread over at most ``files_per_day`` files per day (default: the
-    session's shuffle partitions) by a hash of all columns, so a day never
-    lands in one task and the file count does not grow with input splits.
+    ``days`` are the days that ``df`` was loaded for (all when None): one that
+    now has no rows is emptied. Spark sizes the files by the data, so a large day
+    is written by many tasks and a small one gives one file.
     """
-    spread_over = files_per_day or _shuffle_partitions(df.sparkSession)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread_over))
+    spark = df.sparkSession
+    stored = read_parquet_or_none(spark, path)
+    if stored is not None:
+        old = stored.select(F.col("snapshot_date").cast("date")).distinct()
+        if days is not None:
+            old = old.where(F.col("snapshot_date").isin(list(days)))
+        emptied = old.join(df.select("snapshot_date").distinct(), "snapshot_date", "left_anti").collect()
+        nothing = spark.createDataFrame([], df.drop("snapshot_date").schema)
+        for row in emptied:
+            nothing.write.mode("overwrite").parquet(f"{path}/snapshot_date={row.snapshot_date}")
     (
-        df.repartition(F.col("snapshot_date"), spread)
+        df.hint("rebalance", F.col("snapshot_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")

@@ -61,17 +61,19 @@ def test_rating_fit_matches_a_direct_computation(spark):
 
     # made-up results: A beats B twice, B beats C, C beats A once, A beats C
     games = [("A", "B"), ("A", "B"), ("B", "C"), ("C", "A"), ("A", "C")]
+    # and a chain of players who only meet their neighbours, which takes plain updates many rounds
+    games += [(f"P{i}", f"P{i + 1}") for i in range(12)] * 9 + [("A", "P12")]
     df = spark.createDataFrame(games, "winner string, loser string")
-    got = {r.player_tag: r.strength for r in fit_ratings(df, rounds=15).collect()}
-    r = {p: 1.0 for p in "ABC"}
-    wins = {p: sum(1 for w, _ in games if w == p) for p in "ABC"}
-    for _ in range(15):
-        den = {p: 0.0 for p in "ABC"}
+    got = {r.player_tag: r.strength for r in fit_ratings(df).collect()}
+    r = {p: 1.0 for p in {x for g in games for x in g}}
+    wins = {p: sum(1 for w, _ in games if w == p) for p in {x for g in games for x in g}}
+    for _ in range(2000):
+        den = {p: 0.0 for p in {x for g in games for x in g}}
         for w, lo in games:
             s = 1.0 / (r[w] + r[lo])
             den[w] += s
             den[lo] += s
-        r = {p: (wins[p] + 1) / (den[p] + 2.0 / (r[p] + 1)) for p in "ABC"}
+        r = {p: (wins[p] + 1) / (den[p] + 2.0 / (r[p] + 1)) for p in {x for g in games for x in g}}
     assert got.keys() == r.keys()
-    assert all(abs(got[p] - r[p]) < 1e-9 for p in r)
+    assert all(abs(got[p] / r[p] - 1) < 1e-3 for p in r)
     assert got["A"] > got["B"] and got["A"] > got["C"]

@@ -140,20 +140,3 @@ def test_usage_fact_from_landing_equals_the_staged_composition(spark, data_dir):
     player_rows = w.fct_cards_usage.where(F.col("played_by") == "Player")
     assert player_rows.exceptAll(w.player_card_usage).count() == 0
     assert w.player_card_usage.exceptAll(player_rows).count() == 0
-
-
-def test_truncate_option_cuts_tags_to_warehouse_widths(spark):
-    rows = [b.battle("#A", "20261101T120000.000Z", [b.side("#ABCDEFGHIJKL")], [b.side("#B")])]
-    docs = {
-        "players": b.players(spark, [b.player("#ABCDEFGHIJKL", (2026, 11, 2))]),
-        "clans": b.clans(spark, [b.clan("#C1", (2026, 11, 2), [("#A", 1)])]),
-        "battle_logs": b.logs(spark, rows),
-        "catalog": b.catalog(spark, EMPTY_CATALOG_ITEMS),
-    }
-    whole = Warehouse.from_documents(spark, docs)
-    cut = Warehouse(spark, whole.landing, truncate=True)
-    assert whole.stg_battle_info.first().player_tag == "#ABCDEFGHIJKL"
-    assert cut.stg_battle_info.first().player_tag == "#ABCDEFGH"
-    assert cut.stg_players.first().player_tag == "#ABCDEFGHI"
-    # card logs keep ten characters of a tag, battle rows nine
-    assert {r.player_tag for r in cut.fct_cards_usage.collect()} == {"#ABCDEFGHI", "#B"}

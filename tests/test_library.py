@@ -89,22 +89,31 @@ def test_dim_date_has_5417_days_and_35_columns(spark):
     assert d.agg(F.max("date_day")).first()[0] == dt.date(2030, 12, 30)
 
 
-def test_fiscal_years_are_contiguous_52_or_53_weeks(spark):
-    days = rs.date_spine(spark, "day", dt.date(2019, 1, 1), dt.date(2024, 1, 1)).withColumnRenamed(
-        "date_period", "date_day"
-    )
-    fy = cl.fiscal_year_ranges(days).orderBy("fiscal_year_number").collect()
-    for prev, cur in zip(fy, fy[1:]):
-        assert cur.fiscal_year_start_date == prev.fiscal_year_end_date + dt.timedelta(days=1)
-    for y in fy:
-        weeks = ((y.fiscal_year_end_date - y.fiscal_year_start_date).days + 1) / 7
-        assert weeks in (52, 53)
-        assert y.fiscal_year_start_date.isoweekday() == 1
-    periods = cl.fiscal_periods(days)
-    assert periods.agg(F.max("fiscal_period_number"), F.max("fiscal_week_of_period")).first() == (12, 5)
-    assert periods.where("fiscal_week_of_year = 53").select("fiscal_period_number").distinct().collect() in (
-        [], [(12,)]
-    )
+def test_every_date_has_a_fiscal_year_of_52_or_53_weeks(spark):
+    days = rs.date_spine(spark, "day", dt.date(2014, 1, 1), dt.date(2025, 1, 1)).withColumnRenamed("date_period", "date_day")
+    for month, week_start in ((12, 1), (1, 7), (6, 3)):
+        rows = cl.fiscal_year_dates(days, "date_day", month, week_start).orderBy("date_day").collect()
+        assert [r.date_day for r in rows] == [r.date_day for r in days.orderBy("date_day").collect()]
+        years = sorted({(r.fiscal_year_number, r.fiscal_year_start_date, r.fiscal_year_end_date) for r in rows})
+        for (n, _, end), (following, start, _) in zip(years, years[1:]):
+            assert (following, start) == (n + 1, end + dt.timedelta(days=1))
+        assert {((end - start).days + 1) / 7 for _, start, end in years} == {52, 53}
+        assert all(r.fiscal_year_start_date <= r.date_day <= r.fiscal_year_end_date for r in rows)
+        assert all(r.week_start_date.isoweekday() == week_start for r in rows)
+
+
+def test_early_january_belongs_to_the_year_before(spark):
+    days = [dt.date(2021, 1, d) for d in range(1, 8)] + [None]
+    rows = cl.fiscal_periods(spark.createDataFrame([(d,) for d in days], "date_day date")).orderBy("date_day").collect()
+    # 2020 closes on Sunday, 3 January 2021, with a 53rd week
+    assert [(r.fiscal_year_number, r.fiscal_week_of_year) for r in rows] == [(2019, 53)] * 3 + [(2020, 1)] * 4
+    assert [(r.fiscal_period_number, r.fiscal_week_of_period) for r in rows] == [(12, 5)] * 3 + [(1, 1)] * 4
+
+
+def test_periods_have_four_five_and_four_weeks(spark):
+    days = rs.date_spine(spark, "week", dt.date(2022, 1, 3), dt.date(2023, 1, 2)).withColumnRenamed("date_period", "date_day")
+    weeks = cl.fiscal_periods(days).groupBy("fiscal_period_number", "fiscal_quarter_number").count().collect()
+    assert sorted(tuple(w) for w in weeks) == [(p, (p + 2) // 3, 5 if p % 3 == 2 else 4) for p in range(1, 13)]
 
 
 def test_epoch_and_rounding_golden(spark):

@@ -48,6 +48,18 @@ def test_loading_a_day_again_changes_nothing(spark, data_dir):
     assert _snapshot(spark, other, "landing_battle_info") == before
 
 
+def test_a_reloaded_day_without_rows_is_emptied(spark, data_dir):
+    docs = runs.declared_documents(_payloads(spark, f"{data_dir}/odd"))
+    days = _days(spark, f"{data_dir}/odd")[:2]
+    root = new_folder(spark, "test-warehouse")
+    runs.load_landing_tables(spark, root, docs, days)
+    stored = landing.read_landing(spark, f"{root}/landing/landing_battle_info").groupBy("snapshot_date").count()
+    before = {r.snapshot_date: r["count"] for r in stored.collect()}
+    runs.load_landing_tables(spark, root, docs | {"battle_logs": docs["battle_logs"].limit(0)}, [days[1]])
+    stored = landing.read_landing(spark, f"{root}/landing/landing_battle_info").groupBy("snapshot_date").count()
+    assert {r.snapshot_date: r["count"] for r in stored.collect()} == {days[0]: before[days[0]]}
+
+
 def test_landing_zone_round_trip_keeps_every_document(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = runs.declared_documents(_payloads(spark, folder))
