@@ -100,7 +100,8 @@ def _merge_counts(_: int, group: pa.Table) -> tuple[dict[str, np.ndarray], int,
     keys, counts = arrays.read_blocks(group, np.uint64, np.uint32)
     keys, counts = arrays.combine(keys, (np.add, counts.astype(np.int64)))
     seen = np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
-    return {"keys": keys, "counts": counts.astype(np.uint32)}, int(counts.sum()), seen
+    smallest = np.min_scalar_type(counts.max(initial=0))
+    return {"keys": keys, "counts": counts.astype(smallest)}, int(counts.sum()), seen
 
 
 def _totals(written: DataFrame) -> dict[int, tuple[int, int, np.ndarray]]:
