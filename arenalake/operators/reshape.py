@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import re
 from collections.abc import Sequence
@@ -32,14 +33,16 @@ def pivot(
     prefix: str = "",
     suffix: str = "",
     quote_identifiers: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """One conditional aggregate per value: ``agg(case when column cmp value then 1 else 0)``.
 
     Unlike the built-in ``pivot`` (equality only, and a null for an absent
     value) this keeps the comparison and the else value, so an absent value
-    gives 0. It is a single partial-then-final aggregate on ``by``.
+    gives 0. It is a single partial-then-final aggregate on ``by``. With
+    ``distinct`` a "count" or "sum" takes each value of a group once.
     """
-    fn = getattr(F, agg)
+    fn = {"count": F.count_distinct, "sum": F.sum_distinct}[agg] if distinct else getattr(F, agg)
     aggs = []
     for v in values:
         cond = _compare(F.col(column), cmp, F.lit(v))
@@ -138,12 +141,15 @@ def union_by_pattern(
     exclude: str = "",
     include: Sequence[str] | None = None,
     literal_underscore: bool = True,
+    schema_like: str | None = None,
 ) -> DataFrame:
     """Read every table or view in the session catalog whose name matches a pattern, as one relation.
 
     The pattern is SQL LIKE matched without regard to case. With
     ``literal_underscore`` an '_' matches only itself, which is how sharded
     table names are usually written. The source label is the table name in lower case.
+    With ``schema_like`` the tables of all schemas that match this pattern are read,
+    and labels begin with the schema.
     """
     if literal_underscore:
         body = "".join(".*" if ch == "%" else re.escape(ch) for ch in table_like)
@@ -151,10 +157,14 @@ def union_by_pattern(
     else:
         rx = like_pattern(table_like)
     ex = like_pattern(exclude) if exclude else None
+    schemas = [None]
+    if schema_like is not None:
+        schemas = [d.name for d in spark.catalog.listDatabases() if like_pattern(schema_like).match(d.name)]
     names = sorted(
-        t.name.lower()
-        for t in spark.catalog.listTables()
-        if rx.match(t.name) and not (ex and ex.match(t.name))
+        t.name.lower() if schema is None else f"{schema}.{t.name}".lower()
+        for schema in schemas
+        for t in spark.catalog.listTables(schema)
+        if rx.match(t.name) and not (ex and ex.match(t.name)) and (schema is None or not t.isTemporary)
     )
     if not names:
         raise ValueError(f"no table matches {table_like!r}")
@@ -218,15 +228,22 @@ def number_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 
 _UNIT_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 _UNIT_DAYS = {"day": 1, "week": 7}
+_UNIT_MINUTES = {"hour": 60, "minute": 1}
 
 
 def date_spine(spark: SparkSession, unit: str, start: dt.date, end: dt.date) -> DataFrame:
     """One row per ``unit`` from ``start`` up to but excluding ``end``, in ``date_period``.
 
     Rows come from ``spark.range``, so the spine is generated in parallel with
-    no cross join and no driver-side list.
+    no cross join and no driver-side list. Hours and minutes take and give times
+    without a zone.
     """
-    if unit in _UNIT_DAYS:
+    if unit in _UNIT_MINUTES:
+        step = _UNIT_MINUTES[unit]
+        base = spark.range(0, max(-(-(end - start) // dt.timedelta(minutes=step)), 0))
+        start, end = (F.lit(str(t)).cast("timestamp_ntz") for t in (start, end))
+        period = start + F.make_dt_interval(mins=(F.col("id") * step).cast("int"))
+    elif unit in _UNIT_DAYS:
         step = _UNIT_DAYS[unit]
         n = -(-((end - start).days) // step)
         base = spark.range(0, max(n, 0))
@@ -239,3 +256,15 @@ def date_spine(spark: SparkSession, unit: str, start: dt.date, end: dt.date) ->
     else:
         raise ValueError(f"unsupported unit {unit!r}")
     return base.select(period.alias("date_period")).where(F.col("date_period") < F.lit(end))
+
+
+def trailing_spine(spark: SparkSession, unit: str, periods: int, end: dt.date) -> DataFrame:
+    """The last ``periods`` units before ``end``, as :func:`date_spine` gives them."""
+    if unit in _UNIT_MONTHS:
+        months = end.year * 12 + end.month - 1 - periods * _UNIT_MONTHS[unit]
+        last_day = calendar.monthrange(months // 12, months % 12 + 1)[1]
+        start = end.replace(year=months // 12, month=months % 12 + 1, day=min(end.day, last_day))
+    else:
+        minutes = _UNIT_MINUTES.get(unit) or 1440 * _UNIT_DAYS[unit]
+        start = end - dt.timedelta(minutes=minutes * periods)
+    return date_spine(spark, unit, start, end)
