@@ -33,7 +33,7 @@ FUNCTION_WORDS = frozenset(
     al como con del el esta este ha las lo los más me muy no nos para pero por sin sobre su sus una y ya
     che di e gli nel nella non più si sono ao da do dos ele não o os uma het een van zijn
     """.split()
-)
+)
 
 # Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|svg|math|iframe|object|textarea|select|button|title|audio|video|canvas"

@@ -32,7 +32,7 @@ _STRESS = np.isin(np.arange(256), list(b"!?"))
 TRAITS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_upper", "n_letters", "n_stress", "n_short_words",
-)
+)
 
 #: Rules as (numerator, denominator, fine up to, poor from): the ratio votes
 #: "fine" up to the first bound, "poor" from the second, and abstains between
