@@ -194,15 +194,15 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def write_dated_landing(df: DataFrame, path: str, days=None) -> None:
-    """Replace the loaded landing days; other days stay (dynamic partition overwrite).
+def write_dated_landing(df: DataFrame, path: str, days=()) -> None:
+    """Replace the landing days present in ``df``; other days stay (dynamic partition overwrite).
 
-    ``days`` are the days that ``df`` was loaded for (all when None): one that
-    now has no rows is emptied. Spark sizes the files by the data, so a large day
+    ``days`` are the days that ``df`` was loaded for (all when None): one of
+    them that has no rows in ``df`` is emptied. Spark sizes the files by the data, so a large day
     is written by many tasks and a small one gives one file.
     """
     spark = df.sparkSession
-    stored = read_parquet_or_none(spark, path)
+    stored = read_parquet_or_none(spark, path) if days is None or days else None
     if stored is not None:
         old = stored.select(F.col("snapshot_date").cast("date")).distinct()
         if days is not None:
