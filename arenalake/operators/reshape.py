@@ -129,9 +129,10 @@ def union_relations(
     return out
 
 
-def like_pattern(pattern: str) -> re.Pattern:
-    """A case-insensitive matcher for a SQL LIKE pattern ('%' any run, '_' any one character)."""
-    body = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern)
+def like_pattern(pattern: str, literal_underscore: bool = False) -> re.Pattern:
+    """A case-insensitive matcher for a SQL LIKE pattern ('%' any run, '_' any one character or itself)."""
+    one = "_" if literal_underscore else "."
+    body = "".join(".*" if ch == "%" else one if ch == "_" else re.escape(ch) for ch in pattern)
     return re.compile(f"^{body}$", re.IGNORECASE)
 
 
@@ -151,15 +152,12 @@ def union_by_pattern(
     With ``schema_like`` the tables of all schemas that match this pattern are read,
     and labels begin with the schema.
     """
-    if literal_underscore:
-        body = "".join(".*" if ch == "%" else re.escape(ch) for ch in table_like)
-        rx = re.compile(f"^{body}$", re.IGNORECASE)
-    else:
-        rx = like_pattern(table_like)
+    rx = like_pattern(table_like, literal_underscore)
     ex = like_pattern(exclude) if exclude else None
     schemas = [None]
     if schema_like is not None:
-        schemas = [d.name for d in spark.catalog.listDatabases() if like_pattern(schema_like).match(d.name)]
+        schema_rx = like_pattern(schema_like, literal_underscore)
+        schemas = [d.name for d in spark.catalog.listDatabases() if schema_rx.match(d.name)]
     names = sorted(
         t.name.lower() if schema is None else f"{schema}.{t.name}".lower()
         for schema in schemas

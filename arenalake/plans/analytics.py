@@ -97,25 +97,25 @@ def card_win_rate_by_mode(fct_cards_usage: DataFrame, fct_battles: DataFrame) ->
     )
 
 
-def deck_win_rates(
-    fct_cards_usage: DataFrame, fct_battles: DataFrame, min_games: int = 20
-) -> DataFrame:
-    """Games and win rate per exact eight-card deck played on the log owner's side."""
+def battle_decks(fct_cards_usage: DataFrame, fct_battles: DataFrame) -> DataFrame:
+    """Battles whose log owner used exactly eight different cards, with these in ascending order."""
     decks = (
         fct_cards_usage.where(F.col("played_by") == "Player")
         .groupBy("battle_id", "player_tag")
         .agg(F.array_sort(F.collect_set("card_id")).alias("cards"))
         .where(F.size("cards") == 8)
-        .select(
-            "battle_id",
-            "player_tag",
-            F.concat_ws("-", F.transform("cards", lambda c: c.cast("string"))).alias("deck"),
-        )
     )
     battles = fct_battles.select("battle_id", "player_tag", "is_victory")
+    return battles.join(decks, ["battle_id", "player_tag"])
+
+
+def deck_win_rates(
+    fct_cards_usage: DataFrame, fct_battles: DataFrame, min_games: int = 20
+) -> DataFrame:
+    """Games and win rate per exact eight-card deck played on the log owner's side."""
     return (
-        battles.join(decks, ["battle_id", "player_tag"])
-        .groupBy("deck")
+        battle_decks(fct_cards_usage, fct_battles)
+        .groupBy(F.concat_ws("-", F.transform("cards", lambda c: c.cast("string"))).alias("deck"))
         .agg(F.count(F.lit(1)).alias("games"), F.sum("is_victory").cast("bigint").alias("wins"))
         .where(F.col("games") >= min_games)
         .withColumn("win_rate", F.col("wins") / F.col("games"))

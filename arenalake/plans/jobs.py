@@ -21,9 +21,12 @@ from arenalake.operators import enrich as en
 from arenalake.operators import flatten as fl
 from arenalake.operators import quality as qc
 from arenalake.operators import reshape as rs
+from arenalake.plans import activity as ac
 from arenalake.plans import analytics as an
 from arenalake.plans import checks as chk
+from arenalake.plans import decks as dk
 from arenalake.plans import discovery as dc
+from arenalake.plans import history as hs
 from arenalake.plans import outcomes as oc
 from arenalake.plans import runs
 from arenalake.sources import landing
@@ -240,6 +243,66 @@ def approx_trophy_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return an.approx_trophy_quantiles(_wh(spark, root).stg_players)
 
 
+def hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Battles and players of every hour, and the players of three game modes."""
+    return ac.activity(_wh(spark, root).stg_battle_info)
+
+
+def _decks(w: Warehouse) -> DataFrame:
+    return dk.distinct_decks(w.player_card_usage, w.fct_battles)
+
+
+def deck_archetypes(spark: SparkSession, root: str) -> DataFrame:
+    """All decks played, in at most twenty archetypes of similar ones."""
+    return dk.deck_archetypes(_decks(_wh(spark, root)))
+
+
+def card_combos(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of cards that at least 1% of the decks in battles hold."""
+    return dk.card_combos(_decks(_wh(spark, root)))
+
+
+def card_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Three cards for each player that win most often beside those of the current deck."""
+    w = _wh(spark, root)
+    return dk.card_recommendations(_decks(w), w.fct_player_card_holdings, w.dim_cards)
+
+
+# Changes and gaps between landing days --------------------------------------
+
+def player_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated versions of each player's name and clan."""
+    return hs.player_history(_wh(spark, root).stg_players)
+
+
+def roster_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Members who joined or left a clan or changed role, from one roster to the next."""
+    return hs.roster_changes(_wh(spark, root).stg_clan_members)
+
+
+def battle_log_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Battles fought between fetches, and how many of them the logs captured."""
+    w = _wh(spark, root)
+    return hs.battle_log_coverage(w.stg_players, w.landing["landing_battle_info"])
+
+
+def missing_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that were due on any landing day but did not land, top 1 clan."""
+    payloads = {"player": _players(spark, root), "battle_log": _logs(spark, root), "clan": _clans(spark, root)}
+    days = set()
+    for table in payloads.values():
+        days |= {r.d for r in table.select(F.make_date("year", "month", "day").alias("d")).distinct().collect()}
+    return hs.missing_documents(
+        payloads, read_table(spark, root, "clan_rankings"), _watch_list(spark, root), sorted(days), 1
+    )
+
+
+def player_records(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every week's player summary in its own schema, then find each player's best week."""
+    hs.archive_weeks(spark, player_weekly_summary(spark, root))
+    return hs.player_records(spark)
+
+
 # Data-quality checks, each on the mart or staging table it guards --------
 
 CARD_RARITIES = ["common", "rare", "epic", "legendary", "champion"]

@@ -202,7 +202,10 @@ def _reference_steps() -> dict[str, tuple[str, list[str]]]:
     """Each step with reference SQL: its SELECT and the steps it reads."""
     from arenalake.operators import flatten as f
     from arenalake.operators import staging as s
+    from arenalake.plans import activity as ac
     from arenalake.plans import analytics as a
+    from arenalake.plans import decks as d
+    from arenalake.plans import history as h
     from arenalake.plans import jobs as j
     from arenalake.plans import marts as m
 
@@ -248,6 +251,15 @@ def _reference_steps() -> dict[str, tuple[str, list[str]]]:
         "card_upgrades": (a.CARD_UPGRADES_SQL, ["fct_player_card_holdings"]),
         "card_meta_trend": (a.CARD_META_TREND_SQL, ["fct_cards_usage", "fct_battles"]),
         "clan_activity_report": (a.CLAN_ACTIVITY_REPORT_SQL, ["stg_clan_members", "fct_player_daily_stats"]),
+        "hourly_activity": (ac.HOURLY_ACTIVITY_SQL, ["stg_battle_info"]),
+        "battle_decks": (d.BATTLE_DECKS_SQL, ["fct_cards_usage", "fct_battles"]),
+        "card_combos": (d.CARD_COMBOS_SQL, ["battle_decks"]),
+        "card_recommendations": (
+            d.CARD_RECOMMENDATIONS_SQL, ["battle_decks", "fct_player_card_holdings", "dim_cards"]
+        ),
+        "player_history": (h.PLAYER_HISTORY_SQL, ["stg_players"]),
+        "roster_changes": (h.ROSTER_CHANGES_SQL, ["stg_clan_members"]),
+        "battle_log_coverage": (h.BATTLE_LOG_COVERAGE_SQL, ["stg_players", "flatten_battles", "stg_battle_info"]),
         "check_unique": (j.CHECK_UNIQUE_SQL, ["stg_cards"]),
         "check_not_null": (j.CHECK_NOT_NULL_SQL, ["flatten_players"]),
         "check_accepted_values": (j.CHECK_ACCEPTED_VALUES_SQL, ["dim_cards"]),
@@ -300,4 +312,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
-    return list(_reference_steps())
+    """Steps that are queries of their own."""
+    return [name for name in _reference_steps() if name != "battle_decks"]

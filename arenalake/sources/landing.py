@@ -69,21 +69,22 @@ def storage_key(kind: str, tag, day_cols=("year", "month", "day")):
     )
 
 
-def _document_lines(kind: str, payloads: DataFrame) -> DataFrame:
-    """Distinct JSON lines of the non-empty documents of one kind, with their tag and day."""
+def documents_of(kind: str, payloads: DataFrame) -> DataFrame:
+    """The payloads that hold a document (a tag and any field), conformed, with the tag in ``_tag``."""
     _, tag_col, schema = RAW_KINDS[kind]
     extra = ["file_tag"] if kind == "battle_log" else []
     body = conform(payloads, schema, keep=extra + DATE_PARTS)
-    fields = [f.name for f in schema.fields]
     not_empty = F.lit(False)
-    for f in fields:
-        not_empty = not_empty | F.col(f).isNotNull()
-    line_fields = extra + fields
-    lines = body.where(F.col(tag_col).isNotNull() & not_empty).select(
-        F.col(tag_col).alias("_tag"),
-        *DATE_PARTS,
-        F.to_json(F.struct(*[F.col(c) for c in line_fields])).alias("value"),
-    )
+    for f in schema.fields:
+        not_empty = not_empty | F.col(f.name).isNotNull()
+    return body.where(F.col(tag_col).isNotNull() & not_empty).withColumn("_tag", F.col(tag_col))
+
+
+def _document_lines(kind: str, payloads: DataFrame) -> DataFrame:
+    """Distinct JSON lines of the non-empty documents of one kind, with their tag and day."""
+    documents = documents_of(kind, payloads)
+    line_fields = [c for c in documents.columns if c not in ("_tag", *DATE_PARTS)]
+    lines = documents.select("_tag", *DATE_PARTS, F.to_json(F.struct(*line_fields)).alias("value"))
     return lines.distinct()
 
 
