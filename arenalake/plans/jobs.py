@@ -642,6 +642,19 @@ def build_marts(spark: SparkSession, root: str, lake: str | None = None) -> Data
     return runs.build_marts(spark, lake)
 
 
+def refresh_marts(spark: SparkSession, root: str, as_of: dt.date | None = None, lake: str | None = None) -> DataFrame:
+    """Add the latest landing day (or ``as_of``) to the marts; a warehouse without marts first gets all earlier days."""
+    lake = lake or new_folder(spark, "warehouse")
+    day = as_of or _latest_landing_day(spark, root)
+    docs = runs.declared_documents(_payloads(spark, root))
+    if runs.published_marts(spark, lake) is None:
+        landed = F.make_date("year", "month", "day")
+        earlier = {k: df if k == "catalog" else df.where(landed < F.lit(day)) for k, df in docs.items()}
+        runs.load_landing_tables(spark, lake, earlier)
+        runs.build_marts(spark, lake)
+    return runs.refresh_marts(spark, lake, docs, day)
+
+
 def backfill_days(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Backfill every landing day, listed newest first with repeats, then rebuild the marts once."""
     lake = lake or new_folder(spark, "warehouse")

@@ -187,14 +187,18 @@ class Warehouse:
 class StoredMarts:
     """Marts read back from a published build (see :mod:`arenalake.plans.runs`)."""
 
-    def __init__(self, spark: SparkSession, tables: dict[str, str]):
+    def __init__(self, spark: SparkSession, tables: dict[str, list[str]]):
         self.spark = spark
-        self._paths = tables
+        self._folders = tables
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that hold a table."""
+        return list(self._folders[table])
 
     def __getattr__(self, name: str) -> DataFrame:
-        paths = self.__dict__.get("_paths", {})
-        if name in paths:
-            return self.spark.read.parquet(paths[name])
+        folders = self.__dict__.get("_folders", {})
+        if name in folders:
+            return self.spark.read.parquet(*folders[name])
         raise AttributeError(name)
 
 

@@ -95,3 +95,24 @@ def test_daily_run_resumes_after_a_stop_and_reruns_as_a_no_op(spark, data_dir):
     assert spark.read.parquet(f"{stopped}/marts/_published").count() == builds
     assert len(resumed.collect()) == 29
     assert isinstance(as_of, dt.date)
+
+
+def test_refreshed_marts_equal_a_rebuild(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    docs = runs.declared_documents(_payloads(spark, folder))
+    days = _days(spark, folder)[:4]
+    refreshed, rebuilt = new_folder(spark, "test-warehouse"), new_folder(spark, "test-warehouse")
+    runs.backfill_days(spark, refreshed, docs, days[:3])
+    before = runs.published_marts(spark, refreshed)
+    report = {r.table_name: r for r in runs.refresh_marts(spark, refreshed, docs, days[3]).collect()}
+    runs.backfill_days(spark, rebuilt, docs, days)
+    after, expected = runs.published_marts(spark, refreshed), runs.published_marts(spark, rebuilt)
+    for table in runs.MART_TABLES:
+        new, full, old = getattr(after, table), getattr(expected, table), getattr(before, table)
+        assert new.exceptAll(full).isEmpty() and full.exceptAll(new).isEmpty(), table
+        counts = (new.exceptAll(old).count(), old.exceptAll(new).count(), full.count())
+        assert tuple(report[table])[1:] == counts, table
+    assert report["fct_cards_usage"].rows_removed > 0
+    again = runs.refresh_marts(spark, refreshed, docs, days[3]).collect()
+    assert {(r.rows_added, r.rows_removed) for r in again} == {(0, 0)}
+    assert spark.read.parquet(f"{refreshed}/marts/_published").count() == 2
