@@ -1,45 +1,55 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Tasks count words and word pairs and send them as sorted blocks; the merged
+Tasks count words and runs of words and send them as sorted blocks; the merged
 counts are stored as sorted hash arrays, which scoring tasks memory-map. A
-word's probability after another is its discounted count; what the discounts
-take away goes to words in proportion to how many different words they follow,
-and what is taken away there goes to all words alike, unknown ones included.
+word's probability after the words before it is its discounted count; what the
+discounts take away goes to words by their probability after one word less.
+There a run counts once for each different word it follows. What is taken away
+from single words goes to all words alike, unknown ones included.
 
-Words are told apart by 64-bit hashes, words in pairs by 32-bit hashes: of
-``v`` different words, one in ``2**32 / v`` shares its pairs with another.
+Words and runs of words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.llm import arrays
 from arenalake.llm.textbytes import SPACE, Chunk, SubstringHash, chunks, mix, unmix
 from arenalake.sources.storage import new_folder
 
-_WORDS, _PAIRS, _CONTEXTS, _FOLLOWERS = range(4)
+_WORDS = 0
 _START, _END = mix(np.array([1, 2], np.uint64))
-_HIGH = np.uint64(32)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _grams(length: int) -> int:
+    """The kind of array that holds runs of so many words."""
+    return 2 * length - 1
+
+
+def _contexts(length: int) -> int:
+    """The kind of array that holds what comes before the last word of such runs."""
+    return 2 * length - 2
 
 
 @dataclass(frozen=True)
-class BigramModel:
+class NgramModel:
     """Where the arrays of a model are, and its totals."""
 
     folder: str
     bits: int
+    order: int  # words in the longest runs
     tokens: int  # all training tokens
     vocabulary: int  # different ones
-    discounts: tuple[float, float, float]  # of pairs seen once, twice and more often
     pair_types: int  # different pairs
-    follower_discounts: tuple[float, float, float]  # of words that follow one, two and more words
+    discounts: tuple[tuple[float, float, float], ...]  # by length from 1: of runs counted once, twice and more often
     unseen_share: float  # of the probability, for all words alike
 
 
@@ -59,8 +69,20 @@ def _before(tokens: np.ndarray, first: np.ndarray, start: np.uint64 | int) -> np
     return before
 
 
-def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix((before >> _HIGH << _HIGH) | (tokens >> _HIGH))
+def _history(tokens: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]:
+    """The ``order - 1`` tokens before each token, the farthest first."""
+    columns = [_before(tokens, first, _START)]
+    while len(columns) < order - 1:
+        columns.insert(0, _before(columns[0], first, _START))
+    return columns
+
+
+def _joined(words: Sequence[np.ndarray]) -> np.ndarray:
+    """One number for each run of words; :func:`mix` makes it the run's key."""
+    value = words[0]
+    for word in words[1:]:
+        value = value * _STEP + word
+    return value
 
 
 def _discounts(counts: np.ndarray) -> tuple[float, float, float]:
@@ -79,117 +101,148 @@ def _discount_of(counts: np.ndarray, discounts: tuple[float, float, float]) -> n
     return np.array((0.0, *discounts))[np.minimum(counts, 3)]
 
 
-def _count_tokens(texts: DataFrame, folder: str, bits: int) -> DataFrame:
+def _gram_blocks(length: int, bits: int, keys: np.ndarray, earlier: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Blocks of distinct runs: key, all words but the last, and count."""
+    keys, counts, at = arrays.combine(keys, (np.add, counts), (np.minimum, np.arange(len(keys))))
+    return arrays.blocks(_grams(length), bits, keys, earlier[at], counts)
+
+
+def _count_tokens(texts: DataFrame, bits: int, order: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        def found() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             for batch in batches:
                 for chunk in chunks(batch.column(0)):
                     tokens, first = _tokens(chunk)
-                    yield tokens, _pair_keys(_before(tokens, first, _START), tokens)
-
-        for gathered in arrays.gathered(found()):
-            for kind, keys in zip((_WORDS, _PAIRS), gathered, strict=True):
-                keys, counts = arrays.count_keys(keys)
-                yield arrays.blocks(kind, bits, keys, counts.astype(np.uint32))
-
-    return arrays.merge_shards(texts.mapInArrow(send, arrays.BLOCKS), folder, _merge_counts)
-
-
-def _merge_counts(_: int, group: pa.Table) -> tuple[dict[str, np.ndarray], int, list[int]]:
-    """Sum counts; reports their total and how many entries were seen 1, 2, 3 and 4 times."""
-    keys, counts = arrays.read_blocks(group, np.uint64, np.uint32)
-    keys, counts = arrays.combine(keys, (np.add, counts.astype(np.int64)))
-    seen = np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
-    smallest = np.min_scalar_type(counts.max(initial=0))
-    return {"keys": keys, "counts": counts.astype(smallest)}, int(counts.sum()), seen
-
-
-def _totals(written: DataFrame) -> dict[int, tuple[int, int, np.ndarray]]:
-    """Per kind of array: entries, sum of counts, and how many entries were seen 1 to 4 times."""
-    seen = [F.sum(F.get("extra", F.lit(i))) for i in range(4)]
-    rows = written.groupBy("kind").agg(F.sum("entries"), F.sum("total"), *seen).collect()
+                    earlier = _history(tokens, first, order)
+                    yield tokens, mix(_joined([*earlier, tokens])), np.stack(earlier, axis=1)
+
+        for tokens, keys, earlier in arrays.gathered(found(), 2 * arrays.BLOCK_ENTRIES // order):
+            words, counts = arrays.count_keys(tokens)
+            yield arrays.blocks(_WORDS, bits, words, counts)
+            yield _gram_blocks(order, bits, keys, earlier, np.ones(len(keys), np.int64))
+
+    return texts.mapInArrow(send, arrays.BLOCKS)
+
+
+def _smallest(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def _store(sent: DataFrame, folder: str, bits: int, length: int) -> DataFrame:
+    """Store the merged blocks, runs of ``length`` words among them; gives the blocks of their contexts and shorter runs."""
+
+    def shorter(keys: np.ndarray, earlier: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        context = _joined(earlier.T)
+        last = unmix(keys) - context * _STEP
+        seen = np.stack((counts, counts == 1, counts == 2, counts > 2), axis=1).astype(np.int64)
+        yield arrays.blocks(_contexts(length), bits, *arrays.combine(mix(context), (np.add, seen)))
+        rest = earlier[:, 1:]
+        # Only the start token comes before a text's first words, so these keep their counts.
+        passed = np.where(rest[:, 0] == _START, counts, 1) if length > 2 else np.ones_like(counts)
+        yield _gram_blocks(length - 1, bits, mix(_joined([*rest.T, last])), rest, passed)
+
+    def merge(key: tuple, group: pa.Table) -> pa.Table:
+        kind, shard = key[0].as_py(), key[1].as_py()
+        made: list[pa.RecordBatch] = []
+        if kind == _grams(length):
+            keys, earlier, counts = arrays.read_blocks(group, np.uint64, np.uint64, np.int64)
+            earlier = earlier.reshape(len(keys), length - 1)
+            keys, counts, at = arrays.combine(keys, (np.add, counts), (np.minimum, np.arange(len(keys))))
+            stored = {"counts": counts}
+            if length > 1:
+                made.extend(shorter(keys, earlier[at], counts))
+        elif kind == _WORDS:
+            keys, counts = arrays.read_blocks(group, np.uint64, np.int64)
+            keys, counts = arrays.combine(keys, (np.add, counts))
+            stored = {"counts": counts}
+        else:
+            keys, seen = arrays.read_blocks(group, np.uint64, np.int64)
+            keys, seen = arrays.combine(keys, (np.add, seen.reshape(len(keys), 4)))
+            stored = dict(zip(("counts", "once", "twice", "more"), seen.T, strict=True))
+        arrays.write_arrays(folder, f"{kind}-{shard}", {"keys": keys} | {n: _smallest(a) for n, a in stored.items()})
+        del group
+        pa.default_memory_pool().release_unused()
+        return pa.Table.from_batches(made, arrays.block_rows(kind, []).schema)
+
+    return sent.groupBy("kind", "shard").applyInArrow(merge, arrays.BLOCKS)
+
+
+def _totals(spark: SparkSession, folder: str, bits: int, order: int) -> dict[int, tuple[int, int, np.ndarray]]:
+    """For words and runs of each length: entries, sum of counts, and how many entries were seen 1 to 4 times."""
+    kinds = [_WORDS, *map(_grams, range(1, order + 1))]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.column(0).to_pylist():
+                for kind in kinds:
+                    if stored := arrays.map_arrays(folder, f"{kind}-{shard}"):
+                        counts = stored["counts"]
+                        seen = [int(np.count_nonzero(counts == i)) for i in range(1, 5)]
+                        row = (kind, len(counts), int(counts.sum(dtype=np.int64)), *seen)
+                        yield pa.record_batch([pa.array([v], pa.int64()) for v in row], names=names)
+
+    names = ["kind", "entries", "total", "n1", "n2", "n3", "n4"]
+    found = spark.range(1 << bits).mapInArrow(read, ", ".join(f"{n} long" for n in names))
+    rows = found.groupBy("kind").agg(*(F.sum(n) for n in names[1:])).collect()
     none = (0, 0, np.zeros(4, np.int64))
-    return {k: none for k in range(4)} | {r[0]: (r[1], r[2], np.array([x or 0 for x in r[3:]], np.int64)) for r in rows}
-
+    return dict.fromkeys(kinds, none) | {r[0]: (r[1], r[2], np.array(r[3:], np.int64)) for r in rows}
 
-def _count_neighbours(texts: DataFrame, folder: str, bits: int, discounts: tuple[float, float, float]) -> DataFrame:
-    """From the stored pairs: what each word's discounts free, and how many words each word follows."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.column(0).to_pylist():
-                stored = arrays.map_arrays(folder, f"{_PAIRS}-{shard}")
-                if stored is None:
-                    continue
-                pairs, counts = unmix(stored["keys"]), stored["counts"].astype(np.int64)
-                freed = _discount_of(counts, discounts)
-                yield arrays.blocks(_CONTEXTS, bits, *arrays.combine(pairs >> _HIGH << _HIGH, (np.add, counts), (np.add, freed)))
-                keys, ones = arrays.count_keys(pairs << _HIGH)
-                yield arrays.blocks(_FOLLOWERS, bits, keys, ones.astype(np.uint32))
-
-    def merge(kind: int, group: pa.Table) -> tuple[dict[str, np.ndarray], int, list[int]]:
-        if kind == _FOLLOWERS:
-            return _merge_counts(kind, group)
-        keys, counts, freed = arrays.read_blocks(group, np.uint64, np.int64, np.float64)
-        keys, counts, freed = arrays.combine(keys, (np.add, counts), (np.add, freed))
-        return {"keys": keys, "counts": counts, "freed": freed}, 0, []
-
-    spark = texts.sparkSession
-    shards = spark.range(0, 1 << bits, 1, 1 << bits)
-    return arrays.merge_shards(shards.mapInArrow(send, arrays.BLOCKS), folder, merge)
-
-
-def train(documents: DataFrame, text: str = "text") -> BigramModel:
-    """Learn a model from whole texts; a null text is an empty one."""
-    folder = new_folder(documents.sparkSession, "bigrams")
+def train(documents: DataFrame, text: str = "text", order: int = 3) -> NgramModel:
+    """Learn a model of runs of up to ``order`` words (at least 2) from whole texts; a null text is an empty one."""
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
+    spark = documents.sparkSession
+    folder = new_folder(spark, "ngrams")
     texts = documents.select(text)
-    bits = arrays.shard_bits(texts, text)
-    counted = _totals(_count_tokens(texts, folder, bits))
-    discounts = _discounts(counted[_PAIRS][2])
-    words, follow = counted[_WORDS], _totals(_count_neighbours(texts, folder, bits, discounts))[_FOLLOWERS]
-    follower_discounts = _discounts(follow[2])
-    once, twice = (int(n) for n in follow[2][:2])
-    freed = np.dot(follower_discounts, (once, twice, follow[0] - once - twice))
-    unseen = float(freed / follow[1]) if follow[1] else 1.0
-    return BigramModel(folder, bits, words[1], words[0], discounts, follow[1], follower_discounts, unseen)
+    bits = arrays.shard_bits(texts, text, (16 << 20) // order)
+    sent = _count_tokens(texts, bits, order)
+    for length in range(order, 0, -1):
+        sent = _store(sent, folder, bits, length)
+    sent.count()  # the last step sends nothing on; this runs them all
+    totals = _totals(spark, folder, bits, order)
+    discounts = tuple(_discounts(totals[_grams(length)][2]) for length in range(1, order + 1))
+    types, pairs, seen = totals[_grams(1)]
+    once, twice = (int(n) for n in seen[:2])
+    freed = np.dot(discounts[0], (once, twice, types - once - twice))
+    unseen = float(freed / pairs) if pairs else 1.0
+    return NgramModel(folder, bits, order, totals[_WORDS][1], totals[_WORDS][0], pairs, discounts, unseen)
 
 
 class _Scorer:
-    def __init__(self, model: BigramModel):
+    def __init__(self, model: NgramModel):
         self.model = model
-        self.arrays = [arrays.ArrayShards(model.folder, kind, model.bits) for kind in range(4)]
+        self.arrays = [arrays.ArrayShards(model.folder, kind, model.bits) for kind in range(2 * model.order)]
 
     def __call__(self, chunk: Chunk) -> dict[str, np.ndarray]:
         """Per text: tokens, known ones, and the log10 probability by single-word counts and by the model."""
         model = self.model
         tokens, first = _tokens(chunk)
-        distinct, place = np.unique(np.append(tokens, _START), return_inverse=True)
-        place, before = place[:-1], _before(place[:-1], first, place[-1])
+        distinct, place = np.unique(tokens, return_inverse=True)
 
         known, counts = self.arrays[_WORDS].lookup(distinct, "counts")
         base = np.log10((counts + 1.0) / (model.tokens + model.vocabulary + 1.0))
-        half = distinct >> _HIGH << _HIGH
-        _, follows = self.arrays[_FOLLOWERS].lookup(half, "counts")
-        follows = follows.astype(np.int64)
-        single = (follows - _discount_of(follows, model.follower_discounts)) / max(model.pair_types, 1)
-        single += model.unseen_share / (model.vocabulary + 1)
-        _, total, freed = self.arrays[_CONTEXTS].lookup(half, "counts", "freed")
-        seen = total > 0
-        backoff = np.where(seen, freed / np.maximum(total, 1), 1.0)
-
-        _, pairs = self.arrays[_PAIRS].lookup(_pair_keys(distinct[before], tokens), "counts")
-        pairs = pairs.astype(np.int64)
-        direct = (pairs - _discount_of(pairs, model.discounts)) / np.maximum(total[before], 1)
-        score = np.log10(direct + backoff[before] * single[place])
+        _, follows = self.arrays[_grams(1)].lookup(mix(distinct), "counts")
+        single = (follows - _discount_of(follows, model.discounts[0])) / max(model.pair_types, 1)
+        chance = (single + model.unseen_share / (model.vocabulary + 1))[place]
+
+        earlier = _history(tokens, first, model.order)
+        for length in range(2, model.order + 1):
+            context, discounts = _joined(earlier[1 - length :]), model.discounts[length - 1]
+            _, total, *seen = self.arrays[_contexts(length)].lookup(mix(context), "counts", "once", "twice", "more")
+            _, runs = self.arrays[_grams(length)].lookup(mix(context * _STEP + tokens), "counts")
+            freed = sum(d * n for d, n in zip(discounts, seen, strict=True))
+            after = (runs - _discount_of(runs, discounts) + freed * chance) / np.maximum(total, 1)
+            chance = np.where(total > 0, after, chance)
         return {
             "n_tokens": np.diff(first),
             "n_known": np.add.reduceat(known[place], first[:-1], dtype=np.int64),
             "base_score": np.add.reduceat(base[place], first[:-1]),
-            "score": np.add.reduceat(score, first[:-1]),
+            "score": np.add.reduceat(np.log10(chance), first[:-1]),
         }
 
 
-def score(documents: DataFrame, model: BigramModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def score(documents: DataFrame, model: NgramModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     Words are runs without white space, A-Z as a-z, and every text closes with

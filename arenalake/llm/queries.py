@@ -53,10 +53,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of each document under a bigram model that has not seen the held-out ones."""
+    """Log probability of each document under a trigram model that has not seen the held-out ones."""
     documents = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_FOLDS == HELD_OUT_FOLD, F.lit(False))
-    model = language_model.train(documents.where(~held_out))
+    model = language_model.train(documents.where(~held_out), order=3)
     return language_model.score(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from arenalake.llm import language_model
 from arenalake.llm.textbytes import mix, unmix
@@ -16,14 +17,19 @@ def _tokens(text: str | None) -> list[str]:
     return [w.decode() for w in (text or "").encode().lower().split()] + ["</s>"]
 
 
-def _direct(training: list[str | None], text: str | None) -> tuple[float, float]:
-    """Base and model score by plain counting."""
-    words, pairs = Counter(), Counter()
-    for t in training:
-        tokens = _tokens(t)
-        words.update(tokens)
-        pairs.update(zip(["<s>", *tokens], tokens, strict=False))
-    follows, context, freed = Counter(w for _, w in pairs), Counter(), defaultdict(float)
+def _runs(text: str | None, order: int) -> list[tuple[str, ...]]:
+    tokens = ["<s>"] * (order - 1) + _tokens(text)
+    return [tuple(tokens[i : i + order]) for i in range(len(tokens) - order + 1)]
+
+
+def _direct(training: list[str | None], asked: list[str | None], order: int) -> list[tuple[float, float]]:
+    """Base and model scores by plain counting."""
+    words = Counter(w for t in training for w in _tokens(t))
+    counts = {order: Counter(run for t in training for run in _runs(t, order))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter()
+        for run, c in counts[n + 1].items():
+            counts[n][run[1:]] += c if run[1] == "<s>" else 1
 
     def discounts(counts) -> list[float]:
         n = Counter(counts)
@@ -32,33 +38,49 @@ def _direct(training: list[str | None], text: str | None) -> tuple[float, float]
         y = n[1] / (n[1] + 2 * n[2])
         return [0] + [min(max(i - (i + 1) * y * n[i + 1] / n[i], 0), i) for i in (1, 2, 3)]
 
-    d, f = discounts(pairs.values()), discounts(follows.values())
-    for (a, _), n in pairs.items():
-        context[a] += n
-        freed[a] += d[min(n, 3)]
-    unseen = sum(f[min(n, 3)] for n in follows.values()) / len(pairs)
-    base = score = 0.0
-    tokens = _tokens(text)
-    for a, b in zip(["<s>", *tokens], tokens, strict=False):
-        base += math.log10((words[b] + 1) / (sum(words.values()) + len(words) + 1))
-        p = (follows[b] - f[min(follows[b], 3)]) / len(pairs) + unseen / (len(words) + 1)
-        if context[a]:
-            p = (pairs[a, b] - d[min(pairs[a, b], 3)] + freed[a] * p) / context[a]
-        score += math.log10(p)
-    return base, score
-
-
-def test_scores_match_direct_computation(spark):
+    d = {n: discounts(c.values()) for n, c in counts.items()}
+    context, freed = Counter(), defaultdict(float)
+    for n, runs in counts.items():
+        for run, c in runs.items():
+            context[n, run[:-1]] += c
+            freed[n, run[:-1]] += d[n][min(c, 3)]
+
+    def chance(run: tuple[str, ...]) -> float:
+        n = len(run)
+        if not n:
+            return 1 / (len(words) + 1)
+        shorter, total = chance(run[1:]), context[n, run[:-1]]
+        c = counts[n][run]
+        return (c - d[n][min(c, 3)] + freed[n, run[:-1]] * shorter) / total if total else shorter
+
+    every = sum(words.values()) + len(words) + 1
+    return [
+        (sum(math.log10((words[w] + 1) / every) for w in _tokens(t)), sum(math.log10(chance(r)) for r in _runs(t, order)))
+        for t in asked
+    ]
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_direct_computation(spark, order):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("a b C d é f g h ij kl".split(), range(1, 11), k=rng.randint(0, 40))) for _ in range(60)]
     texts += [None, "", "A\tb\n a"]
     schema = "doc_id int, text string"
-    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), schema).repartition(3))
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), schema).repartition(3), order=order)
     asked = [*texts[:10], None, "", "new words a b", "a " * 500]
     rows = {r.doc_id: r for r in language_model.score(spark.createDataFrame(list(enumerate(asked)), schema), model).collect()}
-    for i, text in enumerate(asked):
-        np.testing.assert_allclose((rows[i].base_score, rows[i].score), _direct(texts, text), rtol=1e-9)
-        assert rows[i].n_tokens == len(_tokens(text))
+    for i, expected in enumerate(_direct(texts, asked, order)):
+        np.testing.assert_allclose((rows[i].base_score, rows[i].score), expected, rtol=1e-9)
+        assert rows[i].n_tokens == len(_tokens(asked[i]))
+
+
+def test_two_words_back_count(spark):
+    texts = ["a x b", "c x d"] * 50
+    schema = "doc_id int, text string"
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), schema))
+    asked = spark.createDataFrame([(0, "a x b"), (1, "a x d")], schema)
+    scores = {r.doc_id: r.score for r in language_model.score(asked, model).collect()}
+    assert scores[0] > scores[1] + 1
 
 
 def test_held_out_text_is_predicted_better_than_by_single_words(spark):
