@@ -7,10 +7,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from arenalake.llm import language_model
-from arenalake.llm.textbytes import mix, unmix
+from arenalake.llm.textbytes import SPACE, SubstringHash, chunks, mix, unmix
 
 
 def _tokens(text: str | None) -> list[str]:
@@ -110,3 +111,19 @@ def test_nothing_to_learn_from(spark):
 def test_unmix_inverts_mix():
     values = np.random.default_rng(0).integers(0, 1 << 63, 1000).astype(np.uint64)
     assert (unmix(mix(values)) == values).all()
+
+
+def test_words_with_partly_equal_hashes_keep_their_own_counts(spark):
+    names = [f"w{i}" for i in range(300_000)]
+    (chunk,) = chunks(pa.array([" ".join(names)]))
+    hashes = SubstringHash(chunk.data, fold_case=True).of(*chunk.words(~SPACE)) >> np.uint64(32)
+    order = np.argsort(hashes)
+    at = np.flatnonzero(np.diff(hashes[order]) == 0)[0]
+    one, other = (names[i] for i in order[at : at + 2])
+    schema = "doc_id int, text string"
+    texts = [f"{one} left"] * 20 + [f"{other} right"] * 20
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), schema), order=2)
+    asked = [f"{one} left", f"{one} right"]
+    rows = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(list(enumerate(asked)), schema), model).collect()}
+    for i, (_, expected) in enumerate(_direct(texts, asked, 2)):
+        np.testing.assert_allclose(rows[i], expected, rtol=1e-9)
