@@ -35,8 +35,14 @@ FUNCTION_WORDS = frozenset(
     """.split()
 )
 
-# Elements whose content is never text of the page.
-_RAW = "script|style|noscript|template|svg|math|iframe|object|textarea|select|button|title|audio|video|canvas"
+# Elements whose content is not markup: it runs to their end tag.
+_RAW = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE)
+    for tag in "script style title textarea iframe noembed noframes".split()
+}
+# Elements whose content is never text of the page. One that is never closed hides nothing.
+_EMBEDDED = frozenset("noscript template svg math object select button audio video canvas".split())
+_FOREIGN = frozenset(("svg", "math"))
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp"
     " small span strike strong sub sup time tt u var wbr".split()
@@ -55,7 +61,7 @@ _ASIDE_NAMES = re.compile(
 _COMMENT_NAMES = re.compile(r"(?<![a-z])(?:comments?|commentlist|disqus|respond|replies|discussion)(?![a-z])")
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -92,6 +98,8 @@ def page_blocks(page: str) -> tuple[list[_Block], set[int]]:
     articles: set[int] = set()
     # Open elements as (tag, why set apart, section).
     stack: list[tuple[str, str | None, int]] = [("", None, 0)]
+    # Open embedded elements as (place in the stack, blocks before, and the unfinished block they stand in).
+    embedded: list[tuple[int, int, list[str], int, bool]] = []
     parts: list[str] = []
     linked = sections = 0
     in_link = False
@@ -111,14 +119,41 @@ def page_blocks(page: str) -> tuple[list[_Block], set[int]]:
         if in_link:
             linked += len(" ".join(text.split()))
 
+    def leave(depth: int) -> None:
+        """Close the elements from this place in the stack on; embedded ones among them had no end tag."""
+        while embedded and embedded[-1][0] >= depth:
+            place, before, held, held_linked, _ = embedded.pop()
+            if text := " ".join("".join(held).split()):
+                _, why, section = stack[place]
+                blocks.insert(before, _Block(text, held_linked, section, why is not None))
+        del stack[depth:]
+
     at = 0
-    for token in _TOKEN.finditer(page):
+    while token := _TOKEN.search(page, at):
         if token.start() > at:
             add(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        closed = not token["close"] and token["rest"].endswith("/")
+        if tag in _RAW:
+            if not token["close"] and not (closed and any(stack[e[0]][0] in _FOREIGN for e in embedded)):
+                end = _RAW[tag].search(page, at)
+                at = end.end() if end else len(page)
+            continue
+        if tag in _EMBEDDED:
+            if token["close"]:
+                depth = next((e[0] for e in reversed(embedded) if stack[e[0]][0] == tag), 0)
+                if depth:
+                    leave(depth + 1)
+                    _, before, parts, linked, in_link = embedded.pop()
+                    del blocks[before:], stack[depth:]
+            elif not closed:
+                embedded.append((len(stack), len(blocks), parts, linked, in_link))
+                stack.append((tag, *stack[-1][1:]))
+                parts, linked = [], 0
+            continue
         if tag in _INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -130,9 +165,9 @@ def page_blocks(page: str) -> tuple[list[_Block], set[int]]:
         if token["close"]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
-                    del stack[i:]
+                    leave(i)
                     break
-        elif tag not in _VOID and not token["rest"].endswith("/"):
+        elif tag not in _VOID and not closed:
             _, why, section = stack[-1]
             own = _set_apart(tag, token["rest"], section in articles)
             if tag in _MAIN and why != "comment":  # an article ends menus that were never closed
@@ -146,6 +181,7 @@ def page_blocks(page: str) -> tuple[list[_Block], set[int]]:
     if at < len(page):
         add(page[at:])
     close_block()
+    leave(1)
     return blocks, articles
 
 

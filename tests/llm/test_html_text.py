@@ -38,6 +38,16 @@ def test_odd_pages():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_embedded_elements_take_only_their_own_content():
+    for tag in ('<svg viewBox="0 0 1 1"/>', "<math/>", "<button>", "<object data='x'>", "<video src='x'>", "<video-player></video-player>"):
+        page = f"<article><p>{_LONG}</p>{tag}<p>{_LONG}</p></article><footer><button>Top</button></footer>"
+        assert main_text(page) == f"{_LONG}\n{_LONG}", tag
+    page = f"<article><p>{_LONG} <svg><style/><title>No</title><text>no</text></svg>And <object><p>no</p><b>no</b></object>more.</p><p>End"
+    assert main_text(page) == f"{_LONG} And more.\nEnd"
+    assert main_text(f"<article><p>Kept <button>too</p><p>{_LONG}</p></article>") == f"Kept\ntoo\n{_LONG}"
+    assert main_text("<p>a" + "<button>" * 20_000 + "b") == "a\nb"
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (1, "<p>a", "old"), (2, None, "old")], "page_id int, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "a"), (1, "a"), (2, "")]
