@@ -1,10 +1,14 @@
 """Extract the main text of web pages.
 
 A page is cut into blocks at its block-level tags. The first pass decides the
-clear blocks: poor are those in menus, page headers, footers, forms, notices,
-adverts or comments and those made of links; good are longer ones with the
-share of function words that running text has. In the second pass the other,
-mostly short, blocks take the label of the nearest decided block around them.
+clear blocks: poor are those in menus, page headers, footers and forms and those
+made of links; good are longer ones with the share of function words that
+running text has. In the second pass the other, mostly short, blocks take the
+label of the nearest decided block around them.
+
+A class or id can name an element as a notice, an advert or the like. That only
+raises the length from which its text is good; without such text it ranks below
+all other text of the page, and so do readers' comments of any length.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_CHARACTERS = 70
+MIN_NAMED_CHARACTERS = 200
 MIN_FUNCTION_WORDS = 0.2
 MAX_LINK_SHARE = 0.5
 
@@ -52,13 +57,26 @@ _ASIDE = frozenset("nav footer aside form dialog menu".split())
 _MAIN = frozenset(("article", "main"))
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog menu form".split())
 
-# Words in a class or id that mark what is not part of the main text.
-_ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menus?|breadcrumbs?|sidebar|footer|masthead|"
-    r"site-?header|page-?header|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri\w+|signup|"
-    r"login|search|share|sharing|social|related|recommend\w*|widget|pag(?:er|ination)|toolbar|copyright|disclaimer)(?![a-z])"
+# Names in a class or id that hint at what is not part of the main text, alone or joined with words for places and boxes.
+_PLACE = (
+    "site|page|main|top|bottom|left|right|primary|secondary|global|box|bar|lists?|links?|items?|container|wrapper|area|"
+    "block|section|buttons?|icons?|form|posts?|articles?|text|message|unit|slot|header|thread"
 )
-_COMMENT_NAMES = re.compile(r"(?<![a-z])(?:comments?|commentlist|disqus|respond|replies|discussion)(?![a-z])")
+
+
+def _names(words: str) -> re.Pattern[str]:
+    return re.compile(rf"(?<!\S)(?:(?:{_PLACE})-)*(?:{words})(?:-(?:{words}|{_PLACE}))*(?!\S)")
+
+
+_ASIDE_NAMES = _names(
+    r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav|navbar|navigation|menus?|breadcrumbs?|sidebar|footer|masthead|"
+    r"siteheader|pageheader|(?:site|page)-header|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
+    r"subscri[a-z]+|signup|login|search|share|sharing|social|related|recommend[a-z]*|widget|pager|pagination|toolbar|"
+    r"copyright|disclaimer"
+)
+_COMMENT_NAMES = _names("comments?|commentlist|disqus|respond|replies")
+# In an article these name a chapter.
+_DISCUSSION_NAMES = _names("discussion")
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -68,7 +86,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 
-_POOR, _OPEN, _GOOD = -1, 0, 1
+_POOR, _FAINT, _OPEN, _GOOD = range(-2, 2)
 
 
 class _Block:
@@ -80,35 +98,62 @@ class _Block:
         self.text, self.linked, self.section, self.aside = text, linked, section, aside
 
 
-def _set_apart(tag: str, attributes: str, in_main: bool) -> str | None:
-    """Why an element is not main text: "comment", "aside", or None."""
-    found = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    names = f"{found.get('class', '')} {found.get('id', '')}".replace("_", "-")
-    if _COMMENT_NAMES.search(names):
-        return "comment"
+class _Sections:
+    """Parts of a page that are judged for themselves: which are articles, and which have a name that speaks against them."""
+
+    def __init__(self):
+        self.count = 0
+        self.articles: set[int] = set()
+        self.inside: set[int] = set()  # articles and all sections in them
+        self.named: set[int] = set()
+        self.comments: set[int] = set()
+
+    def open(self, around: int, *kinds: set[int]) -> int:
+        self.count += 1
+        for kind in (*kinds, *(k for k in (self.inside, self.named, self.comments) if around in k)):
+            kind.add(self.count)
+        return self.count
+
+
+def _attributes(rest: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(rest)} if rest else {}
+
+
+def _set_apart(tag: str, found: dict[str, str], in_main: bool) -> bool:
+    """Whether an element is not main text by its kind, role or state."""
     hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
-    if tag in _ASIDE or hidden or found.get("role") in _ASIDE_ROLES or (tag == "header" and not in_main):
-        return "aside"
-    return "aside" if tag not in ("html", "body", *_MAIN) and _ASIDE_NAMES.search(names) else None
+    return tag in _ASIDE or hidden or found.get("role") in _ASIDE_ROLES or (tag == "header" and not in_main)
+
+
+def _section(tag: str, found: dict[str, str], around: int, sections: _Sections) -> int:
+    """The section of an element's text: a new one for articles and for what its name speaks against."""
+    if tag in _MAIN and around not in sections.comments:
+        return sections.open(0, sections.articles, sections.inside)
+    names = f"{found.get('class', '')} {found.get('id', '')}".replace("_", "-")
+    if tag in ("html", "body", *_MAIN) or names == " ":
+        return around
+    if _COMMENT_NAMES.search(names) or (around not in sections.inside and _DISCUSSION_NAMES.search(names)):
+        return sections.open(around, sections.named, sections.comments)
+    return sections.open(around, sections.named) if _ASIDE_NAMES.search(names) else around
 
 
-def page_blocks(page: str) -> tuple[list[_Block], set[int]]:
-    """The blocks of a page in order, and which sections are articles."""
+def page_blocks(page: str) -> tuple[list[_Block], _Sections]:
+    """The blocks of a page in order, and its sections."""
     blocks: list[_Block] = []
-    articles: set[int] = set()
-    # Open elements as (tag, why set apart, section).
-    stack: list[tuple[str, str | None, int]] = [("", None, 0)]
+    sections = _Sections()
+    # Open elements as (tag, whether set apart, section).
+    stack: list[tuple[str, bool, int]] = [("", False, 0)]
     # Open embedded elements as (place in the stack, blocks before, and the unfinished block they stand in).
     embedded: list[tuple[int, int, list[str], int, bool]] = []
     parts: list[str] = []
-    linked = sections = 0
+    linked = 0
     in_link = False
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(_Block(text, linked, stack[-1][2], stack[-1][1] is not None))
+            blocks.append(_Block(text, linked, stack[-1][2], stack[-1][1]))
         parts.clear()
         linked = 0
 
@@ -124,8 +169,8 @@ def page_blocks(page: str) -> tuple[list[_Block], set[int]]:
         while embedded and embedded[-1][0] >= depth:
             place, before, held, held_linked, _ = embedded.pop()
             if text := " ".join("".join(held).split()):
-                _, why, section = stack[place]
-                blocks.insert(before, _Block(text, held_linked, section, why is not None))
+                _, aside, section = stack[place]
+                blocks.insert(before, _Block(text, held_linked, section, aside))
         del stack[depth:]
 
     at = 0
@@ -168,27 +213,25 @@ def page_blocks(page: str) -> tuple[list[_Block], set[int]]:
                     leave(i)
                     break
         elif tag not in _VOID and not closed:
-            _, why, section = stack[-1]
-            own = _set_apart(tag, token["rest"], section in articles)
-            if tag in _MAIN and why != "comment":  # an article ends menus that were never closed
-                sections += 1
-                section, why = sections, own
-                articles.add(section)
             if tag in ("p", "li") and stack[-1][0] == tag:  # closed by the next one
-                _, why, section = stack[-2]
                 stack.pop()
-            stack.append((tag, why or own, section))
+            _, aside, around = stack[-1]
+            found = _attributes(token["rest"])
+            section = _section(tag, found, around, sections)
+            if section in sections.articles and section != around:  # an article ends menus that were never closed
+                aside = False
+            stack.append((tag, aside or _set_apart(tag, found, around in sections.inside), section))
     if at < len(page):
         add(page[at:])
     close_block()
     leave(1)
-    return blocks, articles
+    return blocks, sections
 
 
-def _first_label(block: _Block) -> int:
+def _first_label(block: _Block, named: bool) -> int:
     if block.aside or block.linked > MAX_LINK_SHARE * len(block.text):
         return _POOR
-    if len(block.text) < MIN_CHARACTERS:
+    if len(block.text) < (MIN_NAMED_CHARACTERS if named else MIN_CHARACTERS):
         return _OPEN
     words = _WORD.findall(block.text.lower())
     return _GOOD if sum(w in FUNCTION_WORDS for w in words) >= MIN_FUNCTION_WORDS * len(words) > 0 else _OPEN
@@ -199,26 +242,29 @@ def main_text(page: str | None) -> str:
 
     An open block looks for decided ones in its own section only: an article is
     not judged by the menu before it. Where a section has none, its open blocks
-    are kept if it is an article or the page has no better text.
+    are kept if it is an article or the page has no better text. Comments are
+    kept only if the page has no other text.
     """
-    blocks, articles = page_blocks(page or "")
-    first = [_first_label(b) for b in blocks]
+    blocks, sections = page_blocks(page or "")
+    first = [_first_label(b, b.section in sections.named) for b in blocks]
     labels = list(first)
     nearest: dict[int, tuple[int, int]] = {}
     before: list[tuple[int, int] | None] = []
     for i, block in enumerate(blocks):
         before.append(nearest.get(block.section))
-        if first[i] and not block.aside:
+        if first[i] != _OPEN and not block.aside:
             nearest[block.section] = (i, first[i])
     nearest.clear()
     for i in range(len(blocks) - 1, -1, -1):
         section = blocks[i].section
-        if not first[i]:
+        if first[i] == _OPEN:
             sides = [(abs(i - at), -label) for at, label in filter(None, (before[i], nearest.get(section)))]
-            labels[i] = -min(sides)[1] if sides else (_GOOD if section in articles else _OPEN)
+            alone = _GOOD if section in sections.articles else _FAINT if section in sections.named else _OPEN
+            labels[i] = -min(sides)[1] if sides else alone
         elif not blocks[i].aside:
             nearest[section] = (i, first[i])
-    least = _GOOD if _GOOD in labels else _OPEN
+    labels = [min(label, _FAINT) if b.section in sections.comments else label for b, label in zip(blocks, labels, strict=True)]
+    least = max([_FAINT, *labels])
     return "\n".join(b.text for b, label in zip(blocks, labels, strict=True) if label >= least)
 
 

@@ -48,6 +48,19 @@ def test_embedded_elements_take_only_their_own_content():
     assert main_text("<p>a" + "<button>" * 20_000 + "b") == "a\nb"
 
 
+def test_names_do_not_take_running_text():
+    for start in ("<body class='comments-open'>", "<article class='post has-comments'>", "<body class='sidebar'><main id='comments'>"):
+        assert main_text(f"{start}<h1>Title</h1><p>{_LONG}</p>") == f"Title\n{_LONG}", start
+    for name in ("discussion", "related-work"):
+        page = f"<article><p>{_LONG}</p><section id='{name}'><h2>More</h2><p>{_LONG}</p></section></article>"
+        assert main_text(page) == f"{_LONG}\nMore\n{_LONG}", name
+    assert main_text(f"<div class='has-sidebar'><p>{_LONG}</p></div>") == _LONG
+    long = f"{_LONG} {_LONG}"
+    assert main_text(f"<p>{_LONG}</p><div class='widget'><h2>More</h2><p>{long}</p></div>") == f"{_LONG}\nMore\n{long}"
+    assert main_text(f"<div class='comments'><p>{long}</p></div>") == long
+    assert main_text(f"<p>{_LONG}</p><div class='comment-list'><p>{long}</p></div><div id='main_menu'>Short</div>") == _LONG
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (1, "<p>a", "old"), (2, None, "old")], "page_id int, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "a"), (1, "a"), (2, "")]
