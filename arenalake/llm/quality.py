@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalake.llm.textbytes import LEADING, SPACE, Chunk, SubstringHash, chunks, mix, whole_windows, window_hashes
+from arenalake.llm.textbytes import ALPHANUMERIC, LEADING, SPACE, Chunk, SubstringHash, chunks, mix, whole_windows, window_hashes
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -31,7 +31,7 @@ _STRESS = np.isin(np.arange(256), list(b"!?"))
 #: Counts taken from every text.
 TRAITS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "n_lines", "n_upper", "n_letters", "n_stress", "n_short_words",
+    "n_lines", "n_upper", "n_letters", "n_stress", "n_short_words", "n_marks",
 )
 
 #: Rules as (numerator, denominator, fine up to, poor from): the ratio votes
@@ -43,7 +43,7 @@ RULES = (
     ("n_stress", "n_words", 0.1, 0.4),
     ("n_repeat_words", "n_words", 0.1, 0.2),
     ("n_dup_lines", "n_lines", 0.1, 0.3),
-    ("n_long_words", "n_words", 0.85, 0.97),
+    ("n_long_words", "n_plain_words", 0.85, 0.97),
     ("word_chars", "n_words", 8.0, 12.0),
 )
 RULE_MINIMUM = 5
@@ -89,6 +89,8 @@ def chunk_traits(chunk: Chunk) -> dict[str, np.ndarray]:
 
     characters = np.concatenate(([0], np.cumsum(LEADING[chunk.data])))
     length = characters[ends] - characters[starts]
+    plain = np.concatenate(([0], np.cumsum(ALPHANUMERIC[chunk.data])))
+    marks = plain[ends] == plain[starts]  # words such as "|" that have no letter or digit
     return {
         "n_words": n_words,
         "word_chars": _per_text(chunk, LEADING & ~SPACE),
@@ -99,7 +101,8 @@ def chunk_traits(chunk: Chunk) -> dict[str, np.ndarray]:
         "n_upper": _per_text(chunk, _UPPER),
         "n_letters": _per_text(chunk, _LETTER),
         "n_stress": _per_text(chunk, _STRESS),
-        "n_short_words": np.bincount(owner[length <= 3], minlength=texts),
+        "n_short_words": np.bincount(owner[(length <= 3) & ~marks], minlength=texts),
+        "n_marks": np.bincount(owner[marks], minlength=texts),
     }
 
 
@@ -111,7 +114,8 @@ def base_failed(traits: dict[str, np.ndarray]) -> np.ndarray:
 
 def votes(traits: dict[str, np.ndarray]) -> np.ndarray:
     """One row per text, one column per rule: 1 for poor, 0 for fine, -1 for no vote."""
-    traits = traits | {"n_long_words": traits["n_words"] - traits["n_short_words"]}
+    plain = traits["n_words"] - traits["n_marks"]
+    traits = traits | {"n_plain_words": plain, "n_long_words": plain - traits["n_short_words"]}
     cast = np.full((len(traits["n_words"]), len(RULES)), -1, np.int8)
     for i, (part, whole, fine, poor) in enumerate(RULES):
         ratio = traits[part] / np.maximum(traits[whole], 1)
@@ -124,12 +128,13 @@ def votes(traits: dict[str, np.ndarray]) -> np.ndarray:
 class RuleWeights:
     """How often each rule votes "poor" on poor and on fine documents, and how many documents are poor."""
 
-    # A rule whose alarm is false more often than this is not worth having.
-    MAX_FALSE_ALARMS = 0.001
+    # What is expected of a rule on fine documents before any are seen, and how many documents that counts for.
+    FALSE_ALARMS = 0.001
+    PRIOR_DOCUMENTS = 100
 
     def __init__(self, rules: int = len(RULES)):
         self.poor_share = 0.1
-        self.alarms = np.array([np.full(rules, self.MAX_FALSE_ALARMS), np.full(rules, 0.5)])  # on fine, on poor
+        self.alarms = np.array([np.full(rules, self.FALSE_ALARMS), np.full(rules, 0.5)])  # on fine, on poor
 
     def fine_probability(self, cast: np.ndarray) -> np.ndarray:
         """Posterior probability that a document with these votes is fine."""
@@ -141,14 +146,14 @@ class RuleWeights:
     def fit(self, patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-9) -> RuleWeights:
         """Expectation-maximisation over distinct vote patterns and their numbers of documents.
 
-        One document's worth of prior counts per rule keeps the rates off 0 and 1.
+        All rates are free; the prior counts keep them off 0 and 1 and fade as documents are added.
         """
+        prior = np.array([[self.PRIOR_DOCUMENTS], [1]])
+        expected = np.array([[self.FALSE_ALARMS], [0.5]])
         while len(patterns):
             fine = self.fine_probability(patterns)
             weights = np.stack((fine, 1 - fine)) * counts
-            alarms = (weights @ (patterns == 1) + 0.5 * self.MAX_FALSE_ALARMS) / (weights @ (patterns >= 0) + 1)
-            alarms[0] = np.minimum(alarms[0], self.MAX_FALSE_ALARMS)
-            alarms[1] = np.clip(alarms[1], 2 * self.MAX_FALSE_ALARMS, 0.95)
+            alarms = (weights @ (patterns == 1) + prior * expected) / (weights @ (patterns >= 0) + prior)
             poor_share = np.clip(weights[1].sum() / counts.sum(), 1e-4, 0.5)
             moved = max(np.abs(alarms - self.alarms).max(), abs(poor_share - self.poor_share))
             self.alarms, self.poor_share = alarms, poor_share

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 
+import numpy as np
+
 from arenalake.llm.quality import RuleWeights, judge_quality, keep_fine_documents
 
 
@@ -44,3 +47,23 @@ def test_counts_and_verdicts(spark):
 def test_nothing_to_judge(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id int, text string")).count() == 0
     assert RuleWeights().poor_share == 0.1
+
+
+def test_rule_that_fires_on_one_in_a_hundred_fine_documents():
+    cast = np.array(list(itertools.product((0, 1), repeat=7)))
+    on_fine, on_poor = np.array([0.01] + [0.0001] * 6), np.array([0.3] * 7)
+    fine, poor = (share * np.prod(np.where(cast == 1, rate, 1 - rate), axis=1) for share, rate in ((0.98, on_fine), (0.02, on_poor)))
+    weights = RuleWeights().fit(cast, 1_000_000 * (fine + poor))
+    rejected = weights.fine_probability(cast) < 0.5
+    assert fine[rejected].sum() < 0.001
+    assert poor[rejected].sum() > 0.5 * poor.sum()
+    np.testing.assert_allclose(weights.alarms[0][0], 0.01, rtol=0.1)
+
+
+def test_lists_of_marked_words_are_poor(spark):
+    rng = random.Random(5)
+    texts = [_prose(rng, 100) for _ in range(200)]
+    texts += [" | ".join(rng.choices(["reading", "morning", "window", "garden", "evening"], k=60)) for _ in range(10)]
+    rows = judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(200, 210))
+    assert all(r.n_marks == (59 if r.doc_id >= 200 else 0) for r in rows)
