@@ -28,12 +28,15 @@ from arenalake.llm.textbytes import Chunk, SubstringHash, chunks, mix
 from arenalake.sources.storage import new_folder
 
 LENGTH = 200
+# Bytes of text for each shard of what is learned from them.
+SHARD_BYTES = 8 << 20
 
 _GRAM = 8
 _PREFIX = 8  # bytes of the surroundings' hash before each suffix, by which suffixes are dealt out in ranges
 # Suffixes that a task gathers before it sends them as sorted runs.
 _RUN_SUFFIXES = 100_000
 
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _ENTRY = np.dtype([("shared", "<u2"), ("rest", "<u2"), ("left", "<u2"), ("again", "u1"), ("key", "<u8")])
 
 
@@ -211,7 +214,7 @@ def repeated_reach(merged: Iterator[tuple[int, bytes, tuple]], length: int) -> d
             left_hash = mix(left_hash + padded[:, left - 1] + np.uint64(1))
         fits = np.flatnonzero((left_room[member] >= left) & (right_room[member] >= right))
         together = np.cumsum(common < right).astype(np.uint64)
-        hit = member[fits[_twins(mix(together[fits]) ^ left_hash[fits])]]
+        hit = member[fits[_twins(mix(left_hash[fits] * _SPREAD + together[fits]))]]
         nearest[hit] = np.minimum(nearest[hit], distance)
         farthest[hit] = distance
     # Suffixes with equal left parts that one task met twice repeat as far as they fit.
@@ -284,7 +287,9 @@ def _sort_suffixes(documents: DataFrame, folder: str, bits: int, length: int) ->
     arrays.merge_shards(documents.mapInArrow(send, arrays.BLOCKS), folder, merge).count()
 
 
-def cut_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def cut_repeats(
+    documents: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """One row per document: id, the bytes that are ``kept``, ``n_bytes`` it had, ``n_removed``, ``n_spans``, ``kept_sha256``.
 
     Texts are taken as UTF-8; a null text is empty. A byte is removed if a
@@ -295,7 +300,7 @@ def cut_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "te
     """
     source = documents.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
     folder = new_folder(documents.sparkSession, "repeats")
-    bits = arrays.shard_bits(source, "text")
+    bits = arrays.shard_bits(source, "text", shard_bytes)
     _find_repeated_surroundings(source.select("text"), folder, bits, length)
     _sort_suffixes(source.select("text"), folder, bits, length)
 
@@ -304,7 +309,7 @@ def cut_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "te
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 anchors = _Anchors(chunk, length)
-                found, before, after = reach.lookup(anchors.keys(), "before", "after")
+                found, before, after = reach.lookup(anchors.keys(), "before", "after", dealt_by=anchors.surroundings())
                 at = anchors.at[found]
                 change = np.zeros(len(chunk.data) + 1, np.int32)
                 np.add.at(change, at - before[found], 1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from arenalake.llm.repeats import LoserTree, cut_repeats
 
 
@@ -47,6 +49,22 @@ def test_repeats_match_brute_force(spark):
     assert [(rows[i].n_removed, rows[i].n_spans, rows[i].kept_sha256) for i in range(len(texts))] == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 40, 1 << 14])
+def test_many_passages_in_one_or_many_shards(spark, shard_bytes):
+    rng = random.Random(8)
+
+    def word(n: int) -> str:
+        return "".join(rng.choice("abcdefgh") for _ in range(n))
+
+    passages = [word(rng.randint(190, 260)) for _ in range(700)]
+    # Most passages occur twice, and those of just over 200 bytes have one-byte neighbourhoods that differ.
+    texts = [word(rng.randint(0, 90)) + p + word(rng.randint(0, 90)) for p in passages + passages[:600]]
+    source = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(6)
+    rows = {r.doc_id: r for r in cut_repeats(source, shard_bytes=shard_bytes).collect()}
+    expected = _brute_force([t.encode() for t in texts], 200)
+    assert [(rows[i].n_removed, rows[i].n_spans, rows[i].kept_sha256) for i in range(len(texts))] == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert cut_repeats(spark.createDataFrame([], "doc_id int, text string")).count() == 0
 
