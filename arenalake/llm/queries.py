@@ -1,22 +1,26 @@
 """The corpus operators applied to a folder of tables.
 
 Every function takes a session and a folder that holds Parquet tables:
-``documents`` (doc_id, text, source), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html).
+``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings``
+(vec_id, embedding).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalake.llm import (
+    clustering,
     decontamination,
+    filter_audit,
     html_text,
     language_model,
     line_dedup,
     mixing,
     near_duplicates,
+    personal_data,
     quality,
     repeats,
     sharding,
@@ -117,3 +121,33 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes each document loses to long strings that occur elsewhere too, and a digest of the rest."""
     return repeats.cut_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster and its distance from the centroid, with a digest of the centroid."""
+    clusters = clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+    return clusters.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, plain or disguised, and a digest of the plain finds."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("found", lambda s: ~s["disguised"])
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each filter removes in each language, for every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
