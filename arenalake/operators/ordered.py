@@ -46,8 +46,9 @@ def with_global_neighbour(
     tagged = ranged.withColumn(out, F.lag(F.col(value), 1).over(within)).withColumn(
         "__pos", rank_in_slice
     )
-    # The edge of each slice: its last row's value, as a struct ordered like the sort.
-    edge_order = F.struct(*[F.col(c) for c in order])
+    # The edge of each slice is its last row's value. Nulls stand at the upper end of the sort, but a
+    # struct would compare them as smallest.
+    edge_order = F.struct(*[part for c in order for part in (F.col(c).isNull(), F.col(c))])
     edges = ranged.groupBy(_SLICE).agg(
         (F.min_by(F.col(value), edge_order) if following else F.max_by(F.col(value), edge_order)).alias(
             "__edge"

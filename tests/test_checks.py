@@ -148,6 +148,23 @@ def test_ungrouped_ordered_checks_match_brute_force(spark):
     assert got == expected
 
 
+def test_ungrouped_ranges_with_null_bounds(spark):
+    start = D(2020, 1, 1)
+    chain = [(i, start + dt.timedelta(days=i), start + dt.timedelta(days=i + 2)) for i in range(400)]
+    for missing in ([], [(900, None, start)], [(900, start, None), (901, None, None), (902, None, start), (903, start, start)]):
+        ranges = spark.createDataFrame(chain + missing, "id int, lo date, hi date").repartition(7)
+        rows = sorted(chain + missing, key=lambda r: (r[1] is None, r[1] or start, r[2] is None, r[2] or start))
+        expected = {}
+        for row, following in zip(rows, [*rows[1:], (None, None, None)]):
+            if row[1] is None or row[2] is None:
+                expected[row[0]] = "null_bound"
+            elif row[1] >= row[2]:
+                expected[row[0]] = "inverted"
+            elif following[1] is not None and row[2] > following[1]:
+                expected[row[0]] = "overlap"
+        assert {r.id: r.reason for r in qc.check_exclusive_ranges(ranges, "lo", "hi").collect()} == expected
+
+
 def test_clan_components_match_brute_force(spark):
     from arenalake.operators.components import clan_components
 
