@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from arenalake.operators import quality as qc
@@ -148,7 +149,16 @@ def test_ungrouped_ordered_checks_match_brute_force(spark):
     assert got == expected
 
 
-def test_ungrouped_ranges_with_null_bounds(spark):
+@pytest.fixture
+def many_slices(spark):
+    """Small tables are cut into as many partitions as large ones."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_ungrouped_ranges_with_null_bounds(spark, many_slices):
     start = D(2020, 1, 1)
     chain = [(i, start + dt.timedelta(days=i), start + dt.timedelta(days=i + 2)) for i in range(400)]
     for missing in ([], [(900, None, start)], [(900, start, None), (901, None, None), (902, None, start), (903, start, start)]):
