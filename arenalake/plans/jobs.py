@@ -23,9 +23,11 @@ from arenalake.operators import quality as qc
 from arenalake.operators import reshape as rs
 from arenalake.plans import activity as ac
 from arenalake.plans import analytics as an
+from arenalake.plans import battles as bt
 from arenalake.plans import checks as chk
 from arenalake.plans import decks as dk
 from arenalake.plans import discovery as dc
+from arenalake.plans import drift as dr
 from arenalake.plans import history as hs
 from arenalake.plans import outcomes as oc
 from arenalake.plans import runs
@@ -268,8 +270,38 @@ def card_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return dk.card_recommendations(_decks(w), w.fct_player_card_holdings, w.dim_cards)
 
 
+# Battles in time order -------------------------------------------------------
+
+def play_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's sittings with results and longest losing streak."""
+    return bt.play_sessions(_wh(spark, root).stg_battle_info)
+
+
+def fetch_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """How many times a day each player's battle log must be fetched to lose no battle."""
+    return bt.fetch_schedule(_wh(spark, root).stg_battle_info)
+
+
+def clan_battle_record(spark: SparkSession, root: str) -> DataFrame:
+    """How each clan fares against every other, each battle counted for the clans of its day."""
+    w = _wh(spark, root)
+    return bt.clan_battle_record(w.fct_battles, hs.player_history(w.stg_players))
+
+
+def card_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of days between lasting shifts of each card's win rate."""
+    w = _wh(spark, root)
+    return bt.card_trend_breaks(w.player_card_usage, w.fct_battles)
+
+
 # Changes and gaps between landing days --------------------------------------
 
+def raw_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How often every field of the raw documents is filled each landing day."""
+    return dr.raw_field_drift({"battle_log": _logs(spark, root), "player": _players(spark, root), "clan": _clans(spark, root)})
+
+
+
 def player_history(spark: SparkSession, root: str) -> DataFrame:
     """Dated versions of each player's name and clan."""
     return hs.player_history(_wh(spark, root).stg_players)

@@ -208,6 +208,7 @@ def _reference_steps() -> dict[str, tuple[str, list[str]]]:
     from arenalake.operators import staging as s
     from arenalake.plans import activity as ac
     from arenalake.plans import analytics as a
+    from arenalake.plans import battles as b
     from arenalake.plans import decks as d
     from arenalake.plans import history as h
     from arenalake.plans import jobs as j
@@ -262,6 +263,9 @@ def _reference_steps() -> dict[str, tuple[str, list[str]]]:
             d.CARD_RECOMMENDATIONS_SQL, ["battle_decks", "fct_player_card_holdings", "dim_cards"]
         ),
         "player_history": (h.PLAYER_HISTORY_SQL, ["stg_players"]),
+        "play_sessions": (b.PLAY_SESSIONS_SQL, ["stg_battle_info"]),
+        "fetch_schedule": (b.FETCH_SCHEDULE_SQL, ["stg_battle_info"]),
+        "clan_battle_record": (b.CLAN_BATTLE_RECORD_SQL, ["fct_battles", "player_history"]),
         "roster_changes": (h.ROSTER_CHANGES_SQL, ["stg_clan_members"]),
         "battle_log_coverage": (h.BATTLE_LOG_COVERAGE_SQL, ["stg_players", "flatten_battles", "stg_battle_info"]),
         "check_unique": (j.CHECK_UNIQUE_SQL, ["stg_cards"]),
