@@ -6,9 +6,10 @@ made of links; good are longer ones with the share of function words that
 running text has. In the second pass the other, mostly short, blocks take the
 label of the nearest decided block around them.
 
-A class or id can name an element as a notice, an advert or the like. That only
-raises the length from which its text is good; without such text it ranks below
-all other text of the page, and so do readers' comments of any length.
+A class or id can name an element. What is named as an advert, a notice, a list
+of related pages or readers' comments is poor whatever its length. Names of other
+surroundings, such as menus and sidebars, only raise the length from which a
+text is good, as they also stand on wrappers of whole pages.
 """
 
 from __future__ import annotations
@@ -69,12 +70,14 @@ def _names(words: str) -> re.Pattern[str]:
 
 
 _ASIDE_NAMES = _names(
-    r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav|navbar|navigation|menus?|breadcrumbs?|sidebar|footer|masthead|"
-    r"siteheader|pageheader|(?:site|page)-header|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
-    r"subscri[a-z]+|signup|login|search|share|sharing|social|related|recommend[a-z]*|widget|pager|pagination|toolbar|"
+    r"banner|nav|navbar|navigation|menus?|breadcrumbs?|sidebar|footer|masthead|siteheader|pageheader|(?:site|page)-header|"
+    r"alert|popup|modal|overlay|subscri[a-z]+|signup|login|search|share|sharing|social|widget|pager|pagination|toolbar|"
     r"copyright|disclaimer"
 )
-_COMMENT_NAMES = _names("comments?|commentlist|disqus|respond|replies")
+_FOREIGN_NAMES = _names(
+    r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|cookies?|consent|gdpr|notices?|newsletter|related|recommend(?:ed|ations?)|"
+    r"comments?|commentlist|disqus|respond|replies"
+)
 # In an article these name a chapter.
 _DISCUSSION_NAMES = _names("discussion")
 
@@ -86,7 +89,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 
-_POOR, _FAINT, _OPEN, _GOOD = range(-2, 2)
+_POOR, _OPEN, _GOOD = range(-1, 2)
 
 
 class _Block:
@@ -106,11 +109,11 @@ class _Sections:
         self.articles: set[int] = set()
         self.inside: set[int] = set()  # articles and all sections in them
         self.named: set[int] = set()
-        self.comments: set[int] = set()
+        self.foreign: set[int] = set()  # adverts, notices, comments and the like
 
     def open(self, around: int, *kinds: set[int]) -> int:
         self.count += 1
-        for kind in (*kinds, *(k for k in (self.inside, self.named, self.comments) if around in k)):
+        for kind in (*kinds, *(k for k in (self.inside, self.named, self.foreign) if around in k)):
             kind.add(self.count)
         return self.count
 
@@ -127,13 +130,13 @@ def _set_apart(tag: str, found: dict[str, str], in_main: bool) -> bool:
 
 def _section(tag: str, found: dict[str, str], around: int, sections: _Sections) -> int:
     """The section of an element's text: a new one for articles and for what its name speaks against."""
-    if tag in _MAIN and around not in sections.comments:
+    if tag == "main" or (tag == "article" and around not in sections.foreign):
         return sections.open(0, sections.articles, sections.inside)
     names = f"{found.get('class', '')} {found.get('id', '')}".replace("_", "-")
     if tag in ("html", "body", *_MAIN) or names == " ":
         return around
-    if _COMMENT_NAMES.search(names) or (around not in sections.inside and _DISCUSSION_NAMES.search(names)):
-        return sections.open(around, sections.named, sections.comments)
+    if _FOREIGN_NAMES.search(names) or (around not in sections.inside and _DISCUSSION_NAMES.search(names)):
+        return sections.open(around, sections.foreign)
     return sections.open(around, sections.named) if _ASIDE_NAMES.search(names) else around
 
 
@@ -228,10 +231,10 @@ def page_blocks(page: str) -> tuple[list[_Block], _Sections]:
     return blocks, sections
 
 
-def _first_label(block: _Block, named: bool) -> int:
-    if block.aside or block.linked > MAX_LINK_SHARE * len(block.text):
+def _first_label(block: _Block, sections: _Sections) -> int:
+    if block.aside or block.section in sections.foreign or block.linked > MAX_LINK_SHARE * len(block.text):
         return _POOR
-    if len(block.text) < (MIN_NAMED_CHARACTERS if named else MIN_CHARACTERS):
+    if len(block.text) < (MIN_NAMED_CHARACTERS if block.section in sections.named else MIN_CHARACTERS):
         return _OPEN
     words = _WORD.findall(block.text.lower())
     return _GOOD if sum(w in FUNCTION_WORDS for w in words) >= MIN_FUNCTION_WORDS * len(words) > 0 else _OPEN
@@ -242,11 +245,11 @@ def main_text(page: str | None) -> str:
 
     An open block looks for decided ones in its own section only: an article is
     not judged by the menu before it. Where a section has none, its open blocks
-    are kept if it is an article or the page has no better text. Comments are
-    kept only if the page has no other text.
+    are kept if it is an article, or if it has no name that speaks against it
+    and the page has no better text.
     """
     blocks, sections = page_blocks(page or "")
-    first = [_first_label(b, b.section in sections.named) for b in blocks]
+    first = [_first_label(b, sections) for b in blocks]
     labels = list(first)
     nearest: dict[int, tuple[int, int]] = {}
     before: list[tuple[int, int] | None] = []
@@ -259,12 +262,11 @@ def main_text(page: str | None) -> str:
         section = blocks[i].section
         if first[i] == _OPEN:
             sides = [(abs(i - at), -label) for at, label in filter(None, (before[i], nearest.get(section)))]
-            alone = _GOOD if section in sections.articles else _FAINT if section in sections.named else _OPEN
+            alone = _GOOD if section in sections.articles else _POOR if section in sections.named else _OPEN
             labels[i] = -min(sides)[1] if sides else alone
         elif not blocks[i].aside:
             nearest[section] = (i, first[i])
-    labels = [min(label, _FAINT) if b.section in sections.comments else label for b, label in zip(blocks, labels, strict=True)]
-    least = max([_FAINT, *labels])
+    least = max([_OPEN, *labels])
     return "\n".join(b.text for b, label in zip(blocks, labels, strict=True) if label >= least)
 
 

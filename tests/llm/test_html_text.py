@@ -57,10 +57,22 @@ def test_names_do_not_take_running_text():
     assert main_text(f"<div class='has-sidebar'><p>{_LONG}</p></div>") == _LONG
     long = f"{_LONG} {_LONG}"
     assert main_text(f"<p>{_LONG}</p><div class='widget'><h2>More</h2><p>{long}</p></div>") == f"{_LONG}\nMore\n{long}"
-    assert main_text(f"<div class='comments'><p>{long}</p></div>") == long
     assert main_text(f"<p>{_LONG}</p><div class='comment-list'><p>{long}</p></div><div id='main_menu'>Short</div>") == _LONG
 
 
+def test_adverts_notices_and_comments_go_whatever_their_length():
+    long = f"{_LONG} {_LONG} {_LONG}"
+    for name in ("ad", "advert-box", "cookie-notice", "consent", "comments", "comment-list", "related-posts", "sponsored", "newsletter"):
+        part = f"<div class='{name}'><p>{long}</p><article><p>{long}</p></article></div>"
+        assert main_text(part) == "", name
+        assert main_text(f"<article><p>{_LONG}</p>{part}<p>The end.</p></article>") == f"{_LONG}\nThe end.", name
+    assert main_text("<nav>Menu</nav><div id='sidebar'>Short</div><footer>Foot</footer>") == ""
+    for chapter in ("discussion", "related-work", "notice-period", "adaptation", "commentary"):
+        page = f"<article><p>{_LONG}</p><section id='{chapter}'><h2>More</h2><p>{long}</p></section></article>"
+        assert main_text(page) == f"{_LONG}\nMore\n{long}", chapter
+    assert main_text(f"<div class='cookie-notice'><main><p>{_LONG}</p></main></div>") == _LONG
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (1, "<p>a", "old"), (2, None, "old")], "page_id int, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "a"), (1, "a"), (2, "")]
