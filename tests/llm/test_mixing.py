@@ -55,5 +55,26 @@ def test_preferred_documents_are_taken_more_often(spark):
     assert taken[4] > taken[2] > taken[0]
 
 
+def test_copies_average_what_documents_can_expect(spark):
+    rows = [(i, " ".join(["w"] * (4, 10, 40)[i % 3]), "st"[i % 7 > 4]) for i in range(9000)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    expected, seen, seeds = {}, {}, (1, 2, 3)
+    for seed in seeds:
+        for r in mixing.mix_sources(documents, seed=seed).groupBy("source", "size").agg({"copies": "avg", "expected": "avg"}).collect():
+            expected[r.source, r["size"]] = r["avg(expected)"]
+            seen[r.source, r["size"]] = seen.get((r.source, r["size"]), 0) + r["avg(copies)"] / len(seeds)
+    assert expected["s", 40] > expected["s", 10] > expected["s", 4]
+    assert seen == pytest.approx(expected, abs=0.03)
+
+
+def test_repeated_ids_and_rows_meet_the_target(spark):
+    rows = [(7, "one two three", "s")] * 900 + [(7, f"other text {i}", "s") for i in range(600)] + [(i, "a b c", "t") for i in range(1500)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(4)
+    mixed = mixing.mix_sources(documents, weights=(1, 2)).groupBy("source", "target").sum("taken").collect()
+    assert all(abs(r["sum(taken)"] - r.target) < 0.05 * r.target for r in mixed)
+    written = mixing.mixed_documents(documents, weights=(1, 2)).groupBy("source").count().collect()
+    assert {r.source: 3 * r["count"] for r in written} == pytest.approx({r.source: r["sum(taken)"] for r in mixed}, rel=0.05)
+
+
 def test_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id int, text string, source string")).count() == 0
