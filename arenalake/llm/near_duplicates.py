@@ -34,6 +34,8 @@ TOLERANCE = 1e-6
 # Shingles that a block of texts holds at most, unless one text has more.
 BLOCK_SHINGLES = 3 << 20
 
+# Ids are below this number.
+_FURTHER = 1 << 62
 _TEXTS, _BUCKETS, _MEMBERS = 0, 1, 2
 _MULTIPLIERS = mix(np.arange(1, 1 + BANDS * BAND_VALUES + STEPS * STEP_VALUES, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -71,7 +73,7 @@ def _minhashes(shingles: np.ndarray, begins: np.ndarray, multipliers: np.ndarray
 
 
 def _fingerprints(documents: DataFrame, size: int) -> DataFrame:
-    """Per document with words: a hash of its text, its number of shingles and its bands."""
+    """Per document with words: the given hash of its text, its number of shingles and its bands."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,18 +86,27 @@ def _fingerprints(documents: DataFrame, size: int) -> DataFrame:
                 bands = np.stack([
                     mix(window_hashes_of(least[i * BAND_VALUES : (i + 1) * BAND_VALUES]) + np.uint64(i)) for i in range(BANDS)
                 ])
-                whole = SubstringHash(chunk.data).of(chunk.starts[some], chunk.ends[some])
                 yield pa.record_batch(
                     [
                         batch.column(0)[chunk.rows].take(pa.array(some)),
-                        pa.array(whole.view(np.int64)),
+                        batch.column(2)[chunk.rows].take(pa.array(some)),
                         pa.array(np.diff(first)[some]),
                         pa.array([b.tobytes() for b in np.ascontiguousarray(bands.T)], pa.binary()),
                     ],
-                    names=["doc_id", "text_hash", "shingles", "bands"],
+                    names=["id", "text_hash", "shingles", "bands"],
                 )
 
-    return documents.mapInArrow(describe, "doc_id long, text_hash long, shingles long, bands binary")
+    return documents.mapInArrow(describe, "id long, text_hash long, shingles long, bands binary")
+
+
+def _told_apart(prints: DataFrame, folder: str) -> DataFrame:
+    """Add ``doc_id``, a number for each pair of id and text: the id itself, but for further texts of one id a number above all ids."""
+    several = prints.groupBy("id").agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("most")).where("least != most")
+    several.select("id", "least").write.parquet(folder)
+    clashes = prints.sparkSession.read.parquet(folder)
+    further = F.col("text_hash") != F.col("least")  # null where the id has one text
+    number = F.pmod(F.xxhash64("id", "text_hash"), F.lit(_FURTHER)) + _FURTHER
+    return prints.join(clashes, "id", "left").withColumn("doc_id", F.when(further, number).otherwise(F.col("id"))).drop("least")
 
 
 def window_hashes_of(rows: np.ndarray) -> np.ndarray:
@@ -269,16 +280,25 @@ def group_near_duplicates(
     included. Documents connected by such links form a class, named after the
     smallest id in it. Words are runs of letters and digits, A-Z as a-z; a text
     of fewer than ``shingle_words`` words is one shingle. Documents without
-    words, or without an id, are linked to none. Ids are whole numbers that
-    tell documents apart: of several rows with one id and words, one is taken.
+    words, or without an id, are linked to none. Ids are whole numbers below
+    2**62. Rows that share an id but not the text are documents of their own, and
+    all but one of them name a class only if it has no other document; of rows
+    that share both, one is taken if they have words.
     """
+    return _classes(documents, id_column, text, similarity, shingle_words).select("doc_id", "class_id", "n_links")
+
+
+def _classes(documents: DataFrame, id_column: str, text: str, similarity: float, shingle_words: int) -> DataFrame:
+    """The result of :func:`group_near_duplicates` with each text's hash and whether the document names its class."""
     spark = documents.sparkSession
     folder = new_folder(spark, "near-duplicates")
-    source = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    source = documents.select(
+        F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash")
+    )
     known = source.where(F.col("doc_id").isNotNull())
     bits = arrays.shard_bits(source, "text")
-    _fingerprints(known, shingle_words).dropDuplicates(["doc_id"]).write.parquet(f"{folder}/fingerprints")
-    prints = spark.read.parquet(f"{folder}/fingerprints")
+    _fingerprints(known, shingle_words).dropDuplicates(["id", "text_hash"]).write.parquet(f"{folder}/fingerprints")
+    prints = _told_apart(spark.read.parquet(f"{folder}/fingerprints"), f"{folder}/clashes")
 
     def texts():
         return lambda batch: (batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy())
@@ -306,19 +326,18 @@ def group_near_duplicates(
             at = np.flatnonzero(found)
             pairs = np.unique(np.stack((own[at // BANDS], root[at])), axis=1)
             row = pairs[0]
-            yield pa.record_batch(
-                [ids[row], pairs[1], batch.column("shingles").to_numpy()[row], copies[row]],
-                names=["a", "b", "shingles", "copies"],
-            )
+            kept = [batch.column(c).to_numpy()[row] for c in ("id", "text_hash", "shingles")]
+            yield pa.record_batch([ids[row], pairs[1], *kept, copies[row]], names=["a", "b", "id", "text_hash", "shingles", "copies"])
 
-    prints.mapInArrow(proposed, "a long, b long, shingles long, copies long").write.parquet(f"{folder}/proposed")
+    prints.mapInArrow(proposed, "a long, b long, id long, text_hash long, shingles long, copies long").write.parquet(f"{folder}/proposed")
     pairs = spark.read.parquet(f"{folder}/proposed")
     roots = components(pairs.select("a", "b"))
-    texts_in = pairs.select("a", "shingles", "copies").distinct().join(roots.toDF("a", "root"), "a", "left").select(
-        F.col("a").alias("doc_id"), F.coalesce("root", "a").alias("component"), "shingles", "copies"
+    texts_in = pairs.drop("b").distinct().join(roots.toDF("a", "root"), "a", "left").select(
+        F.col("a").alias("doc_id"), "id", "text_hash", F.coalesce("root", "a").alias("component"), "shingles", "copies"
     )
     sizes = texts_in.groupBy("component").agg(F.sum("shingles").alias("size"))
-    members = texts_in.join(sizes, "component").select("doc_id", "component", "copies", F.ceil(F.col("size") / BLOCK_SHINGLES).alias("parts"))
+    parts = F.ceil(F.col("size") / BLOCK_SHINGLES).alias("parts")
+    members = texts_in.join(sizes, "component").select("text_hash", "id", "doc_id", "component", "copies", parts)
     _store_members(members, f"{folder}/arrays", bits)
     tasks = max(1, (pairs.agg(F.sum("shingles")).first()[0] or 0) // BLOCK_SHINGLES)
 
@@ -335,19 +354,26 @@ def group_near_duplicates(
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = _first_copies(f"{folder}/arrays", bits)
         for batch in batches:
-            yield pa.record_batch(list(first(batch)), names=["doc_id", "first", "copies"])
+            columns = [batch.column("id"), batch.column("text_hash"), *first(batch)]
+            yield pa.record_batch(columns, names=["id", "text_hash", "doc_id", "first", "copies"])
 
+    found = prints.select("id", "text_hash", "doc_id").mapInArrow(copies, "id long, text_hash long, doc_id long, first long, copies long")
+    further = prints.where(F.col("doc_id") >= _FURTHER).select(F.col("doc_id").alias("class"), F.col("id").alias("class_id"))
     result = (
-        prints.select("doc_id", "text_hash")
-        .mapInArrow(copies, "doc_id long, first long, copies long")
-        .join(counted.toDF("first", "links", "root"), "first", "left")
+        found.join(counted.toDF("first", "links", "root"), "first", "left")
+        .withColumn("class", F.coalesce("root", "first"))
+        .join(further, "class", "left")
         .select(
-            "doc_id",
-            F.coalesce("root", "first").alias("class_id"),
+            F.col("id").alias("doc_id"),
+            F.coalesce("class_id", "class").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            "text_hash",
+            (F.col("doc_id") == F.col("class")).alias("names_class"),
         )
     )
-    alone = _without_words(source).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    alone = _without_words(source).select(
+        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), "text_hash", F.lit(True).alias("names_class")
+    )
     return result.union(alone)
 
 
@@ -357,20 +383,24 @@ def _without_words(source: DataFrame) -> DataFrame:
     return source.where(F.col("doc_id").isNull() | ~word)
 
 
+# Of the first document with a text: its id, its number, its component, its number of copies and the component's parts.
+_MEMBER = ("id", "doc_id", "component", "copies", "parts")
+
+
 def _store_members(members: DataFrame, folder: str, bits: int) -> None:
-    """Store, under a hash of their ids, the texts to compare: component, its number of parts, copies."""
+    """Store, under the hash of each text to compare, its _MEMBER columns."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = (tuple(c.to_numpy() for c in b.columns) for b in batches)
-        for ids, component, copies, parts in arrays.gathered(columns):
-            keys = mix(ids.view(np.uint64))
+        columns = ((b.column(0).to_numpy().view(np.uint64), np.stack([c.to_numpy() for c in b.columns[1:]], axis=1)) for b in batches)
+        for keys, rows in arrays.gathered(columns):
             order = np.argsort(keys)
-            yield arrays.blocks(_MEMBERS, bits, keys[order], component[order], copies[order], parts[order])
+            yield arrays.blocks(_MEMBERS, bits, keys[order], rows[order])
 
     def merge(_: int, group: pa.Table) -> tuple[dict[str, np.ndarray], int, list[int]]:
-        columns = arrays.read_blocks(group, np.uint64, np.int64, np.int64, np.int64)
-        order = np.argsort(columns[0])
-        return dict(zip(("keys", "component", "copies", "parts"), (c[order] for c in columns), strict=True)), 0, []
+        keys, rows = arrays.read_blocks(group, np.uint64, np.int64)
+        order = np.argsort(keys)
+        columns = rows.reshape(len(keys), len(_MEMBER))[order].T
+        return {"keys": keys[order]} | dict(zip(_MEMBER, columns, strict=True)), 0, []
 
     arrays.merge_shards(members.mapInArrow(send, arrays.BLOCKS), folder, merge).count()
 
@@ -386,10 +416,10 @@ def _dealer(folder: str, bits: int, tasks: int, size: int):
         members = arrays.ArrayShards(folder, _MEMBERS, bits)
         for batch in batches:
             for chunk in chunks(batch.column(1)):
-                ids = batch.column(0)[chunk.rows].to_numpy()
-                keys = mix(ids.view(np.uint64))
-                found, component, copies, parts = members.lookup(keys, "component", "copies", "parts")
-                wanted = np.flatnonzero(found)
+                texts = batch.column(2)[chunk.rows].to_numpy().view(np.uint64)
+                found, first_id, ids, component, copies, parts = members.lookup(texts, *_MEMBER)
+                wanted = np.flatnonzero(found & (first_id == batch.column(0)[chunk.rows].to_numpy()))
+                keys = mix(texts)
                 if not len(wanted):
                     continue
                 small = Chunk(0, [chunk.texts[i] for i in wanted])
@@ -414,8 +444,9 @@ def _dealer(folder: str, bits: int, tasks: int, size: int):
 def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class only the one with the smallest id, with all its columns.
 
-    Rows that repeat a document's id and text stay or go together; documents
-    without an id stay.
+    Rows that repeat a document's id and text stay or go together; rows that
+    share only the id are judged by their texts. Documents without an id stay.
     """
-    gone = group_near_duplicates(documents, id_column, text).where("doc_id != class_id").select(F.col("doc_id").alias(id_column))
-    return documents.join(gone.distinct(), id_column, "left_anti").select(documents.columns)
+    gone = _classes(documents, id_column, text, SIMILARITY, SHINGLE_WORDS).where("NOT names_class")
+    same = (documents[id_column] == gone["doc_id"]) & (F.xxhash64(documents[text]) == gone["text_hash"])
+    return documents.join(gone, same, "left_anti")

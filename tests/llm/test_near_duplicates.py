@@ -66,6 +66,21 @@ def test_odd_rows(spark):
     assert group_near_duplicates(spark.createDataFrame([], "doc_id int, text string")).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart_by_their_texts(spark):
+    texts = [" ".join(f"{kind}{i}" for i in range(40)) for kind in ("a", "b", "c", "d")]
+    near = texts[1] + " end"
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (5, texts[2]), (6, near), (7, texts[3]), (7, texts[3] + " end"), (8, texts[0])]
+    source = spark.createDataFrame([(*r, "x") for r in rows], "doc_id int, text string, class_id string").repartition(3)
+    found = group_near_duplicates(source).collect()
+    assert sorted((r.doc_id, r.n_links) for r in found) == [(5, 0), (5, 1), (5, 1), (6, 1), (7, 1), (7, 1), (8, 1)]
+    assert {r.class_id for r in found if r.doc_id == 7} == {7}
+    kept = keep_one_of_each(source)
+    assert kept.columns == source.columns
+    # Every text is still there, itself or as a near copy.
+    assert {r.text.split()[0] for r in kept.collect()} == {"a0", "b0", "c0", "d0"}
+    assert {r.doc_id for r in kept.collect()} <= {5, 6, 7} and kept.count() <= 5
+
+
 def test_pairs_are_dropped_only_when_hopeless():
     limits = dropped_matches(0.8, 1e-6)
     assert limits == sorted(limits) and 0 < limits[0] < 0.5 * near_duplicates.STEP_VALUES
