@@ -78,24 +78,27 @@ def _step(preference: Column, mean: Column) -> Column:
     return F.when(whole > 0, F.floor(preference.cast("double") / whole * STEPS)).otherwise(STEPS // 2).cast("long")
 
 
-def _expected(max_copies: int) -> Column:
-    """Copies a document can expect: around the source's ratio, as far as 0 and ``max_copies`` allow on either side.
+def _expected() -> Column:
+    """Copies a document can expect: around the source's ratio, between the whole numbers on either side of it.
 
-    The source's average step leaves the average, weighed by size, at the ratio.
+    So a source that needs all its words keeps all its documents, and only the
+    copies beyond that are dealt unequally. The source's average step leaves the
+    average, weighed by size, at the ratio.
     """
     ratio = F.col("target") / F.greatest("source_size", F.lit(1))
-    reach = F.greatest(F.least(ratio, max_copies - ratio), F.lit(0.0))
+    part = ratio - F.floor(ratio)
+    reach = F.least(part, 1 - part)
     return ratio + reach * (_step(F.col("preference"), F.col("mean")) - F.col("centre")) / STEPS
 
 
-def _ranked(rows: DataFrame, max_copies: int) -> DataFrame:
+def _ranked(rows: DataFrame) -> DataFrame:
     """Add what each document can ``expect``, its certain ``copies`` and its ``rank`` for one more."""
 
     def odds(chance: Column) -> Column:
         held = F.least(F.greatest(chance, F.lit(1e-9)), F.lit(1 - 1e-9))
         return held / (1 - held)
 
-    expected = rows.withColumn("expected", _expected(max_copies)).withColumn("copies", F.floor("expected"))
+    expected = rows.withColumn("expected", _expected()).withColumn("copies", F.floor("expected"))
     return expected.withColumn("rank", odds(F.col("draw")) / odds(F.col("expected") - F.col("copies")))
 
 
@@ -118,7 +121,7 @@ def _plan(measured: DataFrame, folder: str, weights: tuple[int, ...], max_copies
     _of_source(source_targets(totals.drop("mean"), weights, max_copies), steps).write.parquet(f"{folder}/targets")
     targets = spark.read.parquet(f"{folder}/targets")
 
-    ranked = _ranked(_of_source(measured, targets), max_copies)
+    ranked = _ranked(_of_source(measured, targets))
     ranked = ranked.withColumn("slice", F.floor(F.col("rank") / (1 + F.col("rank")) * SLICES))
     # Words still wanted once the certain copies are taken and all earlier slices are in.
     by_slice = ranked.groupBy("source", "slice").agg(
@@ -148,7 +151,7 @@ def _plan(measured: DataFrame, folder: str, weights: tuple[int, ...], max_copies
 def _mixed(rows: DataFrame, plan: DataFrame, max_copies: int) -> DataFrame:
     more = (F.col("rank") < F.col("cut")) | ((F.col("rank") == F.col("cut")) & (F.col("place") < F.col("share")))
     copies = F.least(F.col("copies") + F.coalesce(more, F.lit(False)).cast("long"), F.lit(max_copies)).cast("long")
-    return _ranked(_of_source(rows, plan), max_copies).withColumn("copies", copies)
+    return _ranked(_of_source(rows, plan)).withColumn("copies", copies)
 
 
 def mix_sources(

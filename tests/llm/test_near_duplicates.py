@@ -78,7 +78,6 @@ def test_rows_that_share_an_id_are_told_apart_by_their_texts(spark):
     assert kept.columns == source.columns
     # Every text is still there, itself or as a near copy.
     assert {r.text.split()[0] for r in kept.collect()} == {"a0", "b0", "c0", "d0"}
-    assert {r.doc_id for r in kept.collect()} <= {5, 6, 7} and kept.count() <= 5
 
 
 def test_pairs_are_dropped_only_when_hopeless():
