@@ -11,6 +11,11 @@ shares with the one before and the rest. A loser tree merges the runs of a range
 of suffixes. It knows how much each run's head shares with the last suffix put
 out and compares bytes only beyond that. The shared lengths of neighbours then
 tell which strings around an anchor occur again.
+
+Surroundings that very many anchors share, as a passage in most documents has,
+would put all their suffixes into one range. The strings around such anchors are
+counted one by one instead, by their hashes, which tasks combine before they
+send them.
 """
 
 from __future__ import annotations
@@ -30,12 +35,16 @@ from arenalake.sources.storage import new_folder
 LENGTH = 200
 # Bytes of text for each shard of what is learned from them.
 SHARD_BYTES = 8 << 20
+# Anchors with the same surroundings from which on the strings around them are counted by hash.
+COMMON = 4096
 
 _GRAM = 8
 _PREFIX = 8  # bytes of the surroundings' hash before each suffix, by which suffixes are dealt out in ranges
 # Suffixes that a task gathers before it sends them as sorted runs.
 _RUN_SUFFIXES = 100_000
 
+_SURROUNDINGS, _REACH, _STRINGS = range(3)
+_SLICE_ANCHORS = 4096
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _ENTRY = np.dtype([("shared", "<u2"), ("rest", "<u2"), ("left", "<u2"), ("again", "u1"), ("key", "<u8")])
 
@@ -82,6 +91,20 @@ class _Anchors:
         return mix(self.hashes.of(self.low, cut) * np.uint64(3) + self.hashes.of(cut, self.high))
 
 
+    def strings(self, which: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For slices of the given anchors: all strings they can stand for as anchor, distance of the start, and key.
+
+        A string can hold several anchors; the distance in the key keeps it from being counted for each of them alike.
+        """
+        distances = np.arange(self.margin, self.margin + self.span)
+        for part in range(0, len(which), _SLICE_ANCHORS):
+            anchors = which[part : part + _SLICE_ANCHORS]
+            starts = self.at[anchors][:, None] - distances
+            row, column = np.nonzero((starts >= self.low[anchors][:, None]) & (starts + length <= self.high[anchors][:, None]))
+            start, distance = starts[row, column], distances[column]
+            yield anchors[row], distance, mix(self.hashes.of(start, start + length) + distance.astype(np.uint64))
+
+
 def _shared(one: bytes, other: bytes, known: int) -> int:
     """Length of the common prefix of two strings that share the first ``known`` bytes."""
     end = min(len(one), len(other))
@@ -232,22 +255,25 @@ def repeated_reach(merged: Iterator[tuple[int, bytes, tuple]], length: int) -> d
     }
 
 
-def _find_repeated_surroundings(documents: DataFrame, folder: str, bits: int, length: int) -> None:
+def _find_repeated_surroundings(documents: DataFrame, folder: str, bits: int, length: int, common: int) -> None:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ((_Anchors(c, length).surroundings(),) for b in batches for c in chunks(b.column(0)))
         for (keys,) in arrays.gathered(found):
             keys, counts = arrays.count_keys(keys)
-            yield arrays.blocks(0, bits, keys, np.minimum(counts, 2).astype(np.uint8))
+            yield arrays.blocks(_SURROUNDINGS, bits, keys, np.minimum(counts, 0xFFFF).astype(np.uint16))
 
     def merge(_: int, group: pa.Table) -> tuple[dict[str, np.ndarray], int, list[int]]:
-        keys, counts = arrays.read_blocks(group, np.uint64, np.uint8)
+        keys, counts = arrays.read_blocks(group, np.uint64, np.uint16)
         keys, counts = arrays.combine(keys, (np.add, counts.astype(np.int64)))
-        return {"keys": keys[counts > 1]}, 0, []
+        several = counts > 1
+        return {"keys": keys[several], "common": (counts[several] >= common).astype(np.uint8)}, 0, []
 
     arrays.merge_shards(documents.mapInArrow(send, arrays.BLOCKS), folder, merge).count()
 
 
 def _sort_suffixes(documents: DataFrame, folder: str, bits: int, length: int) -> None:
+    """Store how far repeated strings reach around each anchor, and which strings around common surroundings repeat."""
+
     def runs(entries: list[tuple[bytes, bytes, int]]) -> pa.RecordBatch:
         entries.sort()
         first = np.frombuffer(b"".join(e[0][:_PREFIX] for e in entries), ">u8").astype(np.uint64)
@@ -258,16 +284,27 @@ def _sort_suffixes(documents: DataFrame, folder: str, bits: int, length: int) ->
             parts = (b"".join(c[1] for c in coded), np.array([c[0] for c in coded], _ENTRY).tobytes(), b"".join(c[2] for c in coded))
             for column, value in zip(columns, (int(shard), *parts), strict=True):
                 column.append(value)
-        return arrays.block_rows(1, *columns)
+        return arrays.block_rows(_REACH, *columns)
+
+    def counted(strings: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = arrays.count_keys(np.concatenate(strings))
+        return arrays.blocks(_STRINGS, bits, keys, np.minimum(counts, 2).astype(np.uint8))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated = arrays.ArrayShards(folder, 0, bits)
+        repeated = arrays.ArrayShards(folder, _SURROUNDINGS, bits)
         entries: list[tuple[bytes, bytes, int]] = []
+        strings: list[np.ndarray] = []
         for batch in batches:
             for chunk in chunks(batch.column(0)):
                 anchors = _Anchors(chunk, length)
                 surroundings = anchors.surroundings()
-                hit = np.flatnonzero(repeated.lookup(surroundings)[0])
+                found, common = repeated.lookup(surroundings, "common")
+                for _, _, keys in anchors.strings(np.flatnonzero(common), length):
+                    strings.append(keys)
+                    if sum(map(len, strings)) >= arrays.BLOCK_ENTRIES:
+                        yield counted(strings)
+                        strings = []
+                hit = np.flatnonzero(found & (common == 0))
                 data = chunk.data.tobytes()
                 prefixes = surroundings[hit].astype(">u8").tobytes()
                 spans = (anchors.low[hit], anchors.at[hit] - anchors.margin, anchors.high[hit], anchors.keys()[hit])
@@ -279,8 +316,14 @@ def _sort_suffixes(documents: DataFrame, folder: str, bits: int, length: int) ->
                     entries = []
         if entries:
             yield runs(entries)
-
-    def merge(_: int, group: pa.Table) -> tuple[dict[str, np.ndarray], int, list[int]]:
+        if strings:
+            yield counted(strings)
+
+    def merge(kind: int, group: pa.Table) -> tuple[dict[str, np.ndarray], int, list[int]]:
+        if kind == _STRINGS:
+            keys, counts = arrays.read_blocks(group, np.uint64, np.uint8)
+            keys, counts = arrays.combine(keys, (np.add, counts.astype(np.int64)))
+            return {"keys": keys[counts > 1]}, 0, []
         blocks = zip(*(group[c].to_pylist() for c in ("keys", "first", "second")), strict=True)
         return repeated_reach(iter(LoserTree([_decoded(b) for b in blocks])), length), 0, []
 
@@ -288,7 +331,12 @@ def _sort_suffixes(documents: DataFrame, folder: str, bits: int, length: int) ->
 
 
 def cut_repeats(
-    documents: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    length: int = LENGTH,
+    shard_bytes: int = SHARD_BYTES,
+    common: int = COMMON,
 ) -> DataFrame:
     """One row per document: id, the bytes that are ``kept``, ``n_bytes`` it had, ``n_removed``, ``n_spans``, ``kept_sha256``.
 
@@ -301,19 +349,26 @@ def cut_repeats(
     source = documents.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
     folder = new_folder(documents.sparkSession, "repeats")
     bits = arrays.shard_bits(source, "text", shard_bytes)
-    _find_repeated_surroundings(source.select("text"), folder, bits, length)
+    _find_repeated_surroundings(source.select("text"), folder, bits, length, common)
     _sort_suffixes(source.select("text"), folder, bits, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = arrays.ArrayShards(folder, 1, bits)
+        repeated, reach, strings = (arrays.ArrayShards(folder, kind, bits) for kind in (_SURROUNDINGS, _REACH, _STRINGS))
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 anchors = _Anchors(chunk, length)
-                found, before, after = reach.lookup(anchors.keys(), "before", "after", dealt_by=anchors.surroundings())
+                surroundings = anchors.surroundings()
+                found, before, after = reach.lookup(anchors.keys(), "before", "after", dealt_by=surroundings)
                 at = anchors.at[found]
                 change = np.zeros(len(chunk.data) + 1, np.int32)
                 np.add.at(change, at - before[found], 1)
                 np.add.at(change, at + after[found], -1)
+                common = np.flatnonzero(repeated.lookup(surroundings, "common")[1])
+                for anchor, distance, keys in anchors.strings(common, length):
+                    again = np.flatnonzero(strings.lookup(keys)[0])
+                    start = anchors.at[anchor[again]] - distance[again]
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + length, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 removed = np.add.reduceat(gone, chunk.starts, dtype=np.int64)
                 begins = gone.copy()

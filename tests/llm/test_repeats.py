@@ -27,7 +27,8 @@ def _brute_force(texts: list[bytes], length: int) -> list[tuple[int, int, str]]:
     return results
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("common", [4096, 12, 2])
+def test_repeats_match_brute_force(spark, common):
     rng = random.Random(5)
 
     def word(n: int) -> str:
@@ -44,7 +45,7 @@ def test_repeats_match_brute_force(spark):
         texts.append("".join(parts))
     texts += [texts[10], texts[10][:-7]]
     source = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(5)
-    rows = {r.doc_id: r for r in cut_repeats(source).collect()}
+    rows = {r.doc_id: r for r in cut_repeats(source, common=common).collect()}
     expected = _brute_force([(t or "").encode() for t in texts], 200)
     assert [(rows[i].n_removed, rows[i].n_spans, rows[i].kept_sha256) for i in range(len(texts))] == expected
 
