@@ -7,12 +7,17 @@ discounts take away goes to words by their probability after one word less.
 There a run counts once for each different word it follows. What is taken away
 from single words goes to all words alike, unknown ones included.
 
+Runs of each length are counted by themselves, in several passes over the texts.
+A pass takes the runs whose first words hash into its part, and its shuffle
+files go when it ends, so the disk never holds the shuffled runs of all parts.
+
 Words and runs of words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.llm import arrays
-from arenalake.llm.textbytes import SPACE, Chunk, SubstringHash, chunks, mix, unmix
+from arenalake.llm import arrays, compact
+from arenalake.llm.textbytes import SPACE, Chunk, SubstringHash, chunks, mix
 from arenalake.sources.storage import new_folder
 
 _WORDS = 0
 _START, _END = mix(np.array([1, 2], np.uint64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+_PASS_BITS = 2  # leading bits of a context's hash that name the pass its runs are counted in
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _grams(length: int) -> int:
@@ -101,70 +108,147 @@ def _discount_of(counts: np.ndarray, discounts: tuple[float, float, float]) -> n
     return np.array((0.0, *discounts))[np.minimum(counts, 3)]
 
 
-def _gram_blocks(length: int, bits: int, keys: np.ndarray, earlier: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Blocks of distinct runs: key, all words but the last, and count."""
-    keys, counts, at = arrays.combine(keys, (np.add, counts), (np.minimum, np.arange(len(keys))))
-    return arrays.blocks(_grams(length), bits, keys, earlier[at], counts)
+def _merged(keys: np.ndarray, before: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> list[np.ndarray]:
+    """Sorted distinct pairs of key and word before, with their summed counts and contexts."""
+    order = np.lexsort((before, keys)) if before.any() else np.argsort(keys, kind="stable")
+    keys, before = keys[order], before[order]
+    new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (before[1:] != before[:-1])))[: len(keys)]
+    first = np.flatnonzero(new)
+    counts = np.add.reduceat(counts[order], first) if len(first) else counts
+    return [keys[first], before[first], counts, contexts[order][first]]
+
+
+def _run_blocks(kind: int, part: int, bits: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """Runs of one pass, merged and packed for the shards that their keys name; ``bits`` don't count the pass."""
+    keys, before, counts, contexts = _merged(*columns)
+    bounds = arrays.shard_bounds(keys, bits)
+    shards = np.flatnonzero(np.diff(bounds))
+    cut = [slice(bounds[s], bounds[s + 1]) for s in shards]
+    return arrays.block_rows(
+        kind,
+        [part << bits | int(s) for s in shards],
+        [compact.pack_sorted(keys[c]) for c in cut],
+        [compact.pack(before[c]) for c in cut],
+        [compact.pack(counts[c]) for c in cut],
+        [compact.pack(contexts[c], by_byte=False) for c in cut],
+    )
+
+
+def _sum_blocks(kind: int, bits: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """Keys with rows of numbers to add up, packed for the shards that the keys name."""
+    keys, sums = arrays.combine(keys, (np.add, sums))
+    bounds = arrays.shard_bounds(keys, bits)
+    shards = np.flatnonzero(np.diff(bounds))
+    cut = [slice(bounds[s], bounds[s + 1]) for s in shards]
+    return arrays.block_rows(
+        kind, shards.tolist(), [compact.pack_sorted(keys[c]) for c in cut], [compact.pack(sums[c].ravel()) for c in cut]
+    )
+
+
+def _send_runs(texts: DataFrame, bits: int, length: int, longest: bool, part: int) -> DataFrame:
+    """Runs of ``length`` words whose contexts belong to this pass.
+
+    The longest runs count as often as they occur, as do those that begin
+    before a text, since only the start token comes before these. Others are
+    sent once with each word before them, told apart by 32 bits of its hash,
+    and with a count of zero.
+    """
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                for chunk in chunks(batch.column(0)):
+                    tokens, first = _tokens(chunk)
+                    earlier = _history(tokens, first, length if longest else length + 1)
+                    joined = _joined(earlier[1 - length :])
+                    contexts = mix(joined)
+                    mine = np.flatnonzero(contexts >> np.uint64(64 - _PASS_BITS) == part)
+                    keys = mix(joined[mine] * _STEP + tokens[mine])
+                    if longest:
+                        counts, before = np.ones(len(mine), np.int64), np.zeros(len(mine), np.uint32)
+                    else:
+                        counts = (earlier[1][mine] == _START).astype(np.int64)
+                        before = np.where(counts, 0, mix(earlier[0][mine]) >> np.uint64(32)).astype(np.uint32)
+                    yield keys, before, counts, contexts[mine]
+
+        for columns in arrays.gathered(found(), arrays.BLOCK_ENTRIES):
+            yield _run_blocks(_grams(length), part, bits - _PASS_BITS, *columns)
+
+    return texts.mapInArrow(send, arrays.BLOCKS)
+
+
+def _send_words(texts: DataFrame, bits: int) -> DataFrame:
+    """Counts of single words, and the distinct pairs that tell how many words each one follows."""
 
-def _count_tokens(texts: DataFrame, bits: int, order: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for batch in batches:
                 for chunk in chunks(batch.column(0)):
                     tokens, first = _tokens(chunk)
-                    earlier = _history(tokens, first, order)
-                    yield tokens, mix(_joined([*earlier, tokens])), np.stack(earlier, axis=1)
+                    yield mix(_joined([_before(tokens, first, _START), tokens])), mix(tokens)
 
-        for tokens, keys, earlier in arrays.gathered(found(), 2 * arrays.BLOCK_ENTRIES // order):
-            words, counts = arrays.count_keys(tokens)
-            yield arrays.blocks(_WORDS, bits, words, counts)
-            yield _gram_blocks(order, bits, keys, earlier, np.ones(len(keys), np.int64))
+        for pairs, words in arrays.gathered(found(), arrays.BLOCK_ENTRIES):
+            ones = np.ones(len(words), np.int64)
+            yield _sum_blocks(_WORDS, bits, words, ones[:, None])
+            yield _run_blocks(_grams(2), 0, bits, pairs, np.zeros(len(pairs), np.uint32), ones, words)
 
     return texts.mapInArrow(send, arrays.BLOCKS)
 
 
-def _smallest(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+def _read_runs(group: pa.Table) -> list[np.ndarray]:
+    """Keys, counts and contexts of one shard's distinct runs."""
+    blocks = zip(*(group[name].to_pylist() for name in ("keys", "first", "second", "third")), strict=True)
+    read = [
+        (compact.unpack_sorted(k), compact.unpack(b, np.uint32), compact.unpack(n, np.int64), compact.unpack(c, np.uint64, by_byte=False))
+        for k, b, n, c in blocks
+    ]
+    keys, _, counts, contexts = _merged(*(np.concatenate(column) for column in zip(*read, strict=True)))
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return [keys[first], np.add.reduceat(np.maximum(counts, 1), first), contexts[first]]
 
 
-def _store(sent: DataFrame, folder: str, bits: int, length: int) -> DataFrame:
-    """Store the merged blocks, runs of ``length`` words among them; gives the blocks of their contexts and shorter runs."""
-
-    def shorter(keys: np.ndarray, earlier: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        context = _joined(earlier.T)
-        last = unmix(keys) - context * _STEP
-        seen = np.stack((counts, counts == 1, counts == 2, counts > 2), axis=1).astype(np.int64)
-        yield arrays.blocks(_contexts(length), bits, *arrays.combine(mix(context), (np.add, seen)))
-        rest = earlier[:, 1:]
-        # Only the start token comes before a text's first words, so these keep their counts.
-        passed = np.where(rest[:, 0] == _START, counts, 1) if length > 2 else np.ones_like(counts)
-        yield _gram_blocks(length - 1, bits, mix(_joined([*rest.T, last])), rest, passed)
+def _store(sent: DataFrame, folder: str, bits: int, length: int) -> None:
+    """Merge and store the runs of ``length`` words and then their contexts; for one word, the words and what they follow."""
 
     def merge(key: tuple, group: pa.Table) -> pa.Table:
         kind, shard = key[0].as_py(), key[1].as_py()
-        made: list[pa.RecordBatch] = []
-        if kind == _grams(length):
-            keys, earlier, counts = arrays.read_blocks(group, np.uint64, np.uint64, np.int64)
-            earlier = earlier.reshape(len(keys), length - 1)
-            keys, counts, at = arrays.combine(keys, (np.add, counts), (np.minimum, np.arange(len(keys))))
-            stored = {"counts": counts}
-            if length > 1:
-                made.extend(shorter(keys, earlier[at], counts))
-        elif kind == _WORDS:
-            keys, counts = arrays.read_blocks(group, np.uint64, np.int64)
-            keys, counts = arrays.combine(keys, (np.add, counts))
-            stored = {"counts": counts}
+        if kind == _WORDS:
+            return add_up(key, group)
+        keys, counts, contexts = _read_runs(group)
+        if length == 1:
+            made = _sum_blocks(_grams(1), bits, contexts, np.ones((len(keys), 1), np.int64))
         else:
-            keys, seen = arrays.read_blocks(group, np.uint64, np.int64)
-            keys, seen = arrays.combine(keys, (np.add, seen.reshape(len(keys), 4)))
-            stored = dict(zip(("counts", "once", "twice", "more"), seen.T, strict=True))
-        arrays.write_arrays(folder, f"{kind}-{shard}", {"keys": keys} | {n: _smallest(a) for n, a in stored.items()})
+            arrays.write_arrays(folder, f"{kind}-{shard}", compact.table(keys, counts[:, None], bits - _PASS_BITS))
+            seen = np.stack((counts, counts == 1, counts == 2, counts > 2), axis=1).astype(np.int64)
+            made = _sum_blocks(_contexts(length), bits, contexts, seen)
         del group
         pa.default_memory_pool().release_unused()
-        return pa.Table.from_batches(made, arrays.block_rows(kind, []).schema)
+        return pa.Table.from_batches([made])
 
-    return sent.groupBy("kind", "shard").applyInArrow(merge, arrays.BLOCKS)
+    def add_up(key: tuple, group: pa.Table) -> pa.Table:
+        kind, shard = key[0].as_py(), key[1].as_py()
+        keys = np.concatenate([compact.unpack_sorted(b) for b in group["keys"].to_pylist()])
+        sums = np.concatenate([compact.unpack(b, np.int64) for b in group["first"].to_pylist()])
+        keys, sums = arrays.combine(keys, (np.add, sums.reshape(len(keys), -1)))
+        arrays.write_arrays(folder, f"{kind}-{shard}", compact.table(keys, sums, bits))
+        return pa.Table.from_batches([arrays.block_rows(kind, [])])
+
+    made = sent.groupBy("kind", "shard").applyInArrow(merge, arrays.BLOCKS)
+    made.groupBy("kind", "shard").applyInArrow(add_up, arrays.BLOCKS).count()  # nothing is left to count; this runs it
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let the session delete a job's shuffle files as soon as the job ends."""
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
 
 
 def _totals(spark: SparkSession, folder: str, bits: int, order: int) -> dict[int, tuple[int, int, np.ndarray]]:
@@ -176,7 +260,7 @@ def _totals(spark: SparkSession, folder: str, bits: int, order: int) -> dict[int
             for shard in batch.column(0).to_pylist():
                 for kind in kinds:
                     if stored := arrays.map_arrays(folder, f"{kind}-{shard}"):
-                        counts = stored["counts"]
+                        counts = compact.values_at(stored, slice(None), 1)[:, 0]
                         seen = [int(np.count_nonzero(counts == i)) for i in range(1, 5)]
                         row = (kind, len(counts), int(counts.sum(dtype=np.int64)), *seen)
                         yield pa.record_batch([pa.array([v], pa.int64()) for v in row], names=names)
@@ -195,11 +279,12 @@ def train(documents: DataFrame, text: str = "text", order: int = 3) -> NgramMode
     spark = documents.sparkSession
     folder = new_folder(spark, "ngrams")
     texts = documents.select(text)
-    bits = arrays.shard_bits(texts, text, (16 << 20) // order)
-    sent = _count_tokens(texts, bits, order)
-    for length in range(order, 0, -1):
-        sent = _store(sent, folder, bits, length)
-    sent.count()  # the last step sends nothing on; this runs them all
+    bits = max(arrays.shard_bits(texts, text, (16 << 20) // order), _PASS_BITS)
+    with _dropping_shuffles(spark):
+        _store(_send_words(texts, bits), folder, bits, 1)
+        for length in range(order, 1, -1):
+            for part in range(1 << _PASS_BITS):
+                _store(_send_runs(texts, bits, length, length == order, part), folder, bits, length)
     totals = _totals(spark, folder, bits, order)
     discounts = tuple(_discounts(totals[_grams(length)][2]) for length in range(1, order + 1))
     types, pairs, seen = totals[_grams(1)]
@@ -212,7 +297,20 @@ def train(documents: DataFrame, text: str = "text", order: int = 3) -> NgramMode
 class _Scorer:
     def __init__(self, model: NgramModel):
         self.model = model
-        self.arrays = [arrays.ArrayShards(model.folder, kind, model.bits) for kind in range(2 * model.order)]
+        self.shards = [arrays.ArrayShards(model.folder, kind, model.bits) for kind in range(2 * model.order)]
+
+    def _look_up(self, kind: int, keys: np.ndarray, width: int = 1, contexts: np.ndarray | None = None) -> np.ndarray:
+        """Each key's row of numbers, zeros for those not stored; runs lie in the shards of their contexts' passes."""
+        same, deal = self.model.bits, keys
+        if contexts is not None:
+            same -= _PASS_BITS
+            rest = np.uint64(64 - _PASS_BITS)
+            deal = contexts >> rest << rest | keys >> np.uint64(_PASS_BITS)
+        values = np.zeros((len(keys), width), np.int64)
+        for stored, wanted, places in self.shards[kind].slices(keys, deal):
+            hit, at = compact.find(stored, wanted, same)
+            values[places[hit]] = compact.values_at(stored, at[hit], width)
+        return values
 
     def __call__(self, chunk: Chunk) -> dict[str, np.ndarray]:
         """Per text: tokens, known ones, and the log10 probability by single-word counts and by the model."""
@@ -220,23 +318,24 @@ class _Scorer:
         tokens, first = _tokens(chunk)
         distinct, place = np.unique(tokens, return_inverse=True)
 
-        known, counts = self.arrays[_WORDS].lookup(distinct, "counts")
+        counts = self._look_up(_WORDS, mix(distinct))[:, 0]
         base = np.log10((counts + 1.0) / (model.tokens + model.vocabulary + 1.0))
-        _, follows = self.arrays[_grams(1)].lookup(mix(distinct), "counts")
+        follows = self._look_up(_grams(1), mix(distinct))[:, 0]
         single = (follows - _discount_of(follows, model.discounts[0])) / max(model.pair_types, 1)
         chance = (single + model.unseen_share / (model.vocabulary + 1))[place]
 
         earlier = _history(tokens, first, model.order)
         for length in range(2, model.order + 1):
             context, discounts = _joined(earlier[1 - length :]), model.discounts[length - 1]
-            _, total, *seen = self.arrays[_contexts(length)].lookup(mix(context), "counts", "once", "twice", "more")
-            _, runs = self.arrays[_grams(length)].lookup(mix(context * _STEP + tokens), "counts")
+            hashed = mix(context)
+            total, *seen = self._look_up(_contexts(length), hashed, 4).T
+            runs = self._look_up(_grams(length), mix(context * _STEP + tokens), contexts=hashed)[:, 0]
             freed = sum(d * n for d, n in zip(discounts, seen, strict=True))
             after = (runs - _discount_of(runs, discounts) + freed * chance) / np.maximum(total, 1)
             chance = np.where(total > 0, after, chance)
         return {
             "n_tokens": np.diff(first),
-            "n_known": np.add.reduceat(known[place], first[:-1], dtype=np.int64),
+            "n_known": np.add.reduceat(counts[place] > 0, first[:-1], dtype=np.int64),
             "base_score": np.add.reduceat(base[place], first[:-1]),
             "score": np.add.reduceat(np.log10(chance), first[:-1]),
         }

@@ -60,16 +60,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def unmix(values: np.ndarray) -> np.ndarray:
-    """The inverse of :func:`mix`."""
-    values = values ^ (values >> np.uint64(31)) ^ (values >> np.uint64(62))
-    values *= np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
-    values ^= (values >> np.uint64(27)) ^ (values >> np.uint64(54))
-    values *= np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
-    values ^= (values >> np.uint64(30)) ^ (values >> np.uint64(60))
-    return values
-
-
 def _byte_codes(seed: int, fold_case: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95) + np.uint64(seed)) | np.uint64(1)
     if fold_case:

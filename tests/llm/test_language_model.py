@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from arenalake.llm import language_model
-from arenalake.llm.textbytes import SPACE, SubstringHash, chunks, mix, unmix
+from arenalake.llm.textbytes import SPACE, SubstringHash, chunks
 
 
 def _tokens(text: str | None) -> list[str]:
@@ -108,11 +108,6 @@ def test_nothing_to_learn_from(spark):
     assert language_model.score(spark.createDataFrame([(1, "a")], empty.schema), model).first().score == 0
 
 
-def test_unmix_inverts_mix():
-    values = np.random.default_rng(0).integers(0, 1 << 63, 1000).astype(np.uint64)
-    assert (unmix(mix(values)) == values).all()
-
-
 def test_words_with_partly_equal_hashes_keep_their_own_counts(spark):
     names = [f"w{i}" for i in range(300_000)]
     (chunk,) = chunks(pa.array([" ".join(names)]))
