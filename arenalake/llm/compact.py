@@ -80,14 +80,11 @@ def find(stored: dict[str, np.ndarray], keys: np.ndarray, same_bits: int) -> tup
     if not len(rest):
         return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
     bucket, wanted = _split(keys, same_bits, (len(buckets) - 1).bit_length() - 1)
-    bucket = bucket.astype(np.int64)
-    at, last = buckets[bucket].astype(np.int64), buckets[bucket + 1].astype(np.int64)
-    end = last
-    for _ in range(int((last - at).max(initial=0)).bit_length()):
-        middle = (at + end) >> 1
-        less = (at < end) & (rest[np.minimum(middle, len(rest) - 1)] < wanted)
-        at, end = np.where(less, middle + 1, at), np.where(less, end, middle)
-    return (at < last) & (rest[np.minimum(at, len(rest) - 1)] == wanted), at
+    at, last = buckets[bucket].astype(np.int64), buckets[bucket + np.uint64(1)].astype(np.int64)
+    for power in reversed(range(int((last - at).max(initial=0)).bit_length())):
+        ahead = at + (1 << power)
+        at = np.where((rest.take(ahead - 1, mode="clip") < wanted) & (ahead <= last), ahead, at)
+    return (rest.take(at, mode="clip") == wanted) & (at < last), at
 
 
 def values_at(stored: dict[str, np.ndarray], at: np.ndarray | slice, width: int) -> np.ndarray:

@@ -307,9 +307,14 @@ class _Scorer:
             rest = np.uint64(64 - _PASS_BITS)
             deal = contexts >> rest << rest | keys >> np.uint64(_PASS_BITS)
         values = np.zeros((len(keys), width), np.int64)
-        for stored, wanted, places in self.shards[kind].slices(keys, deal):
-            hit, at = compact.find(stored, wanted, same)
-            values[places[hit]] = compact.values_at(stored, at[hit], width)
+        shards = (deal >> np.uint64(64 - self.model.bits)).astype(np.min_scalar_type((1 << self.model.bits) - 1))
+        order = np.argsort(shards, kind="stable")  # small numbers are sorted much faster than whole keys
+        bounds = np.searchsorted(shards[order], np.arange((1 << self.model.bits) + 1))
+        for number in np.flatnonzero(np.diff(bounds)):
+            if stored := self.shards[kind].shard(int(number)):
+                places = order[bounds[number] : bounds[number + 1]]
+                hit, at = compact.find(stored, keys[places], same)
+                values[places[hit]] = compact.values_at(stored, at[hit], width)
         return values
 
     def __call__(self, chunk: Chunk) -> dict[str, np.ndarray]:
@@ -328,7 +333,11 @@ class _Scorer:
         for length in range(2, model.order + 1):
             context, discounts = _joined(earlier[1 - length :]), model.discounts[length - 1]
             hashed = mix(context)
-            total, *seen = self._look_up(_contexts(length), hashed, 4).T
+            if length == 2:  # one word: far fewer different ones than tokens
+                rows = self._look_up(_contexts(length), mix(np.append(distinct, _START)), 4)
+                total, *seen = rows[_before(place, first, len(distinct))].T
+            else:
+                total, *seen = self._look_up(_contexts(length), hashed, 4).T
             runs = self._look_up(_grams(length), mix(context * _STEP + tokens), contexts=hashed)[:, 0]
             freed = sum(d * n for d, n in zip(discounts, seen, strict=True))
             after = (runs - _discount_of(runs, discounts) + freed * chance) / np.maximum(total, 1)
