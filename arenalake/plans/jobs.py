@@ -28,6 +28,7 @@ from arenalake.plans import checks as chk
 from arenalake.plans import decks as dk
 from arenalake.plans import discovery as dc
 from arenalake.plans import drift as dr
+from arenalake.plans import erasure
 from arenalake.plans import history as hs
 from arenalake.plans import outcomes as oc
 from arenalake.plans import runs
@@ -202,6 +203,11 @@ def deck_win_rates(spark: SparkSession, root: str) -> DataFrame:
     return an.deck_win_rates(w.player_card_usage, w.fct_battles, min_games=20)
 
 
+def war_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred best line-ups of four proven decks that share no card."""
+    return dk.war_lineups(deck_win_rates(spark, root))
+
+
 def card_matchups(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return an.card_matchups(w.fct_cards_usage, w.fct_battles, min_games=50)
@@ -687,6 +693,20 @@ def refresh_marts(spark: SparkSession, root: str, as_of: dt.date | None = None,
     return runs.refresh_marts(spark, lake, docs, day)
 
 
+def forget_players(
+    spark: SparkSession, root: str, tags: list[str] | None = None, lake: str | None = None
+) -> DataFrame:
+    """Erase players (by default the first by tag) from a warehouse; without one, all days are loaded into a new one."""
+    if lake is None:
+        lake = new_folder(spark, "warehouse")
+        land_raw_documents(spark, root, lake)
+        build_marts(spark, root, lake)
+    if tags is None:
+        first = runs.published_marts(spark, lake).dim_players.agg(F.min("player_tag")).first()[0]
+        tags = [] if first is None else [first]
+    return erasure.forget_players(spark, lake, tags)
+
+
 def backfill_days(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Backfill every landing day, listed newest first with repeats, then rebuild the marts once."""
     lake = lake or new_folder(spark, "warehouse")

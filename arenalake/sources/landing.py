@@ -19,7 +19,7 @@ the two catalog tables replaced whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,7 @@ from arenalake.sources.raw import (
     CLAN_SCHEMA,
     PLAYER_SCHEMA,
 )
-from arenalake.sources.storage import read_parquet_or_none, new_folder
+from arenalake.sources.storage import read_parquet_or_none, stored_for_now
 
 # Kind -> (folder under the root, column holding the document's tag, payload schema).
 RAW_KINDS = {
@@ -139,24 +139,51 @@ def land_raw_documents(
                 .join(touched, ["_tag", *DATE_PARTS], "left_anti")
             )
             new = new.unionByName(kept)
-        staging = new_folder(spark, "landing-staging")
-        new.select("value", *DATE_PARTS).write.parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .repartition(*DATE_PARTS, F.pmod(F.xxhash64("value"), F.lit(spread_over)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*DATE_PARTS)
-            .text(folder)
-        )
+        with stored_for_now(new.select("value", *DATE_PARTS)) as lines:
+            _replace_days(lines, folder, spread_over)
     if catalog is not None:
         cat = conform(catalog, CATALOG_SCHEMA).where(
             F.col("items").isNotNull() | F.col("supportItems").isNotNull()
         )
         lines = cat.select(F.to_json(F.struct("items", "supportItems")).alias("value")).distinct()
-        staging = new_folder(spark, "landing-staging")
-        lines.write.parquet(staging)
-        spark.read.parquet(staging).coalesce(1).write.mode("overwrite").text(f"{root}/{CATALOG_KEY}")
+        with stored_for_now(lines) as kept:
+            kept.coalesce(1).write.mode("overwrite").text(f"{root}/{CATALOG_KEY}")
+
+
+def _replace_days(lines: DataFrame, folder: str, files_per_day: int) -> None:
+    (
+        lines.repartition(*DATE_PARTS, F.pmod(F.xxhash64("value"), F.lit(files_per_day)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*DATE_PARTS)
+        .text(folder)
+    )
+
+
+def raw_lines(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
+    """The stored JSON lines of a kind with their landing day, or None when none ever landed."""
+    return _read_lines(spark, f"{root}/{RAW_KINDS[kind][0]}")
+
+
+def rewrite_raw_lines(spark: SparkSession, root: str, kind: str, touched: Column, value: Column) -> None:
+    """Replace each line for which ``touched`` holds by ``value``, or drop it where that is null.
+
+    Only days with such lines are written again; one that keeps no line is emptied.
+    """
+    stored = raw_lines(spark, root, kind)
+    if stored is None:
+        return
+    folder = f"{root}/{RAW_KINDS[kind][0]}"
+    days = stored.where(touched).select(*DATE_PARTS).distinct()
+    rewritten = stored.join(F.broadcast(days), DATE_PARTS, "left_semi").select(
+        F.when(touched, value).otherwise(F.col("value")).alias("value"), *DATE_PARTS
+    )
+    with stored_for_now(rewritten.where(F.col("value").isNotNull()).distinct()) as lines:
+        emptied = days.join(lines, DATE_PARTS, "left_anti").collect()
+        _replace_days(lines, folder, _shuffle_partitions(spark))
+    for day in emptied:
+        nothing = spark.createDataFrame([], "value string")
+        nothing.write.mode("overwrite").text(f"{folder}/year={day.year}/month={day.month}/day={day.day}")
 
 
 def landed_documents(spark: SparkSession, root: str) -> DataFrame | None:

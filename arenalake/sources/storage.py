@@ -13,8 +13,10 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,6 +37,23 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_root(spark)}/{prefix}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def stored_for_now(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written to a folder of its own, which is removed at the end of the ``with`` block.
+
+    For rows that replace the table they were read from, and must not outlive
+    the job elsewhere.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "staging")
+    try:
+        df.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint()`` at the shared root when the context has no directory yet."""
     if not spark.sparkContext.getCheckpointDir():
