@@ -32,7 +32,7 @@ from arenalake.plans import erasure
 from arenalake.plans import history as hs
 from arenalake.plans import outcomes as oc
 from arenalake.plans import runs
-from arenalake.sources import landing
+from arenalake.sources import archive, landing
 from arenalake.sources.storage import new_folder
 from arenalake.plans.warehouse import Warehouse
 from arenalake.sources.raw import read_table
@@ -667,6 +667,14 @@ def land_raw_documents(spark: SparkSession, root: str, lake: str | None = None)
     return landing.landed_documents(spark, lake)
 
 
+def compact_raw_documents(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Merge the raw documents of a warehouse into few files a day; without one, all payloads land in a new one."""
+    if lake is None:
+        lake = new_folder(spark, "warehouse")
+        land_raw_documents(spark, root, lake)
+    return archive.compact_raw_documents(spark, lake)
+
+
 def load_landing_tables(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Load every landing day of the payload tables into the ten landing tables."""
     lake = lake or new_folder(spark, "warehouse")

@@ -3,6 +3,7 @@
 Storage under a warehouse root::
 
     <root>/raw/...                         landing zone of raw JSON documents
+    <root>/archive/raw/...                 the same documents, merged into few large files
     <root>/landing/<table>/snapshot_date=  the ten landing tables
     <root>/marts/builds/<build>/<table>    one folder per mart build; facts hold one folder a landing day
     <root>/marts/_published                append-only log of finished builds and the folders of their tables
@@ -41,6 +42,7 @@ from arenalake.plans.warehouse import (
     StoredMarts,
     Warehouse,
 )
+from arenalake.sources.archive import archive_root
 from arenalake.sources.landing import (
     conform,
     land_raw_documents,
@@ -75,12 +77,15 @@ def declared_documents(payloads: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def landed_zone_documents(spark: SparkSession, root: str, days=None) -> dict[str, DataFrame]:
-    """Raw documents read back from the landing zone with their declared schemas."""
+def landed_zone_documents(
+    spark: SparkSession, root: str, days=None, archived: bool = False
+) -> dict[str, DataFrame]:
+    """Raw documents read back from the landing zone, or its archive, with their declared schemas."""
+    zone = archive_root(root) if archived else root
     return {
-        "players": scan_players(spark, root, days),
-        "clans": scan_clans(spark, root, days),
-        "battle_logs": scan_battle_logs(spark, root, days),
+        "players": scan_players(spark, zone, days),
+        "clans": scan_clans(spark, zone, days),
+        "battle_logs": scan_battle_logs(spark, zone, days),
         "catalog": scan_card_catalog(spark, root),
     }
 

@@ -97,7 +97,8 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
-def _tag_of(kind: str):
+def document_tag(kind: str) -> Column:
+    """The tag of the document that a stored JSON line belongs to."""
     return F.get_json_object("value", f"$.{RAW_KINDS[kind][1]}")
 
 
@@ -135,12 +136,12 @@ def land_raw_documents(
             touched = new.select("_tag", *DATE_PARTS).distinct()
             kept = (
                 old.join(new.select(*DATE_PARTS).distinct(), DATE_PARTS, "left_semi")
-                .select(_tag_of(kind).alias("_tag"), *DATE_PARTS, "value")
+                .select(document_tag(kind).alias("_tag"), *DATE_PARTS, "value")
                 .join(touched, ["_tag", *DATE_PARTS], "left_anti")
             )
             new = new.unionByName(kept)
         with stored_for_now(new.select("value", *DATE_PARTS)) as lines:
-            _replace_days(lines, folder, spread_over)
+            replace_days(lines, folder, spread_over)
     if catalog is not None:
         cat = conform(catalog, CATALOG_SCHEMA).where(
             F.col("items").isNotNull() | F.col("supportItems").isNotNull()
@@ -150,9 +151,11 @@ def land_raw_documents(
             kept.coalesce(1).write.mode("overwrite").text(f"{root}/{CATALOG_KEY}")
 
 
-def _replace_days(lines: DataFrame, folder: str, files_per_day: int) -> None:
+def replace_days(lines: DataFrame, folder: str, files_per_day: int | Column) -> None:
+    """Store JSON lines in place of those of their landing days, in at most ``files_per_day`` files each."""
     (
         lines.repartition(*DATE_PARTS, F.pmod(F.xxhash64("value"), F.lit(files_per_day)))
+        .select("value", *DATE_PARTS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*DATE_PARTS)
@@ -180,7 +183,7 @@ def rewrite_raw_lines(spark: SparkSession, root: str, kind: str, touched: Column
     )
     with stored_for_now(rewritten.where(F.col("value").isNotNull()).distinct()) as lines:
         emptied = days.join(lines, DATE_PARTS, "left_anti").collect()
-        _replace_days(lines, folder, _shuffle_partitions(spark))
+        replace_days(lines, folder, _shuffle_partitions(spark))
     for day in emptied:
         nothing = spark.createDataFrame([], "value string")
         nothing.write.mode("overwrite").text(f"{folder}/year={day.year}/month={day.month}/day={day.day}")
@@ -193,7 +196,7 @@ def landed_documents(spark: SparkSession, root: str) -> DataFrame | None:
         lines = _read_lines(spark, f"{root}/{RAW_KINDS[kind][0]}")
         if lines is None:
             continue
-        per_doc = lines.groupBy(_tag_of(kind).alias("_tag"), *DATE_PARTS).agg(
+        per_doc = lines.groupBy(document_tag(kind).alias("_tag"), *DATE_PARTS).agg(
             F.count(F.lit(1)).alias("elements")
         )
         part = per_doc.select(
