@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -140,3 +141,28 @@ def test_usage_fact_from_landing_equals_the_staged_composition(spark, data_dir):
     player_rows = w.fct_cards_usage.where(F.col("played_by") == "Player")
     assert player_rows.exceptAll(w.player_card_usage).count() == 0
     assert w.player_card_usage.exceptAll(player_rows).count() == 0
+
+
+def test_cards_are_kept_per_hand_without_a_shuffle_of_single_cards(spark):
+    # Made-up logs: a battle seen again next day with other levels, in the opponent's log, and with a card listed twice.
+    cards = [(1, "a", 9), (1, "a", 7), (2, "b", None), (None, None, 3)]
+    later = [(1, "a", 5), (3, "c", 4), (2, "b", 6)]
+    time = "20261101T120000.000Z"
+    wh = _warehouse(
+        spark,
+        [
+            b.battle("#A", time, [b.side("#A", cards=later)], [b.side("#B", cards=cards)], day=(2026, 11, 3)),
+            b.battle("#A", time, [b.side("#A", cards=cards)], [b.side("#B", cards=later)]),
+            b.battle("#B", time, [b.side("#B", cards=later)], [b.side("#A", cards=later)], day=(2026, 11, 4)),
+            b.battle("#C", None, [b.side(None, cards=cards)], [b.side(None, cards=[])]),
+        ],
+    )
+    split = Warehouse(spark, wh.landing)
+    for table in ("fct_cards_usage", "stg_player_cards_battle_log", "stg_opp_cards_battle_log"):
+        rows = [Counter(map(tuple, w.table(table).collect())) for w in (wh, split)]
+        assert rows[0] == rows[1] and rows[0]
+    usage = {(r.player_tag, r.card_id): (r.card_level, r.played_by, r.snapshot_date.day) for r in wh.fct_cards_usage.collect()}
+    assert usage["#A", 1] == (7, "Player", 2) and usage["#A", 3] == (4, "Player", 3) and usage["#B", None] == (3, "Opponent", 3)
+    per_battle = wh.fct_cards_usage.groupBy("battle_id").count()
+    plan = per_battle._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
