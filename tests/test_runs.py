@@ -10,6 +10,7 @@ from arenalake.plans import runs
 from arenalake.sources import landing
 from arenalake.sources.raw import read_table
 from arenalake.sources.storage import new_folder
+from tests import builders as b
 
 
 def _payloads(spark, folder):
@@ -116,3 +117,14 @@ def test_refreshed_marts_equal_a_rebuild(spark, data_dir):
     again = runs.refresh_marts(spark, refreshed, docs, days[3]).collect()
     assert {(r.rows_added, r.rows_removed) for r in again} == {(0, 0)}
     assert spark.read.parquet(f"{refreshed}/marts/_published").count() == 2
+
+
+def test_landed_documents_are_stored_once_and_compressed(spark, tmp_path):
+    # Made-up logs: one battle twice, and one more; the first landing needs no staging copy.
+    one = b.battle("#A", "20261101T120000.000Z", [b.side("#A")], [b.side("#B")])
+    two = b.battle("#A", "20261101T130000.000Z", [b.side("#A")], [b.side("#B")])
+    for rows in ([one, one, two], [one, two, two]):
+        landing.land_raw_documents(spark, str(tmp_path), {"battle_log": b.logs(spark, rows)})
+        assert [r.elements for r in landing.landed_documents(spark, str(tmp_path)).collect()] == [2]
+        files = [f.name for f in tmp_path.rglob("part-*")]
+        assert files and all(name.endswith(".gz") for name in files)
