@@ -166,3 +166,21 @@ def test_cards_are_kept_per_hand_without_a_shuffle_of_single_cards(spark):
     per_battle = wh.fct_cards_usage.groupBy("battle_id").count()
     plan = per_battle._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("Generate explode")]
+
+
+def _shuffles(df):
+    return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_repeated_logs_are_merged_before_they_are_shuffled_by_battle(spark):
+    # Made-up logs: one battle logged on two days, and once more with other crowns.
+    time, team, opponent = "20261101T120000.000Z", [b.side("#A", cards=[(1, "a", 9)])], [b.side("#B", cards=[(2, "b", 9)])]
+    rows = [b.battle("#A", time, team, opponent, day=(2026, 11, d)) for d in (3, 2)]
+    rows.append(b.battle("#A", time, [b.side("#A", crowns=1, cards=[(1, "a", 9)])], opponent, day=(2026, 11, 4)))
+    logs = b.logs(spark, rows)
+    kept = fl.battles_once(logs)
+    assert sorted((r.player_crowns, r.snapshot_date.day) for r in kept.collect()) == [(0, 2), (1, 4)]
+    assert {r.battle_id for r in kept.collect()} == {r.battle_id for r in fl.flatten_battles(logs).collect()}
+    hands = fl.hands_once(logs, "team", "opponent").collect()
+    assert sorted((r.side, r.player_tag, r.snapshot_date.day) for r in hands) == [(0, "#A", 2), (1, "#B", 2)]
+    assert _shuffles(kept.groupBy("battle_id").count()) == _shuffles(kept)
