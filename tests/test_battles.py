@@ -184,3 +184,12 @@ def test_repeated_logs_are_merged_before_they_are_shuffled_by_battle(spark):
     hands = fl.hands_once(logs, "team", "opponent").collect()
     assert sorted((r.side, r.player_tag, r.snapshot_date.day) for r in hands) == [(0, "#A", 2), (1, "#B", 2)]
     assert _shuffles(kept.groupBy("battle_id").count()) == _shuffles(kept)
+
+
+def test_counts_per_battle_are_compared_without_more_shuffles(spark):
+    from arenalake.operators import quality as qc
+
+    rows = [b.battle("#A", "20261101T120000.000Z", [b.side("#A", cards=[(1, "a", 9)])], [b.side("#B", cards=[(2, "b", 9)])])]
+    wh = _warehouse(spark, rows)
+    facts = _shuffles(wh.fct_battles) + _shuffles(wh.fct_cards_usage)
+    assert _shuffles(qc.check_cardinality_equality(wh.fct_battles, "battle_id", wh.fct_cards_usage, "battle_id")) == facts
