@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenalake.plans.analytics import cards_with_battles
+
 SESSION_GAP_MINUTES = 30
 LOG_BATTLES = 25
 BREAK_PENALTY = 5.0
@@ -124,8 +126,7 @@ def card_trend_breaks(player_card_usage: DataFrame, fct_battles: DataFrame, pena
         "battle_id", "player_tag", F.to_date("battle_time").alias("played"), "is_victory"
     )
     days = (
-        player_card_usage.where(F.col("card_id").isNotNull())
-        .join(results, ["battle_id", "player_tag"])
+        cards_with_battles(player_card_usage.where(F.col("card_id").isNotNull()), results)
         .groupBy("card_id", "played")
         .agg(F.count("*").alias("games"), F.sum("is_victory").cast("long").alias("wins"))
     )

@@ -193,3 +193,23 @@ def test_counts_per_battle_are_compared_without_more_shuffles(spark):
     wh = _warehouse(spark, rows)
     facts = _shuffles(wh.fct_battles) + _shuffles(wh.fct_cards_usage)
     assert _shuffles(qc.check_cardinality_equality(wh.fct_battles, "battle_id", wh.fct_cards_usage, "battle_id")) == facts
+
+
+def test_facts_join_within_battles_without_more_shuffles(spark):
+    from arenalake.operators.joins import join_in_group
+
+    rows = [b.battle("#A", "20261101T120000.000Z", [b.side("#A", cards=[(1, "a", 9)])], [b.side("#B", cards=[(2, "b", 9)])])]
+    wh = _warehouse(spark, rows)
+    facts = _shuffles(wh.fct_battles) + _shuffles(wh.fct_cards_usage)
+    own = wh.fct_cards_usage.select("battle_id", "player_tag", "card_id")
+    assert _shuffles(join_in_group(wh.fct_battles, own, "battle_id", "player_tag")) == facts
+
+
+def test_join_in_group_equals_a_plain_join(spark):
+    from arenalake.operators.joins import join_in_group
+
+    left = spark.createDataFrame([("x", "p", 1), ("x", "p", 2), ("x", None, 3), ("y", "q", 4), (None, "p", 5)], "g string, k string, v int")
+    right = spark.createDataFrame([("x", "p", 7), ("x", "p", None), ("x", None, 8), ("y", "p", 9), (None, "p", 6)], "g string, o string, w int")
+    plain = left.join(right.withColumnRenamed("o", "k"), ["g", "k"]).select("g", "k", "v", "w")
+    joined = join_in_group(left, right, "g", "k", "o")
+    assert joined.columns == plain.columns and Counter(joined.collect()) == Counter(plain.collect()) != Counter()
