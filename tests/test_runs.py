@@ -128,3 +128,17 @@ def test_landed_documents_are_stored_once_and_compressed(spark, tmp_path):
         assert [r.elements for r in landing.landed_documents(spark, str(tmp_path)).collect()] == [2]
         files = [f.name for f in tmp_path.rglob("part-*")]
         assert files and all(name.endswith(".gz") for name in files)
+
+
+def test_marts_and_landing_tables_are_stored_with_the_stronger_codec(spark, tmp_path):
+    import datetime as dt
+
+    from arenalake.sources.landing import write_dated_landing
+
+    rows = spark.createDataFrame([("a", dt.date(2026, 11, 2))], "key string, snapshot_date date")
+    runs.write_whole(rows, f"{tmp_path}/whole")
+    runs.write_days(rows, f"{tmp_path}/days")
+    write_dated_landing(rows, f"{tmp_path}/landing")
+    for table in ("whole", "days", "landing"):
+        files = list((tmp_path / table).rglob("part-*.parquet"))
+        assert files and all(f.name.endswith(".zstd.parquet") for f in files)
