@@ -185,3 +185,11 @@ def test_clan_components_match_brute_force(spark):
     assert got == {
         "A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1), "E": ("E", 2), "F": ("E", 2),
     }
+
+
+def test_unique_counts_keys_in_half_their_room(spark):
+    key = "0123456789abcdef" * 2
+    rows = [key, key, key.upper(), key + "\n", "", "", "a", None, None]
+    found = qc.check_unique(spark.createDataFrame([(v,) for v in rows], "k string"), "k")
+    assert {tuple(r) for r in found.collect()} == {(key, 2), ("", 2)}
+    assert "unhex(" in found._jdf.queryExecution().optimizedPlan().toString()
