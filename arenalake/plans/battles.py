@@ -126,7 +126,8 @@ def card_trend_breaks(player_card_usage: DataFrame, fct_battles: DataFrame, pena
         "battle_id", "player_tag", F.to_date("battle_time").alias("played"), "is_victory"
     )
     days = (
-        cards_with_battles(player_card_usage.where(F.col("card_id").isNotNull()), results)
+        cards_with_battles(player_card_usage, results)
+        .where(F.col("card_id").isNotNull())
         .groupBy("card_id", "played")
         .agg(F.count("*").alias("games"), F.sum("is_victory").cast("long").alias("wins"))
     )

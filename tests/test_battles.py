@@ -213,3 +213,23 @@ def test_join_in_group_equals_a_plain_join(spark):
     plain = left.join(right.withColumnRenamed("o", "k"), ["g", "k"]).select("g", "k", "v", "w")
     joined = join_in_group(left, right, "g", "k", "o")
     assert joined.columns == plain.columns and Counter(joined.collect()) == Counter(plain.collect()) != Counter()
+
+
+def test_hands_stay_whole_and_are_sorted_once(spark):
+    # Made-up logs: a battle on two days with other levels, one card twice, and a teammate without known cards.
+    time, opponent = "20261101T120000.000Z", [b.side("#B", cards=[(2, "b", 9)])]
+    mate = b.side("#M") | {"cards": None}
+    rows = [
+        b.battle("#A", time, [b.side("#A", cards=[(1, "a", 9), (3, "c", 9), (3, "c", 8)]), mate], opponent, day=(2026, 11, 3)),
+        b.battle("#A", time, [b.side("#A", cards=[(1, "a", 7)]), mate], opponent, day=(2026, 11, 2)),
+        b.battle("#A", time, [b.side("#A") | {"cards": None}], opponent, day=(2026, 11, 4)),
+    ]
+    wh = _warehouse(spark, rows)
+    cards = {(r.player_tag, r.card_id, r.card_level, r.snapshot_date.day) for r in wh.player_card_usage.collect()}
+    assert cards == {("#A", 1, 7, 2), ("#A", 3, 8, 3)}
+    hands = {r.player_tag: [c.card_id for c in r.cards] for r in wh.player_hands.collect()}
+    assert {tag: held for tag, held in hands.items() if held} == {"#A": [1, 3]}
+    by_mode = [an.card_win_rate_by_mode(usage, wh.fct_battles) for usage in (wh.player_hands, wh.player_card_usage)]
+    assert Counter(by_mode[0].collect()) == Counter(by_mode[1].collect()) != Counter()
+    plan = by_mode[0]._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and plan.count("- Sort ") <= 4  # two for the facts, two for their join
